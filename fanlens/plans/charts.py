@@ -23,7 +23,8 @@ _FINITE = "WITH r AS (SELECT __time, id, agent, v, CASE WHEN isnan(v) THEN NULL
 _EPOCH = "TIMESTAMPTZ '1970-01-01 00:00:00+00'"
 
 
-def _since(until: str, lookback: str) -> int:
+def lookback_start(until: str, lookback: str) -> int:
+    """Microseconds of ``until - lookback``."""
     return timestamp_micros_of(until) - duration_micros(lookback)
 
 
@@ -53,7 +54,7 @@ def reading_envelope(
 ) -> DataFrame:
     """The saved line chart: per tag and bucket, highest and lowest reading
     over ``[until - lookback, until)`` across agents."""
-    kept = metrics.time_range(df, _since(until, lookback), until)
+    kept = metrics.time_range(df, lookback_start(until, lookback), until)
     return metrics.envelope(kept, grain, ("id",))
 
 
@@ -210,7 +211,7 @@ def alert_summary(
     detector runs, which leaves those windows complete and lets the time
     filter reach the scan.
     """
-    since_us = _since(until, lookback)
+    since_us = lookback_start(until, lookback)
     until_us = timestamp_micros_of(until)
     step = duration_micros(size)
     first = since_us - since_us % step

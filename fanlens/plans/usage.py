@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fanlens.operators import usage
+from fanlens.operators import merge, usage
+from fanlens.session import new_run_dir
 from fanlens.sources.tables import read_table
 
 # Activity with the touched object, without query and link-shortener noise.
@@ -199,3 +200,27 @@ FROM query_log WHERE start_time IS NOT NULL GROUP BY 1, 2
 
 def query_failure_rates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return usage.query_failure_rates(read_table(spark, tables_dir, "query_log"))
+
+
+def _column_import(spark: SparkSession, tables_dir: str, sync: bool) -> DataFrame:
+    target = read_table(spark, tables_dir, "dataset_columns")
+    imports = read_table(spark, tables_dir, "column_imports")
+    result = (merge.sync_columns if sync else merge.upsert_columns)(target, imports)
+    run = new_run_dir(spark, "dataset-columns")
+    path = merge.write_version(result.target, f"{run}/dataset_columns")
+    result.refused.write.parquet(f"{run}/refused_imports")
+    if sync:
+        result.deleted.write.parquet(f"{run}/deleted_columns")
+    return spark.read.parquet(path)
+
+
+def dataset_column_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Import column definitions into the dataset columns (upsert), written as
+    a new table version; refused imports are reported beside it."""
+    return _column_import(spark, tables_dir, sync=False)
+
+
+def dataset_column_sync_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Import with sync: upsert, then drop unlisted columns of each imported
+    datasource; deleted rows and refused imports are reported."""
+    return _column_import(spark, tables_dir, sync=True)
