@@ -84,7 +84,7 @@ def _field_text(parsed: Column, field: str, raw: Column) -> Column:
     number_re = r"(?:^|[{,])\s*\"" + field + r"\"\s*:\s*(-?[0-9][0-9.eE+\-]*)"
     written = F.regexp_extract(raw, number_re, 1)
     number_text = F.when(
-        (written != "") & (F.try_cast(written, "double") == value.cast("string").cast("double")), written
+        (written != "") & (written.try_cast("double") == value.cast("string").cast("double")), written
     ).otherwise(value.cast("string"))
     return (
         F.when(value.isNull() | (kind == "VOID"), F.lit(""))

@@ -18,7 +18,7 @@ from fanlens.operators import detect, metrics, usage
 from fanlens.plans import charts
 from fanlens.schemas import ALERT
 from fanlens.session import new_run_dir
-from fanlens.sources.files import create_table_as, export_csv, export_json
+from fanlens.sources.files import create_table_as, export_csv, export_json, read_csv_export
 from fanlens.sources.tables import readings
 
 METRICS_CSV_SCHEMA = T.StructType(
@@ -45,7 +45,7 @@ def result_csv_export_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-tag reading metrics exported as CSV with a header, read back."""
     out = f"{new_run_dir(spark, 'csv-export')}/reading_metrics"
     export_csv(metrics.reading_metrics(readings(spark, tables_dir), ("id",)), out)
-    return spark.read.schema(METRICS_CSV_SCHEMA).option("header", "true").csv(out)
+    return read_csv_export(spark, out, METRICS_CSV_SCHEMA)
 
 
 def result_json_export_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -159,3 +159,36 @@ def annotation_layer_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     since_us = charts.lookback_start(until, charts.CHART_LOOKBACK)
     return usage.annotations(alert_annotations(alerts), "alerts:Fan1RPM", since_us, until)
 
+
+
+# CSV round trip of the per-tag reading metrics.
+RESULT_CSV_EXPORT_SQL = """
+SELECT id, count(*) AS count, max(fv) AS max__v, sum(fv) AS sum__v, min(fv) AS min__v
+FROM (SELECT id, CASE WHEN isnan(v) THEN NULL ELSE v END AS fv FROM readings) GROUP BY id
+"""
+
+# JSON round trip of the line chart's envelope, bucket in epoch milliseconds.
+RESULT_JSON_EXPORT_SQL = """
+SELECT id, epoch_ms(time_bucket(INTERVAL '5 seconds', __time, TIMESTAMPTZ '1970-01-01 00:00:00+00')) AS bucket,
+       max(fv) AS max__v, min(fv) AS min__v
+FROM (SELECT __time, id, CASE WHEN isnan(v) THEN NULL ELSE v END AS fv FROM readings)
+WHERE __time >= TIMESTAMPTZ '2025-03-03 11:00:00+00' AND __time < TIMESTAMPTZ '2025-03-03 12:00:00+00'
+GROUP BY 1, 2
+"""
+
+# Range alerts as saved in the new table.
+RESULT_TABLE_SAVE_SQL = """
+SELECT max(__time) AS __time, id, agent, min(fv) AS minv, max(fv) AS maxv
+FROM (SELECT __time, id, agent, CASE WHEN isnan(v) THEN NULL ELSE v END AS fv FROM readings)
+GROUP BY id, agent HAVING max(fv) - min(fv) > 10
+"""
+
+# Row counts of the two registered views.
+REGISTER_VIEWS_SQL = """
+SELECT 'iot' AS name, count(*) AS rows FROM readings
+UNION ALL
+SELECT 'alerts', count(*) FROM (
+  SELECT 1 FROM readings
+  GROUP BY time_bucket(INTERVAL '30 seconds', __time, TIMESTAMPTZ '1970-01-01 00:00:00+00'), id, agent
+  HAVING max(CASE WHEN isnan(v) THEN NULL ELSE v END) - min(CASE WHEN isnan(v) THEN NULL ELSE v END) > 10)
+"""

@@ -106,11 +106,29 @@ def write_batch(
 def export_csv(df: DataFrame, path: str, **options: str) -> None:
     """Write a result as CSV files with a header and no index column; null is
     an empty field. Extra writer options pass through."""
-    opts = {"header": "true", "nullValue": "", "emptyValue": '""'}
+    opts = {
+        "header": "true",
+        "nullValue": "",
+        "emptyValue": '""',
+        "escape": '"',
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
+    }
     opts.update(options)
     df.write.mode("overwrite").options(**opts).csv(path)
 
 
+def read_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read back files written by ``export_csv`` with their header and types."""
+    return (
+        spark.read.schema(schema)
+        .option("header", "true")
+        .option("escape", '"')
+        .option("multiLine", "true")
+        .csv(path)
+    )
+
+
 def export_json(df: DataFrame, path: str, time_format: str = "epoch_ms") -> None:
     """Write a result as JSON lines; timestamps as integer Unix milliseconds
     (``epoch_ms``, the default) or ISO-8601 UTC text (``iso``)."""
