@@ -30,6 +30,16 @@ SNAPSHOT_TAG_PREFIX = "Fan.Fans."
 _CORRUPT = {"columnNameOfCorruptRecord": "_corrupt"}
 
 
+def with_parsed(df: DataFrame, parsed: Column, name: str = "_p") -> DataFrame:
+    """Add a parsed column that is computed once per row.
+
+    The parse sits in a one-element ``explode`` (a Generate node): filters on
+    fields derived from it cannot be pushed below it, so the optimizer never
+    copies the JSON parse into each of the filter's references.
+    """
+    return df.select("*", F.explode(F.array(parsed)).alias(name))
+
+
 # ---------------------------------------------------------------- snapshots
 
 
@@ -105,9 +115,8 @@ def _is_object(parsed: Column) -> Column:
 def extract_json_fields(lines: DataFrame, fields: Sequence[str] = ("id", "v"), column: str = "line") -> DataFrame:
     """Each line's top-level ``id`` and ``v`` as text, never failing: a line
     that is not a JSON object, a missing field or JSON null gives ''."""
-    parsed = _parse_edge(F.col(column))
     keep = [c for c in lines.columns if c != column]
-    with_p = lines.select(*keep, F.col(column).alias("_raw"), parsed.alias("_p"))
+    with_p = with_parsed(lines.select(*keep, F.col(column).alias("_raw")), _parse_edge(F.col("_raw")))
     ok = _is_object(F.col("_p"))
     return with_p.select(
         *keep,
@@ -135,7 +144,7 @@ def classify_edge_lines(lines: DataFrame, column: str = "line") -> DataFrame:
     is a finite JSON number. Adds ``id``, ``v`` and ``reason`` (null when good).
     """
     text = F.regexp_replace(F.col(column), r"\s+$", "")
-    with_p = lines.withColumn("_p", _parse_edge(text))
+    with_p = with_parsed(lines, _parse_edge(text))
     p = F.col("_p")
     id_ok = (variant_type(p["id"]) == "STRING") & (F.variant_get(p["id"], "$", "string") != "")
     v_ok, v_double = _finite_number(p["v"])
@@ -201,7 +210,8 @@ def message_fields(messages: DataFrame) -> DataFrame:
     has the wire form) and ``_v`` (the value when it is a JSON number).
     """
     raw = F.col("value").cast("string")
-    with_p = messages.withColumn("_raw", raw).withColumn("_p", F.from_json(F.col("_raw"), READING_WIRE_DDL, _CORRUPT))
+    with_raw = messages.withColumn("_raw", raw)
+    with_p = with_parsed(with_raw, F.from_json(F.col("_raw"), READING_WIRE_DDL, _CORRUPT))
     p = F.col("_p")
 
     def text_of(field: str) -> Column:
@@ -325,7 +335,7 @@ def decode_alert_messages(messages: DataFrame) -> DataFrame:
     'range' when ``minv`` or ``maxv`` is not a number; ``id`` and ``agent``
     may be null, as alert groups may have null keys."""
     raw = F.col("value").cast("string")
-    with_p = messages.withColumn("_p", F.from_json(raw, ALERT_WIRE_DDL, _CORRUPT))
+    with_p = with_parsed(messages, F.from_json(raw, ALERT_WIRE_DDL, _CORRUPT))
     p = F.col("_p")
 
     def text_of(field: str) -> Column:
