@@ -42,17 +42,17 @@ def read_log_lines(spark: SparkSession, path: str, glob: str = "*") -> DataFrame
     Each file is read whole and split, which gives exact line numbers; log
     files must therefore be rolled at a bounded size, as they are for tailing.
     """
-    df = spark.read.option("wholetext", "true").option("pathGlobFilter", glob).text(path)
+    df = spark.read.option("pathGlobFilter", glob).text(path, wholetext=True)
     return _split_lines(df)
 
 
 def stream_log_lines(spark: SparkSession, path: str, glob: str = "*", max_files: int | None = None) -> DataFrame:
     """Follow a folder of rolled log files from the beginning; the checkpoint of
     the consuming query remembers which files were read."""
-    reader = spark.readStream.option("wholetext", "true").option("pathGlobFilter", glob)
+    reader = spark.readStream.option("pathGlobFilter", glob)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    return _split_lines(reader.text(path))
+    return _split_lines(reader.text(path, wholetext=True))
 
 
 def stream_table(
