@@ -154,9 +154,10 @@ def sync_columns(
         spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/fanlens/rdd-checkpoints")
 
     refused_ids = own.select(ORDER).distinct().checkpoint()
-    rounds = max_rounds if max_rounds is not None else imports.select(ORDER).distinct().count() + 1
-    ambiguous = listed_repeated.limit(0).withColumn("reason", F.lit(None).cast("string"))
-    for _ in range(rounds):
+    ambiguous = listed_repeated.limit(0).select(ORDER, *KEYS, F.lit(None).cast("string").alias("reason"))
+    rounds = 0
+    # Only imports listing a repeated key can depend on earlier imports.
+    while not listed_repeated.isEmpty():
         applied = listings.join(refused_ids, ORDER, "left_anti")
         first_delete = _next_unlisted(applied, repeated, descending=False)
         ambiguous = (
@@ -164,10 +165,13 @@ def sync_columns(
             .where(F.col("_at").isNull() | (F.col("_at") > F.col(ORDER)))
             .select(ORDER, *KEYS, F.format_string("key matches %d rows", F.col("_rows")).alias("reason"))
         )
-        new_ids = own.select(ORDER).unionByName(ambiguous.select(ORDER)).distinct().checkpoint()
-        changed = new_ids.exceptAll(refused_ids).count() + refused_ids.exceptAll(new_ids).count()
+        new_ids = own.select(ORDER).unionByName(ambiguous.select(ORDER)).distinct()
+        # A reliable checkpoint per round keeps each round's plan small.
+        new_ids = new_ids.checkpoint()
+        difference = new_ids.exceptAll(refused_ids).unionByName(refused_ids.exceptAll(new_ids))
         refused_ids = new_ids
-        if changed == 0:
+        rounds += 1
+        if difference.isEmpty() or (max_rounds is not None and rounds >= max_rounds):
             break
     refused = own.unionByName(ambiguous)
     applied = listings.join(refused_ids, ORDER, "left_anti")
