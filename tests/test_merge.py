@@ -5,6 +5,8 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from fanlens.operators import merge
@@ -133,3 +135,21 @@ def test_upsert_keeps_untouched_rows(spark):
     assert out["x"]["verbose_name"] == "X" and out["x"]["description"] == "d"
     assert out["n"]["id"] == 8 and out["n"]["type"] == "DOUBLE" and out["n"]["groupby"] is None
     assert merge.upsert_columns(t, i).target.where(F.col("id") == 7).count() == 1
+
+
+key = st.tuples(st.sampled_from(["a", "b"]), st.sampled_from(["x", "y", "z"]))
+
+
+@settings(max_examples=12, deadline=None)
+@given(
+    st.lists(key, max_size=5),
+    st.lists(st.tuples(st.integers(1, 4), key, st.sampled_from([None, "T1", "T2"])), max_size=8),
+    st.booleans(),
+)
+def test_merge_matches_sequential_on_random_imports(spark, target_keys, import_rows, sync):
+    target = [(i + 1, d, c, "S", None, None, None, None, None, None) for i, (d, c) in enumerate(target_keys)]
+    imports = [(imp, d, c, t, None, None, None, None, None, None) for imp, (d, c), t in import_rows]
+    t, i = _rows(spark, target, imports)
+    trows = [dict(zip(t.columns, r)) for r in target]
+    irows = [dict(zip(i.columns, r)) for r in imports]
+    check(spark, trows, irows, sync, t, i)
