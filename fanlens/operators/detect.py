@@ -15,10 +15,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fanlens.functions.columns import duration_text, finite
+from fanlens.functions.columns import duration_micros, duration_text, finite
 
 DEFAULT_KEYS = ("id", "agent")
 
@@ -160,3 +160,38 @@ def alert_rate_by_tag_hour(
         "alerts",
         (F.col("alerts") / F.col("windows")).alias("alert_rate"),
     )
+
+
+def alert_episodes(
+    alerts: DataFrame,
+    size: str | int = "30 seconds",
+    keys: Sequence[str] = DEFAULT_KEYS,
+) -> DataFrame:
+    """Merge alerts of consecutive windows of one tag and agent into episodes.
+
+    Windows k, k+1, ... of a key with alerts form one episode: numbering the
+    key's alert windows in order, ``window index - row number`` is constant
+    along a run, so one row window and one aggregate find the runs. The window
+    is over alerts (at most one per key and window), never over readings.
+    """
+    step = duration_micros(size)
+    ordered = Window.partitionBy(*keys).orderBy("window_start")
+    index = F.floor(F.unix_micros("window_start") / F.lit(step))
+    runs = alerts.withColumn("_run", index - F.row_number().over(ordered))
+    episodes = runs.groupBy(*keys, "_run").agg(
+        F.min("window_start").alias("episode_start"),
+        F.max("window_start").alias("_last_start"),
+        F.count(F.lit(1)).alias("windows"),
+        F.min("minv").alias("minv"),
+        F.max("maxv").alias("maxv"),
+        F.max("__time").alias("last_time"),
+    )
+    return episodes.select(
+        *keys,
+        "episode_start",
+        F.timestamp_micros(F.unix_micros("_last_start") + F.lit(step)).alias("episode_end"),
+        "windows",
+        "minv",
+        "maxv",
+        "last_time",
+    )

@@ -364,3 +364,27 @@ def delivery_gaps(
     return both.where(diff > F.lit(limit_us)).select(
         *keys, "gap_start", "gap_end", F.floor(diff / F.lit(1_000_000)).cast("long").alias("gap_s")
     )
+
+
+def tag_quality(df: DataFrame, by: Sequence[str] = ("agent",), long_tag: int = 250) -> DataFrame:
+    """Per collecting agent: how many readings carry a damaged tag or value.
+
+    Counts rows with a null tag, a tag with surrounding spaces, an all
+    lower-case tag, non-ASCII characters, a tag of ``long_tag`` characters or
+    more, a null value and a NaN value, so feed problems show up per agent.
+    """
+    tag = F.col("id")
+
+    def n(cond: Column) -> Column:
+        return F.count(F.when(cond, F.lit(1)))
+
+    return df.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("rows"),
+        n(tag.isNull()).alias("null_id"),
+        n(tag != F.trim(tag)).alias("padded_id"),
+        n((tag == F.lower(tag)) & (tag != F.upper(tag))).alias("lower_case_id"),
+        n(tag.rlike("[^ -~]")).alias("non_ascii_id"),
+        n(F.char_length(tag) >= long_tag).alias("long_id"),
+        n(F.col("v").isNull()).alias("null_v"),
+        n(F.isnan("v")).alias("nan_v"),
+    )

@@ -410,3 +410,22 @@ FROM j
 
 def resample_series_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return timeseries.resample(minute_series(spark, tables_dir), "1 minute", ("id",), "value")
+
+
+# Damaged tags and values per collecting agent.
+TAG_QUALITY_REPORT_SQL = """
+SELECT agent, count(*) AS rows,
+  count(*) FILTER (WHERE id IS NULL) AS null_id,
+  count(*) FILTER (WHERE id <> trim(id)) AS padded_id,
+  count(*) FILTER (WHERE id = lower(id) AND id <> upper(id)) AS lower_case_id,
+  count(*) FILTER (WHERE regexp_matches(id, '[^ -~]')) AS non_ascii_id,
+  count(*) FILTER (WHERE length(id) >= 250) AS long_id,
+  count(*) FILTER (WHERE v IS NULL) AS null_v,
+  count(*) FILTER (WHERE isnan(v)) AS nan_v
+FROM readings GROUP BY agent
+"""
+
+
+def tag_quality_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per agent: readings with damaged tags or values, to spot feed trouble."""
+    return metrics.tag_quality(readings(spark, tables_dir), ("agent",))

@@ -8,7 +8,6 @@ plain SQL over the same tables; the tests compare the jobs with them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fanlens.operators import detect
 from fanlens.sources.tables import readings
@@ -106,13 +105,26 @@ def alert_rate_by_tag_hour_job(spark: SparkSession, tables_dir: str) -> DataFram
     return detect.alert_rate_by_tag_hour(readings(spark, tables_dir), "30 seconds", 10.0)
 
 
-def stored_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The alert dataset: tumbling alerts (30 s, threshold 10) over readings."""
-    return tumbling_alerts_job(spark, tables_dir)
+# Runs of consecutive alerting 30-second windows per tag and agent.
+ALERT_EPISODES_SQL = """
+WITH a AS (
+  SELECT time_bucket(INTERVAL '30 seconds', __time, TIMESTAMPTZ '1970-01-01 00:00:00+00') AS window_start,
+         max(__time) AS __time, id, agent,
+         min(CASE WHEN isnan(v) THEN NULL ELSE v END) AS minv,
+         max(CASE WHEN isnan(v) THEN NULL ELSE v END) AS maxv
+  FROM readings GROUP BY 1, id, agent
+  HAVING max(CASE WHEN isnan(v) THEN NULL ELSE v END) - min(CASE WHEN isnan(v) THEN NULL ELSE v END) > 10),
+r AS (
+  SELECT *, floor(epoch_us(window_start) / 30000000)
+            - row_number() OVER (PARTITION BY id, agent ORDER BY window_start) AS run
+  FROM a)
+SELECT id, agent, min(window_start) AS episode_start, max(window_start) + INTERVAL '30 seconds' AS episode_end,
+       count(*) AS windows, min(minv) AS minv, max(maxv) AS maxv, max(__time) AS last_time
+FROM r GROUP BY id, agent, run
+"""
 
 
-def hourly_window_alerts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Range rule per one-hour window, for a quick look at sparse data."""
-    return detect.tumbling_alerts(readings(spark, tables_dir), "1 hour", 10.0).orderBy(
-        "window_start", F.col("id").asc_nulls_last(), F.col("agent").asc_nulls_last()
-    )
+def alert_episodes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alert episodes: consecutive alerting 30-second windows of a tag and agent."""
+    alerts = detect.tumbling_alerts(readings(spark, tables_dir), "30 seconds", 10.0)
+    return detect.alert_episodes(alerts, "30 seconds")

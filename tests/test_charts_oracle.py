@@ -60,3 +60,15 @@ def test_approx_distinct_within_bound(spark, request, which):
             assert est == 0
         else:
             assert est >= 1 and abs(est - n) <= 0.15 * n, (key, est, n)
+
+
+EXTRA = [
+    (charts.tag_quality_report_job, charts.TAG_QUALITY_REPORT_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", EXTRA, ids=[c[0].__name__ for c in EXTRA])
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_added_reports_match_sql(spark, request, which, job, sql):
+    tables_dir = request.getfixturevalue(which)
+    check_against_sql(job(spark, tables_dir), tables_dir, sql)

@@ -19,3 +19,9 @@ CASES = [
 def test_detection_matches_sql(spark, request, which, job, sql):
     tables_dir = request.getfixturevalue(which)
     check_against_sql(job(spark, tables_dir), tables_dir, sql, rel=1e-7)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_alert_episodes_match_sql(spark, request, which):
+    tables_dir = request.getfixturevalue(which)
+    check_against_sql(detection.alert_episodes_job(spark, tables_dir), tables_dir, detection.ALERT_EPISODES_SQL)
