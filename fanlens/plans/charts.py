@@ -2,7 +2,7 @@
 
 Each job takes the session and the folder holding the tables and returns a lazy
 DataFrame. The parameters are those of the saved charts and reports; the
-operators they call take any others. The reference SQL constants say in plain
+operators they call take any others. The SQL constants say in plain
 SQL what each job returns; the tests compare the jobs with them.
 """
 

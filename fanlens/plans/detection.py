@@ -1,7 +1,7 @@
 """Detector jobs over the stored readings table.
 
 Each job takes the session and the folder holding the tables, and returns a
-lazy DataFrame. The reference SQL constants state what each job returns in
+lazy DataFrame. The SQL constants state what each job returns in
 plain SQL over the same tables; the tests compare the jobs with them.
 """
 

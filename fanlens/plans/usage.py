@@ -1,7 +1,7 @@
 """Usage report jobs over the BI server's metadata and logs.
 
 Each job takes the session and the folder holding the tables and returns a lazy
-DataFrame; the reference SQL constants state what each returns.
+DataFrame; the SQL constants state in plain SQL what each returns.
 """
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Chart, metric and report jobs against reference SQL (sf0.01 and odd tables)."""
+"""Chart, metric and report jobs against plain SQL (sf0.01 and odd tables)."""
 
 import pytest
 

@@ -1,4 +1,4 @@
-"""Detector jobs against reference SQL at sf0.01 and on the odd tables."""
+"""Detector jobs against plain SQL at sf0.01 and on the odd tables."""
 
 import pytest
 

@@ -27,7 +27,7 @@ def _messages(spark, values):
     return spark.createDataFrame(rows, MESSAGE)
 
 
-def reference_reason(value: bytes | None):
+def python_reason(value: bytes | None):
     """The first failing test of a raw message, read with Python's json."""
     if value is None:
         return "json", None
@@ -71,7 +71,7 @@ def test_messages_match_python_json(spark, request, which):
     rows = pq.read_table(path).to_pylist()
     assert len(got) == len({(r["partition"], r["offset"]) for r in rows})
     for row in rows:
-        reason, reading = reference_reason(row["value"])
+        reason, reading = python_reason(row["value"])
         g = got[(row["partition"], row["offset"])]
         assert g["reason"] == reason, (row["value"], g["reason"], reason)
         if reading is not None:
@@ -174,7 +174,7 @@ def test_snapshot_positions_and_prefix(spark):
     assert len(every) == 12
 
 
-def reference_fields(line: str):
+def python_fields(line: str):
     try:
         obj = json.loads(line, parse_float=str, parse_int=str, parse_constant=str)
     except ValueError:
@@ -201,11 +201,11 @@ def test_extract_json_fields_matches_python(spark, request, which):
         for r in ingest.extract_json_fields(spark.read.parquet(path)).collect()
     }
     for row in pq.read_table(path).to_pylist():
-        want = reference_fields(row["line"])
+        want = python_fields(row["line"])
         assert got[(row["log_file"], row["line_no"])] == want, row["line"]
 
 
-def reference_edge(line: str):
+def python_edge(line: str):
     try:
         obj = json.loads(line.rstrip())
     except ValueError:
@@ -229,7 +229,7 @@ def test_edge_lines_match_python(spark, request, which):
         for r in ingest.classify_edge_lines(spark.read.parquet(path)).collect()
     }
     for row in pq.read_table(path).to_pylist():
-        reason = reference_edge(row["line"])
+        reason = python_edge(row["line"])
         g = got[(row["log_file"], row["line_no"])]
         assert g[0] == reason, row["line"]
         if reason is None:

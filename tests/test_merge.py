@@ -1,4 +1,4 @@
-"""Column imports (upsert and sync) against a sequential reference that
+"""Column imports (upsert and sync) against a sequential Python version that
 applies the imports one by one, as the import screen does."""
 
 import os

@@ -1,4 +1,4 @@
-"""Usage report jobs against reference SQL (sf0.01 and odd tables)."""
+"""Usage report jobs against plain SQL (sf0.01 and odd tables)."""
 
 import pytest
 
