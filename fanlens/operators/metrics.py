@@ -21,6 +21,9 @@ from fanlens.functions.columns import duration_micros, finite, time_bucket, time
 
 MetricFn = Callable[[], Column]
 
+# 0001-01-01 00:00:00 UTC in microseconds: earlier than any stored time.
+EARLIEST_MICROS = -62_135_596_800_000_000
+
 READING_METRICS: dict[str, MetricFn] = {
     "count": lambda: F.count(F.lit(1)),
     "max__v": lambda: F.max(finite("v")),
@@ -148,10 +151,12 @@ def time_range(
 ) -> DataFrame:
     """Rows with ``since <= time < until``.
 
-    On a date-partitioned table pass ``date_col`` so the partitions outside the
-    range are pruned as well.
+    On a date-partitioned table (``date_col``, by default ``event_date`` when
+    present) the partitions outside the range are pruned as well.
     """
     cond = (F.col(time_col) >= ts_literal(since)) & (F.col(time_col) < ts_literal(until))
+    if date_col is None and "event_date" in df.columns:
+        date_col = "event_date"
     if date_col:
         cond = cond & F.col(date_col).between(F.to_date(ts_literal(since)), F.to_date(ts_literal(until)))
     return df.where(cond)
@@ -246,8 +251,48 @@ def top_series(
     )
 
 
-def raw_rows(df: DataFrame, order: Sequence[Column], limit: int = 10_000) -> DataFrame:
-    """The first ``limit`` unaggregated rows in the given order, with rank."""
+def newest_first_cutoff(
+    df: DataFrame, limit: int, time_col: str = "__time", grain: str | int = "1 hour"
+) -> Column:
+    """Scalar subquery: the start of the oldest time bucket still needed to
+    hold the ``limit`` newest rows (the earliest time when the table has fewer
+    rows, so that everything is kept).
+
+    Found from a histogram of rows per bucket (one row per bucket) with a
+    running count from the newest bucket down, so it costs one aggregate over
+    the time column.
+    """
+    hist = df.where(F.col(time_col).isNotNull()).groupBy(time_bucket(time_col, grain).alias("_b")).agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    newer = Window.orderBy(F.col("_b").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = hist.withColumn("_seen", F.sum("_n").over(newer))
+    needed = running.where(F.col("_seen") - F.col("_n") < F.lit(limit))
+    cutoff = needed.agg(F.min("_b").alias("_cut"), F.max("_seen").alias("_reach"))
+    earliest = F.timestamp_micros(F.lit(EARLIEST_MICROS))
+    return cutoff.select(
+        F.coalesce(F.when(F.col("_reach") >= F.lit(limit), F.col("_cut")), earliest).alias("_cutoff")
+    ).scalar()
+
+
+def raw_rows(
+    df: DataFrame,
+    order: Sequence[Column],
+    limit: int = 10_000,
+    newest_first: str | None = None,
+) -> DataFrame:
+    """The first ``limit`` unaggregated rows in the given order, with rank.
+
+    A plain top-k gathers every partition's first ``limit`` rows in one task.
+    When the order starts with a time column descending, name it in
+    ``newest_first``: rows older than the bucket cutoff that already holds
+    ``limit`` newer rows are dropped before the top-k, so the final task sees
+    about one bucket of rows however large the table is.
+    """
+    if newest_first is not None:
+        cutoff = newest_first_cutoff(df, limit, newest_first)
+        earliest = F.timestamp_micros(F.lit(EARLIEST_MICROS))
+        df = df.where(F.coalesce(F.col(newest_first), earliest) >= cutoff)
     return with_rank(df.orderBy(*order).limit(limit), list(order))
 
 

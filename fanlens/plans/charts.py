@@ -267,7 +267,7 @@ def raw_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("agent").asc_nulls_last(),
         F.col("v").asc_nulls_last(),
     ]
-    return metrics.raw_rows(readings(spark, tables_dir), order, 10_000)
+    return metrics.raw_rows(readings(spark, tables_dir), order, 10_000, newest_first="__time")
 
 
 # Each tag's share of the rows in each minute.
