@@ -157,7 +157,8 @@ def sync_columns(
     ambiguous = listed_repeated.limit(0).select(ORDER, *KEYS, F.lit(None).cast("string").alias("reason"))
     rounds = 0
     # Only imports listing a repeated key can depend on earlier imports.
-    while not listed_repeated.isEmpty():
+    dependent = not listed_repeated.isEmpty()
+    while dependent:
         applied = listings.join(refused_ids, ORDER, "left_anti")
         first_delete = _next_unlisted(applied, repeated, descending=False)
         ambiguous = (
@@ -177,6 +178,9 @@ def sync_columns(
     applied = listings.join(refused_ids, ORDER, "left_anti")
     candidates = target.select(*KEYS).unionByName(applied.select(*KEYS)).distinct()
     last_delete = _next_unlisted(applied, candidates, descending=True).withColumnRenamed("_at", "_deleted_at")
+    # The merged target and the deleted rows both read each key's last
+    # deletion; computing it once keeps the two outputs cheap and consistent.
+    last_delete = last_delete.where(F.col("_deleted_at").isNotNull()).checkpoint()
     merged, deleted = _apply(target, applied, last_delete, now)
     return MergeResult(merged, refused, deleted)
 
