@@ -21,9 +21,12 @@ _SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
-    # Window and de-duplication state can be large on a long-running stream:
-    # keep it in RocksDB (off-heap, spills to local disk) and checkpoint only
-    # the changes of each micro-batch.
+}
+
+# Window and de-duplication state can be large on a long-running stream: keep
+# it in RocksDB (off-heap, spills to local disk) and checkpoint only the
+# changes of each micro-batch. Worth its start-up cost only for large state.
+_LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -36,16 +39,20 @@ def build_session(
     app_name: str = "fanlens",
     shuffle_partitions: int | None = None,
     extra: dict[str, str] | None = None,
+    large_state: bool = False,
 ) -> SparkSession:
     """Create or get a session with the settings the operators assume.
 
     The session time zone is pinned to UTC: wire times carry a literal ``Z`` and
     every day, hour and bucket boundary in this library is a UTC boundary.
+    ``large_state`` keeps streaming state in RocksDB, as a long-running
+    detector on a cluster should.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in _SESSION_DEFAULTS.items():
+    settings = dict(_SESSION_DEFAULTS, **(_LARGE_STATE if large_state else {}))
+    for key, value in settings.items():
         builder = builder.config(key, value)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
