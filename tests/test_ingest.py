@@ -249,3 +249,97 @@ def test_union_agents_by_name_keeps_duplicates(spark):
     a = spark.createDataFrame([(1, "x"), (1, "x")], "v int, agent string")
     b = spark.createDataFrame([("x", 1)], "agent string, v int")
     assert sorted(tuple(r) for r in ingest.union_agents(a, b).collect()) == [(1, "x")] * 3
+
+
+def _python_accepted(path):
+    out = []
+    for row in pq.read_table(path).to_pylist():
+        reason, reading = python_reason(row["value"])
+        lateness = None
+        if reading is not None:
+            broker = row["timestamp"].replace(tzinfo=None) if row["timestamp"].tzinfo else row["timestamp"]
+            lateness = (broker - reading[0]).total_seconds()
+        out.append((row, reason, reading, lateness))
+    return out
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_late_message_report_matches_python(spark, request, which):
+    from fanlens.plans import ingest as jobs
+
+    d = request.getfixturevalue(which)
+    want = {}
+    for row, reason, _, late in _python_accepted(os.path.join(d, "messages.parquet")):
+        ts = row["timestamp"].astimezone(UTC).replace(tzinfo=None)
+        key = (row["partition"], ts.replace(minute=0, second=0, microsecond=0))
+        w = want.setdefault(key, [0, 0, 0, 0, 0, None])
+        w[0] += 1
+        if reason is not None:
+            w[1] += 1
+            continue
+        if 0 <= late <= 60:
+            w[2] += 1
+        elif late > 60:
+            w[3] += 1
+        else:
+            w[4] += 1
+        w[5] = late if w[5] is None else max(w[5], late)
+    got = {
+        (r["partition"], r["hour"].replace(tzinfo=None)): [
+            r["total"], r["rejected"], r["on_time"], r["late"], r["early"], r["max_lateness_s"]
+        ]
+        for r in jobs.late_message_report_job(spark, d).collect()
+    }
+    assert set(got) == set(want)
+    for key, w in want.items():
+        g = got[key]
+        assert g[:5] == w[:5]
+        assert (g[5] is None and w[5] is None) or abs(g[5] - w[5]) < 1e-6
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_drop_expired_matches_python(spark, request, which):
+    from fanlens.plans import ingest as jobs
+
+    d = request.getfixturevalue(which)
+    want = sorted(
+        (row["partition"], row["offset"], round(late, 6))
+        for row, reason, _, late in _python_accepted(os.path.join(d, "messages.parquet"))
+        if reason is None and late <= 60
+    )
+    got = sorted(
+        (r["partition"], r["offset"], round(r["lateness_s"], 6)) for r in jobs.drop_expired_messages_job(spark, d).collect()
+    )
+    assert got == want
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_archive_rows_match_python(spark, request, which):
+    d = request.getfixturevalue(which)
+    path = os.path.join(d, "messages.parquet")
+    want = []
+    for row in pq.read_table(path).to_pylist():
+        if row["value"] is None:
+            continue
+        try:
+            obj = json.loads(row["value"].decode("utf-8"))
+        except (UnicodeDecodeError, ValueError):
+            continue
+        if not isinstance(obj, dict):
+            continue
+
+        def text(name):
+            return obj[name] if isinstance(obj.get(name), str) else None
+
+        v = obj.get("v")
+        number = isinstance(v, (int, float)) and not isinstance(v, bool) and not (isinstance(v, float) and math.isnan(v))
+        t = text("__time")
+        day = None
+        if t is not None and re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ", t):
+            try:
+                day = dt.datetime.strptime(t, "%Y-%m-%dT%H:%M:%SZ").date()
+            except ValueError:
+                day = None
+        want.append((t, text("id"), float(v) if number else None, text("agent"), day))
+    got = [tuple(r) for r in ingest.archive_rows(spark.read.parquet(path)).collect()]
+    assert sorted(got, key=str) == sorted(want, key=str)
