@@ -17,7 +17,7 @@ from fanlens.operators import detect, ingest
 from fanlens.schemas import EDGE_LINE, MESSAGE
 from fanlens.session import new_run_dir
 from fanlens.sources.files import read_batches, stream_table
-from fanlens.sources.tables import table_path
+from fanlens.sources.tables import table_path, use_utc
 from fanlens.streaming import queries as q
 
 ALERT_TOPIC = T.StructType([T.StructField("key", T.StringType()), T.StructField("value", T.StringType())])
@@ -27,6 +27,7 @@ def stored_table_stream(
     spark: SparkSession, tables_dir: str, name: str, schema: T.StructType, max_files: int | None = None
 ) -> DataFrame:
     """A stored table's files as a stream."""
+    use_utc(spark)
     path = table_path(tables_dir, name)
     if "://" not in path and os.path.isdir(path):
         return stream_table(spark, path, schema, max_files=max_files)

@@ -14,8 +14,20 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def use_utc(spark: SparkSession) -> None:
+    """Pin the session time zone to UTC.
+
+    Stored times are UTC instants, wire times end in a literal Z, and every
+    day, hour and text rendering in this library means UTC; a session in
+    another zone would shift day boundaries and wire texts.
+    """
+    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one stored table, ``<tables_dir>/<name>.parquet``."""
+    """Read one stored table, ``<tables_dir>/<name>.parquet``, in a UTC session."""
+    use_utc(spark)
     return spark.read.parquet(table_path(tables_dir, name))
 
 
