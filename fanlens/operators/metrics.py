@@ -329,7 +329,8 @@ def pivot_sensors(df: DataFrame, pattern: str = FAN_TAG_PATTERN, measures: Mappi
     """Wide records: one row per machine and time with one column per measure.
 
     Tags not of the form machine + measure are ignored. The measure list is
-    fixed, so the pivot needs no extra pass to find its values.
+    fixed, so each wide column is a conditional maximum and the whole pivot is
+    a single aggregation (one shuffle on machine and time).
     """
     tagged = df.where(F.col("id").rlike(pattern)).select(
         F.regexp_extract("id", pattern, 1).alias("fan"),
@@ -337,8 +338,8 @@ def pivot_sensors(df: DataFrame, pattern: str = FAN_TAG_PATTERN, measures: Mappi
         "__time",
         finite("v").alias("v"),
     )
-    wide = tagged.groupBy("fan", "__time").pivot("_measure", list(measures)).agg(F.max("v"))
-    return wide.select("fan", "__time", *[F.col(m).alias(name) for m, name in measures.items()])
+    wide = [F.max(F.when(F.col("_measure") == m, F.col("v"))).alias(name) for m, name in measures.items()]
+    return tagged.groupBy("fan", "__time").agg(*wide)
 
 
 def agent_overlap(df: DataFrame) -> DataFrame:
