@@ -434,3 +434,20 @@ def tag_quality(df: DataFrame, by: Sequence[str] = ("agent",), long_tag: int = 2
         n(F.col("v").isNull()).alias("null_v"),
         n(F.isnan("v")).alias("nan_v"),
     )
+
+
+def last_seen(df: DataFrame, keys: Sequence[str] = ("id", "agent"), time_col: str = "__time") -> DataFrame:
+    """Per key group: rows, first and last delivery, and how long the group has
+    been silent at the newest time in the whole table (``silent_s``).
+
+    The newest time is a scalar subquery over the time column, so the report
+    is one aggregate plus one tiny aggregate.
+    """
+    newest = df.agg(F.max(time_col).alias("_newest")).scalar()
+    groups = df.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.min(time_col).alias("first_seen"),
+        F.max(time_col).alias("last_seen"),
+    )
+    silent = (F.unix_micros(newest) - F.unix_micros("last_seen")) / F.lit(1_000_000.0)
+    return groups.withColumn("silent_s", silent)

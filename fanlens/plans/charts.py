@@ -429,3 +429,16 @@ FROM readings GROUP BY agent
 def tag_quality_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per agent: readings with damaged tags or values, to spot feed trouble."""
     return metrics.tag_quality(readings(spark, tables_dir), ("agent",))
+
+
+# First and last delivery per tag and agent, and silence at the newest time.
+SENSOR_LAST_SEEN_SQL = """
+SELECT id, agent, count(*) AS rows, min(__time) AS first_seen, max(__time) AS last_seen,
+       (epoch_us((SELECT max(__time) FROM readings)) - epoch_us(max(__time))) / 1e6 AS silent_s
+FROM readings GROUP BY id, agent
+"""
+
+
+def sensor_last_seen_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per tag and agent: deliveries, first and last time, and current silence."""
+    return metrics.last_seen(readings(spark, tables_dir), ("id", "agent"))

@@ -64,6 +64,7 @@ def test_approx_distinct_within_bound(spark, request, which):
 
 EXTRA = [
     (charts.tag_quality_report_job, charts.TAG_QUALITY_REPORT_SQL),
+    (charts.sensor_last_seen_job, charts.SENSOR_LAST_SEEN_SQL),
 ]
 
 
