@@ -27,6 +27,16 @@ def read_snapshots(spark: SparkSession, path: str, glob: str = "*") -> DataFrame
     return df.select(F.col("_metadata.file_name").alias("file_name"), "readResults")
 
 
+def stream_snapshots(spark: SparkSession, path: str, glob: str = "*", max_files: int | None = None) -> DataFrame:
+    """Follow a folder of gateway snapshot files (fixed schema); each new file
+    is new input and ``file_name`` is its name."""
+    reader = spark.readStream.schema(SNAPSHOT).option("pathGlobFilter", glob).option("multiLine", "true")
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", str(max_files))
+    df = reader.json(path)
+    return df.select(F.col("_metadata.file_name").alias("file_name"), "readResults")
+
+
 def _split_lines(df: DataFrame) -> DataFrame:
     lines = F.split(F.col("value"), "\n", -1)
     trimmed = F.when(F.element_at(lines, -1) == "", F.slice(lines, 1, F.size(lines) - 1)).otherwise(lines)

@@ -91,6 +91,25 @@ def start_reading_ingest(
     return _start(classified, sink, checkpoint, trigger, name=None)
 
 
+def start_snapshot_ingest(
+    snapshots: DataFrame,
+    table_path: str,
+    checkpoint: str,
+    agent: str = "agent-1",
+    first: int | None = 6,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Gateway snapshot files to readings (device time, prefix removed, the
+    collecting agent) appended to a table partitioned by event date. The whole
+    path is narrow: scan, explode and write in one stage per file."""
+    readings = ingest.flatten_snapshots(snapshots, agent, first).withColumn("event_date", F.to_date("__time"))
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, table_path, batch_id, ("event_date",))
+
+    return _start(readings, sink, checkpoint, trigger)
+
+
 def read_readings_table(spark: SparkSession, table_path: str) -> DataFrame:
     return read_batches(spark, table_path).select(
         "topic", "partition", "offset", "__time", "id", "v", "agent"

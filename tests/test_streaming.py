@@ -202,3 +202,29 @@ def test_archive_table_reads_back_partitions(spark, tmp_path):
     back = q.register_archive_table(spark, "archive_check", archive).orderBy("__time").collect()
     assert [(r["__time"], r["v"]) for r in back] == [("2025-03-03T06:00:01Z", 100.0), ("2025-03-03T06:00:02Z", None)]
     assert back[0]["event_date"] == dt.date(2025, 3, 3)
+
+
+def test_snapshot_files_stream_into_readings(spark, tmp_path):
+    # Made-up gateway snapshot files arriving in two steps.
+    from fanlens.sources.files import stream_snapshots
+
+    folder = tmp_path / "fans"
+    folder.mkdir()
+
+    def snap(name, t, values):
+        items = [{"id": f"Fan.Fans.Fan1{m}", "s": True, "r": "", "v": v, "t": t} for m, v in values]
+        (folder / name).write_text(json.dumps({"readResults": items}))
+
+    snap("4700000000000001", 1740990282361, [("RPM", 2100.0), ("XAccel", 150.0)])
+    snap("notes.txt", 0, [])
+    table, cp = str(tmp_path / "readings"), str(tmp_path / "cp")
+    q.run_to_end(q.start_snapshot_ingest(stream_snapshots(spark, str(folder), "47*"), table, cp))
+    snap("4700000000000002", 1740990283361, [("RPM", 2101.0)])
+    for _ in range(2):
+        q.run_to_end(q.start_snapshot_ingest(stream_snapshots(spark, str(folder), "47*"), table, cp))
+    got = sorted((r["file_name"], r["pos"], r["id"], r["v"]) for r in read_batches(spark, table).collect())
+    assert got == [
+        ("4700000000000001", 0, "Fan1RPM", 2100.0),
+        ("4700000000000001", 1, "Fan1XAccel", 150.0),
+        ("4700000000000002", 0, "Fan1RPM", 2101.0),
+    ]
