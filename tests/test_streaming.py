@@ -228,3 +228,27 @@ def test_snapshot_files_stream_into_readings(spark, tmp_path):
         ("4700000000000001", 1, "Fan1XAccel", 150.0),
         ("4700000000000002", 0, "Fan1RPM", 2101.0),
     ]
+
+
+def test_log_files_stream_into_readings_and_quarantine(spark, tmp_path):
+    # Made-up edge log files, rolled: the second arrives after the first run.
+    from fanlens.sources.files import stream_log_lines
+
+    logs = tmp_path / "logs"
+    logs.mkdir()
+    (logs / "fandata-000.log").write_text('{ "id": "Fan7RPM", "v": 2161.38 }\n{ "id": "Fan7RPM", "v": NaN }\n')
+    out = {k: str(tmp_path / k) for k in ("readings", "topic", "quarantine", "cp")}
+    def run():
+        lines = stream_log_lines(spark, str(logs), "*.log")
+        q.run_to_end(q.start_edge_ingest(lines, out["readings"], out["topic"], out["quarantine"], out["cp"], "agent-2"))
+
+    run()
+    (logs / "fandata-001.log").write_text('{ "id": "Fan7RPM", "v": 2162.0 }\r\n\n')
+    run()
+    run()
+    good = sorted((r["log_file"], r["line_no"], r["v"], r["agent"]) for r in read_batches(spark, out["readings"]).collect())
+    assert good == [("fandata-000.log", 1, 2161.38, "agent-2"), ("fandata-001.log", 1, 2162.0, "agent-2")]
+    bad = sorted((r["log_file"], r["line_no"], r["reason"]) for r in read_batches(spark, out["quarantine"]).collect())
+    assert bad == [("fandata-000.log", 2, "v"), ("fandata-001.log", 2, "json")]
+    topic = [json.loads(r["value"]) for r in read_batches(spark, out["topic"]).collect()]
+    assert sorted(m["v"] for m in topic) == [2161.38, 2162.0] and all(m["agent"] == "agent-2" for m in topic)
