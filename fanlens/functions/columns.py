@@ -127,7 +127,3 @@ def variant_type(v: Column) -> Column:
     """JSON type of a parsed field: STRING, BIGINT, DECIMAL(p,s), VOID for null, ..."""
     return F.schema_of_variant(v)
 
-
-def like_escape(text: str) -> str:
-    """Make every SQL LIKE wildcard in ``text`` literal (for exact substring tests)."""
-    return text.replace("\\", "\\\\").replace("%", "\\%").replace("_", "\\_")

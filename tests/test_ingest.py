@@ -343,3 +343,19 @@ def test_archive_rows_match_python(spark, request, which):
         want.append((t, text("id"), float(v) if number else None, text("agent"), day))
     got = [tuple(r) for r in ingest.archive_rows(spark.read.parquet(path)).collect()]
     assert sorted(got, key=str) == sorted(want, key=str)
+
+
+def test_decode_splits_every_message_once(spark, sf001):
+    msgs = spark.read.parquet(os.path.join(sf001, "messages.parquet"))
+    accepted, rejected = ingest.decode_messages(msgs)
+    assert accepted.count() + rejected.count() == msgs.count()
+    assert {r["reason"] for r in rejected.select("reason").distinct().collect()} <= set(ingest.REJECT_REASONS)
+    both = accepted.select("partition", "offset").intersect(rejected.select("partition", "offset"))
+    assert both.count() == 0
+
+
+def test_stamp_and_tag(spark):
+    df = spark.createDataFrame([("Fan1RPM", 1.0)], "id string, v double")
+    clock = F.lit(dt.datetime(2025, 3, 3, 6, 0, 1, 999000, tzinfo=UTC))
+    out = ingest.tag_agent(ingest.stamp_time(df, clock), "agent-3").first()
+    assert out["agent"] == "agent-3" and out["__time"].replace(tzinfo=None) == dt.datetime(2025, 3, 3, 6, 0, 1)
