@@ -451,3 +451,44 @@ def last_seen(df: DataFrame, keys: Sequence[str] = ("id", "agent"), time_col: st
     )
     silent = (F.unix_micros(newest) - F.unix_micros("last_seen")) / F.lit(1_000_000.0)
     return groups.withColumn("silent_s", silent)
+
+
+def exact_median(
+    df: DataFrame,
+    keys: Sequence[str],
+    value: str | Column,
+    name: str = "median",
+    partitions: int | None = None,
+) -> DataFrame:
+    """Exact median of the non-null values per group (the mean of the two
+    middle values when their number is even), without holding any group in
+    one task.
+
+    Rows are range-partitioned on (keys, value), so a hot group spreads over
+    many partitions in value order. Each row's rank in its group is its
+    position inside its partition plus the counts of that group in the earlier
+    partitions (a small table of counts per group and partition). The rows at
+    the middle ranks are then averaged.
+    """
+    spark = df.sparkSession
+    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    v = F.col(value) if isinstance(value, str) else value
+    vals = df.select(*keys, v.alias("_x")).where(F.col("_x").isNotNull())
+    ranged = vals.repartitionByRange(n_parts, *keys, "_x").withColumn("_pid", F.spark_partition_id())
+    local = ranged.withColumn("_rn", F.row_number().over(Window.partitionBy("_pid", *keys).orderBy("_x")))
+    counts = ranged.groupBy(*keys, "_pid").agg(F.count(F.lit(1)).alias("_c"))
+    before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(*keys)
+    offsets = counts.select(
+        *[F.col(k).alias(f"_o_{k}") for k in keys],
+        F.col("_pid").alias("_o_pid"),
+        F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_offset"),
+        F.sum("_c").over(whole).alias("_n"),
+    )
+    # Null group keys are groups too, so the keys match null-safely.
+    same = [local[k].eqNullSafe(offsets[f"_o_{k}"]) for k in keys] + [local["_pid"] == offsets["_o_pid"]]
+    ranked = local.join(offsets, same).withColumn("_rank", F.col("_offset") + F.col("_rn"))
+    low = F.floor((F.col("_n") + 1) / 2)
+    high = F.floor(F.col("_n") / 2) + 1
+    middle = ranked.where((F.col("_rank") == low) | (F.col("_rank") == high))
+    return middle.groupBy(*keys).agg(F.avg("_x").alias(name))

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fanlens.functions.columns import seconds_between, ts_literal
+from fanlens.operators.metrics import exact_median
 
 NOISE_ACTIONS = ("queries", "shortner", "sql_json")
 ALL_ACCESS = "all_datasource_access"
@@ -241,20 +242,28 @@ def dashboard_usage_daily(log: DataFrame, dashboards: DataFrame) -> DataFrame:
 
 def query_failure_rates(log: DataFrame, failed: Sequence[str] = ("failed", "timed_out")) -> DataFrame:
     """Per database and UTC day: queries, failed ones, the failure rate and the
-    exact median run time in seconds over queries with both times."""
-    dur = F.when(
-        F.col("start_time").isNotNull() & F.col("end_time").isNotNull(),
-        seconds_between("end_time", "start_time"),
-    )
-    daily = log.where(F.col("start_time").isNotNull()).groupBy(
-        "database_id", F.to_date("start_time").alias("day")
-    ).agg(
+    exact median run time in seconds over queries with both times.
+
+    The median is computed by ranking (see ``exact_median``), so a busy
+    database-day is spread over many tasks instead of held in one.
+    """
+    started = log.where(F.col("start_time").isNotNull()).withColumn("day", F.to_date("start_time"))
+    daily = started.groupBy("database_id", "day").agg(
         F.count(F.lit(1)).alias("queries"),
         F.count(F.when(F.col("status").isin(list(failed)), F.lit(1))).alias("failed"),
-        F.median(dur).alias("median_s"),
     )
-    return daily.select(
-        "database_id", "day", "queries", "failed", (F.col("failed") / F.col("queries")).alias("failure_rate"), "median_s"
+    durations = started.where(F.col("end_time").isNotNull()).select(
+        "database_id", "day", seconds_between("end_time", "start_time").alias("_s")
+    )
+    medians = exact_median(durations, ("database_id", "day"), "_s", "median_s")
+    joined = daily.join(medians, ["database_id", "day"], "left")
+    return joined.select(
+        "database_id",
+        "day",
+        "queries",
+        "failed",
+        (F.col("failed") / F.col("queries")).alias("failure_rate"),
+        "median_s",
     )
 
 

@@ -1,7 +1,10 @@
 """Chart operators on small hand-made readings: grains, origins, caps, filters."""
 
 import datetime as dt
+import statistics
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from fanlens.operators import metrics, timeseries
@@ -96,3 +99,23 @@ def test_period_compare_zero_divisor(spark):
     out = sorted(timeseries.period_compare(series).collect(), key=lambda r: r["bucket"])
     assert out[0]["prev_value"] is None and out[1]["growth"] is None and out[1]["difference"] == 5.0
     assert out[2]["growth"] == 1.0 and out[2]["factor"] == 2.0
+
+
+@settings(max_examples=15, deadline=None)
+@given(
+    st.lists(
+        st.tuples(st.sampled_from(["hot", "hot", "hot", "b", None]), st.one_of(st.none(), st.integers(-5, 5))),
+        min_size=1,
+        max_size=60,
+    ),
+    st.integers(1, 7),
+)
+def test_exact_median_matches_python(spark, rows, parts):
+    df = spark.createDataFrame([(k, None if x is None else float(x)) for k, x in rows], "k string, x double")
+    got = {r["k"]: r["median"] for r in metrics.exact_median(df, ("k",), "x", partitions=parts).collect()}
+    want = {}
+    for k in {k for k, _ in rows}:
+        xs = [x for kk, x in rows if kk == k and x is not None]
+        if xs:
+            want[k] = float(statistics.median(xs))
+    assert got == want
