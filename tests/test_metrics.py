@@ -119,3 +119,43 @@ def test_exact_median_matches_python(spark, rows, parts):
         if xs:
             want[k] = float(statistics.median(xs))
     assert got == want
+
+
+@settings(max_examples=15, deadline=None)
+@given(
+    st.lists(st.tuples(st.integers(0, 20_000), st.sampled_from(["a", "b", None])), min_size=1, max_size=50),
+    st.sampled_from(["10 minutes", "1 hour", "7 seconds"]),
+)
+def test_gaps_match_brute_force(spark, points, chunk):
+    t0 = at(6)
+    df = spark.createDataFrame([(t0 + dt.timedelta(seconds=s), k, 1.0, "x") for s, k in points], SCHEMA)
+    got = sorted(
+        (r["id"] or "", naive(r["gap_start"]), r["gap_s"])
+        for r in metrics.delivery_gaps(df, ("id", "agent"), 60, chunk).collect()
+    )
+    want = []
+    for key in {k for _, k in points}:
+        times = sorted({s for s, k in points if k == key})
+        for a, b in zip(times, times[1:]):
+            if b - a > 60:
+                want.append((key or "", naive(t0 + dt.timedelta(seconds=a)), b - a))
+    assert got == sorted(want)
+
+
+@settings(max_examples=10, deadline=None)
+@given(
+    st.lists(st.tuples(st.sampled_from([1, 1, 1, 2, None]), st.integers(0, 50)), min_size=1, max_size=80),
+    st.integers(1, 6),
+    st.integers(1, 8),
+)
+def test_latest_per_key_matches_brute_force(spark, rows, n, buckets):
+    from fanlens.operators import usage
+
+    data = [(i, u, "a", at(6, 0, 0) + dt.timedelta(seconds=s)) for i, (u, s) in enumerate(rows)]
+    df = spark.createDataFrame(data, "id bigint, user_id bigint, action string, dttm timestamp")
+    got = sorted((r["user_id"], r["rn"], r["id"]) for r in usage.latest_per_key(df, "user_id", n, salt_buckets=buckets).collect())
+    want = []
+    for u in {u for _, u, _, _ in data if u is not None}:
+        mine = sorted([d for d in data if d[1] == u], key=lambda d: (d[3], d[0]), reverse=True)[:n]
+        want += [(u, k + 1, d[0]) for k, d in enumerate(mine)]
+    assert got == sorted(want)
