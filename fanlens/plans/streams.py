@@ -14,7 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from fanlens.operators import detect, ingest
-from fanlens.schemas import EDGE_LINE, MESSAGE
+from fanlens.schemas import (
+    DISTINCT_READINGS_DDL,
+    EDGE_LINE,
+    EDGE_READINGS_DDL,
+    MESSAGE,
+    MICROBATCH_ALERTS_DDL,
+)
 from fanlens.session import new_run_dir
 from fanlens.sources.files import read_batches, stream_table
 from fanlens.sources.tables import table_path, use_utc
@@ -75,7 +81,7 @@ def distinct_reading_stream_job(spark: SparkSession, tables_dir: str) -> DataFra
     """The live readings without repeated copies of a reading."""
     run = new_run_dir(spark, "distinct-readings")
     q.run_to_end(q.start_distinct_readings(_accepted_stream(spark, tables_dir), f"{run}/out", f"{run}/cp"))
-    return read_batches(spark, f"{run}/out").select("__time", "id", "v", "agent")
+    return read_batches(spark, f"{run}/out", DISTINCT_READINGS_DDL).select("__time", "id", "v", "agent")
 
 
 def reading_envelope_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -105,7 +111,9 @@ def edge_line_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
             lines, f"{run}/readings", f"{run}/readings-topic", f"{run}/quarantine", f"{run}/cp", "agent-1"
         )
     )
-    return read_batches(spark, f"{run}/readings").select("log_file", "line_no", "__time", "id", "v", "agent")
+    return read_batches(spark, f"{run}/readings", EDGE_READINGS_DDL).select(
+        "log_file", "line_no", "__time", "id", "v", "agent"
+    )
 
 
 def _alert_table_from_topic(spark: SparkSession, run: str, topic: str) -> DataFrame:
@@ -139,7 +147,8 @@ def microbatch_alert_stream_job(spark: SparkSession, tables_dir: str) -> DataFra
     raw = stored_table_stream(spark, tables_dir, "messages", MESSAGE, max_files=1)
     accepted = ingest.accepted_messages(ingest.classify_messages(raw))
     q.run_to_end(q.start_microbatch_alerts(accepted, f"{run}/out", f"{run}/cp", 10.0, trigger={"availableNow": True}))
-    return spark.read.parquet(f"{run}/out").select("batch_id", "__time", "id", "agent", "minv", "maxv")
+    out = spark.read.schema(MICROBATCH_ALERTS_DDL).parquet(f"{run}/out")
+    return out.select("batch_id", "__time", "id", "agent", "minv", "maxv")
 
 
 def alert_console_preview_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -89,3 +89,22 @@ EDGE_WIRE_DDL = "STRUCT<id: VARIANT, v: VARIANT, _corrupt: STRING>"
 ALERT_WIRE_DDL = (
     "STRUCT<__time: VARIANT, id: VARIANT, agent: VARIANT, minv: VARIANT, maxv: VARIANT, _corrupt: STRING>"
 )
+
+# Tables written by the streaming sinks, batch folder column included, so that
+# a table with no rows yet reads back as empty with the right columns.
+READINGS_TABLE_DDL = (
+    "topic STRING, partition INT, offset BIGINT, __time TIMESTAMP, id STRING, v DOUBLE, agent STRING, "
+    "event_date DATE, batch_id INT"
+)
+ALERT_LOG_DDL = (
+    "window_start TIMESTAMP, __time TIMESTAMP, id STRING, agent STRING, minv DOUBLE, maxv DOUBLE, batch_id INT"
+)
+ENVELOPE_LOG_DDL = "id STRING, bucket TIMESTAMP, max__v DOUBLE, min__v DOUBLE, batch_id INT"
+DISTINCT_READINGS_DDL = "__time TIMESTAMP, id STRING, v DOUBLE, agent STRING, batch_id INT"
+EDGE_READINGS_DDL = (
+    "log_file STRING, line_no BIGINT, __time TIMESTAMP, id STRING, v DOUBLE, agent STRING, batch_id INT"
+)
+ALERT_TABLE_DDL = (
+    "__time TIMESTAMP, id STRING, minv DOUBLE, maxv DOUBLE, agent STRING, event_date DATE, batch_id INT"
+)
+MICROBATCH_ALERTS_DDL = "__time TIMESTAMP, id STRING, agent STRING, minv DOUBLE, maxv DOUBLE, batch_id INT"

@@ -8,6 +8,7 @@ Streams here use Spark's file sources. A topic transport other than files
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -81,12 +82,21 @@ def stream_table(
     return reader.parquet(folder)
 
 
-def read_batches(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read a table written by ``write_batch``, without its batch folders."""
+def read_batches(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
+    """Read a table written by ``write_batch``, without its batch folders.
+
+    With a ``schema`` (partition columns included), a table that has no rows
+    or no folder yet reads as empty instead of failing.
+    """
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    df = reader.parquet(path)
+    try:
+        df = reader.parquet(path)
+    except AnalysisException:
+        if schema is None:
+            raise
+        df = spark.createDataFrame([], schema)
     return df.drop(BATCH_COL) if BATCH_COL in df.columns else df
 
 

@@ -22,9 +22,11 @@ from collections.abc import Callable, Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from fanlens.functions.columns import duration_text, finite
+from fanlens import schemas
 from fanlens.operators import detect, ingest
 from fanlens.sources.files import BATCH_COL, read_batches, write_batch
 
@@ -57,9 +59,14 @@ def run_to_end(query: StreamingQuery) -> None:
         raise RuntimeError(str(query.exception()))
 
 
-def read_latest(spark: SparkSession, log_path: str, keys: Sequence[str]) -> DataFrame:
+def read_latest(spark: SparkSession, log_path: str, keys: Sequence[str], schema: str | None = None) -> DataFrame:
     """The latest logged version of each key (highest batch id)."""
-    log = spark.read.parquet(log_path)
+    try:
+        log = (spark.read.schema(schema) if schema else spark.read).parquet(log_path)
+    except AnalysisException:
+        if schema is None:
+            raise
+        log = spark.createDataFrame([], schema)
     values = [c for c in log.columns if c not in keys and c != BATCH_COL]
     latest = log.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("_v")
@@ -111,7 +118,7 @@ def start_snapshot_ingest(
 
 
 def read_readings_table(spark: SparkSession, table_path: str) -> DataFrame:
-    return read_batches(spark, table_path).select(
+    return read_batches(spark, table_path, schemas.READINGS_TABLE_DDL).select(
         "topic", "partition", "offset", "__time", "id", "v", "agent"
     )
 
@@ -208,7 +215,7 @@ ALERT_KEYS = ("window_start", "id", "agent")
 
 def read_alert_table(spark: SparkSession, log_path: str) -> DataFrame:
     """Current alerts: the latest logged version of each alerting window."""
-    latest = read_latest(spark, log_path, ALERT_KEYS)
+    latest = read_latest(spark, log_path, ALERT_KEYS, schemas.ALERT_LOG_DDL)
     return latest.select("window_start", "__time", "id", "agent", "minv", "maxv")
 
 
@@ -298,12 +305,18 @@ def start_envelope(
 
 
 def read_envelope(spark: SparkSession, log_path: str) -> DataFrame:
-    return read_latest(spark, log_path, ("id", "bucket")).select("id", "bucket", "max__v", "min__v")
+    return read_latest(spark, log_path, ("id", "bucket"), schemas.ENVELOPE_LOG_DDL).select(
+        "id", "bucket", "max__v", "min__v"
+    )
 
 
 # ---------------------------------------------------------------- alerts out
 
 
+def _with_batch(schema: T.StructType) -> T.StructType:
+    return T.StructType(list(schema.fields) + [T.StructField(BATCH_COL, T.IntegerType())])
+
+
 def _existing(spark: SparkSession, path: str) -> tuple[DataFrame | None, int]:
     """Rows of a batch-folder table and its next batch id; (None, 0) if absent."""
     try:
@@ -329,7 +342,7 @@ def publish_alerts(alerts: DataFrame, topic_path: str, key: str | Column = "0")
         cond = [message[k].eqNullSafe(old[f"_o_{k}"]) for k in ALERT_KEYS]
         message = message.join(old, cond, "left_anti")
     write_batch(message, topic_path, next_batch)
-    return read_batches(spark, topic_path)
+    return read_batches(spark, topic_path, _with_batch(message.schema))
 
 
 def start_alert_ingest(
@@ -354,7 +367,7 @@ def start_alert_ingest(
 
 
 def read_alert_messages_table(spark: SparkSession, table_path: str) -> DataFrame:
-    return read_batches(spark, table_path).select("__time", "id", "minv", "maxv", "agent")
+    return read_batches(spark, table_path, schemas.ALERT_TABLE_DDL).select("__time", "id", "minv", "maxv", "agent")
 
 
 DEFAULT_RECIPIENT = "fan-engineers@example.invalid"
@@ -400,4 +413,4 @@ def merge_outbox(messages: DataFrame, outbox_path: str) -> DataFrame:
     if existing is not None:
         fresh = fresh.join(existing.select("message_id"), "message_id", "left_anti")
     write_batch(fresh, outbox_path, next_batch)
-    return read_batches(spark, outbox_path)
+    return read_batches(spark, outbox_path, _with_batch(messages.schema))

@@ -252,3 +252,18 @@ def test_log_files_stream_into_readings_and_quarantine(spark, tmp_path):
     assert bad == [("fandata-000.log", 2, "v"), ("fandata-001.log", 2, "json")]
     topic = [json.loads(r["value"]) for r in read_batches(spark, out["topic"]).collect()]
     assert sorted(m["v"] for m in topic) == [2161.38, 2162.0] and all(m["agent"] == "agent-2" for m in topic)
+
+
+def test_streams_without_output_read_back_empty(spark, tmp_path):
+    topic = str(tmp_path / "topic")
+    os.makedirs(topic)
+    write_topic_file(os.path.join(topic, "a.parquet"), [_msg(1, "Fan1RPM", 100.0)])
+    log = str(tmp_path / "log")
+    q.run_to_end(q.start_alert_log(q.window_ranges_stream(accepted_stream(spark, topic)), log, str(tmp_path / "cp")))
+    alerts = q.read_alert_table(spark, log)
+    assert alerts.count() == 0 and alerts.columns == ["window_start", "__time", "id", "agent", "minv", "maxv"]
+    published = q.publish_alerts(alerts, str(tmp_path / "alerts"))
+    assert published.count() == 0
+    box = q.merge_outbox(q.outbox_rows(alerts), str(tmp_path / "outbox"))
+    assert box.count() == 0
+    assert q.read_alert_messages_table(spark, str(tmp_path / "never-written")).count() == 0
