@@ -29,6 +29,7 @@ CALENDAR_GRAINS = ("month", "quarter", "year")
 
 
 def col_of(c: str | Column) -> Column:
+    """A column given by name or as a Column."""
     return F.col(c) if isinstance(c, str) else c
 
 
@@ -113,6 +114,7 @@ def seconds_between(later: str | Column, earlier: str | Column) -> Column:
 
 
 def epoch_millis(ts: str | Column) -> Column:
+    """Unix milliseconds of a timestamp."""
     return F.unix_millis(col_of(ts))
 
 

@@ -51,6 +51,7 @@ _AGGS: dict[str, Callable[[Column], Column]] = {
 
 
 def named_metrics(registry: Mapping[str, MetricFn], names: Iterable[str]) -> list[Column]:
+    """The registry's metric columns, each named after its metric."""
     return [registry[n]().alias(n) for n in names]
 
 

@@ -59,6 +59,7 @@ def reading_envelope(
 
 
 def reading_envelope_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The saved line chart: 5-second highs and lows per tag over the last hour."""
     return reading_envelope(readings(spark, tables_dir))
 
 
@@ -89,6 +90,7 @@ FROM r GROUP BY agent
 
 
 def column_metrics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sum, average, min, max and count of the finite readings per agent."""
     return metrics.column_metrics(
         readings(spark, tables_dir),
         ("agent",),
@@ -101,6 +103,7 @@ DISTINCT_COUNT_SQL = "SELECT agent, count(DISTINCT id) AS count_distinct__id FRO
 
 
 def distinct_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact number of distinct tags per agent."""
     return metrics.distinct_count(readings(spark, tables_dir), ("agent",), "id")
 
 
@@ -120,6 +123,7 @@ COLUMN_VALUES_SQL = "SELECT DISTINCT id FROM readings WHERE id IS NOT NULL ORDER
 
 
 def column_values_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The tag filter list: distinct tags in code-point order, at most 10,000."""
     return metrics.column_values(readings(spark, tables_dir), "id", 10_000)
 
 
@@ -131,6 +135,7 @@ WHERE __time >= TIMESTAMPTZ '2025-03-03 09:00:00+00' AND __time < TIMESTAMPTZ '2
 
 
 def time_range_readings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings from 09:00 (inclusive) to 10:00 (exclusive) on 2025-03-03."""
     return metrics.time_range(readings(spark, tables_dir), "2025-03-03 09:00:00", "2025-03-03 10:00:00")
 
 
@@ -142,6 +147,7 @@ WHERE agent IN ('agent-1', 'agent-2') AND id <> 'Fan1RPM' AND v >= 2000 AND NOT
 
 
 def filter_dimensions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings of agents 1 and 2, other than Fan1RPM, with a reading of at least 2,000."""
     return metrics.filter_dimensions(
         readings(spark, tables_dir),
         [("agent", "in", ["agent-1", "agent-2"]), ("id", "!=", "Fan1RPM")],
@@ -159,6 +165,7 @@ WHERE count > 500 AND min__v < 150
 
 
 def filter_metrics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tag and agent groups with more than 500 rows and a lowest reading under 150."""
     grouped = metrics.reading_metrics(readings(spark, tables_dir), ("id", "agent"))
     return metrics.filter_metrics(grouped, [("count", ">", 500), ("min__v", "<", 150)])
 
@@ -184,6 +191,7 @@ def _alerts(spark: SparkSession, tables_dir: str, df: DataFrame | None = None) -
 
 
 def alert_metrics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The alert dataset's seven metrics per tag."""
     return metrics.alert_metrics(_alerts(spark, tables_dir), ("id",))
 
 
@@ -222,6 +230,7 @@ def alert_summary(
 
 
 def alert_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The saved alert table chart over the last hour, most alerts first."""
     return alert_summary(readings(spark, tables_dir))
 
 
@@ -235,6 +244,7 @@ ORDER BY rank LIMIT 50000
 
 
 def top_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per tag and agent metrics ranked by row count, at most 50,000 rows."""
     grouped = metrics.reading_metrics(readings(spark, tables_dir), ("id", "agent"))
     return metrics.top_rows(grouped, "count", ("id", "agent"), 50_000, desc=True)
 
@@ -249,6 +259,7 @@ FROM r WHERE id IN (SELECT id FROM top) GROUP BY 1, 2
 
 
 def top_series_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minute buckets of the ten tags with the most readings."""
     return metrics.top_series(readings(spark, tables_dir), 10, "1 minute")
 
 
@@ -261,6 +272,7 @@ FROM readings ORDER BY rank LIMIT 10000
 
 
 def raw_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest 10,000 readings with their rank."""
     order = [
         F.col("__time").desc(),
         F.col("id").asc_nulls_last(),
@@ -279,6 +291,7 @@ FROM readings GROUP BY 1, 2
 
 
 def series_contribution_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each tag's share of the readings in each minute."""
     return metrics.contribution(readings(spark, tables_dir), "1 minute", "id")
 
 
@@ -294,6 +307,7 @@ GROUP BY 1, 2
 
 
 def wide_fan_records_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One record per fan and second with speed and X and Y vibration."""
     return metrics.pivot_sensors(readings(spark, tables_dir))
 
 
@@ -312,6 +326,7 @@ FROM p GROUP BY id
 
 
 def agent_overlap_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per tag, polls delivered by one, two, or three or more agents."""
     return metrics.agent_overlap(readings(spark, tables_dir))
 
 
@@ -329,6 +344,7 @@ def distinct_readings(df: DataFrame, keys: tuple[str, ...] = ("__time", "id", "v
 
 
 def distinct_readings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per distinct reading (time, tag, value, agent)."""
     return distinct_readings(readings(spark, tables_dir))
 
 
@@ -342,6 +358,7 @@ FROM p WHERE gap_start IS NOT NULL AND epoch(gap_end) - epoch(gap_start) > 60
 
 
 def sensor_gap_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silences longer than a minute per tag and agent."""
     return metrics.delivery_gaps(readings(spark, tables_dir), ("id", "agent"), 60, "1 hour")
 
 
@@ -366,6 +383,7 @@ def minute_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rolling_metric_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trailing five-minute statistics and running sum of each tag's series."""
     return timeseries.rolling(minute_series(spark, tables_dir), ("id",), "value", 5)
 
 
@@ -381,6 +399,7 @@ FROM l
 
 
 def period_compare_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each minute of a tag's series against the previous one."""
     return timeseries.period_compare(minute_series(spark, tables_dir), ("id",), "value", 1)
 
 
@@ -392,6 +411,7 @@ FROM s a LEFT JOIN s b ON a.id IS NOT DISTINCT FROM b.id AND b.bucket = a.bucket
 
 
 def time_compare_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each minute of a tag's series beside the same minute an hour earlier."""
     return timeseries.time_compare(minute_series(spark, tables_dir), "1 hour", ("id",), "value")
 
 
@@ -409,6 +429,7 @@ FROM j
 
 
 def resample_series_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each tag's series on a one-minute grid with four ways of filling gaps."""
     return timeseries.resample(minute_series(spark, tables_dir), "1 minute", ("id",), "value")
 
 

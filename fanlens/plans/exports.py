@@ -102,6 +102,7 @@ GROUP BY id, agent
 
 
 def run_sql_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ad-hoc SQL over the registered views with bound parameters: per tag and agent, readings above 100 since 09:00."""
     df = readings(spark, tables_dir)
     register_views(df, detect.tumbling_alerts(df, "30 seconds", 10.0))
     since = dt.datetime(2025, 3, 3, 9, 0, tzinfo=dt.timezone.utc)
@@ -132,6 +133,7 @@ FROM readings WHERE id LIKE '%RPM' GROUP BY agent
 
 
 def virtual_dataset_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The speed-tag readings as a saved SQL dataset, with rows and highest reading per agent."""
     readings(spark, tables_dir).createOrReplaceTempView("readings")
     return virtual_dataset(spark, "rpm_readings", RPM_READINGS_SQL, ("agent",), ("count", "max__v"))
 

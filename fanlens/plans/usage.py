@@ -26,6 +26,7 @@ WHERE a.action IS NOT NULL AND a.action NOT IN ('queries', 'shortner', 'sql_json
 
 
 def recent_activity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Activity events with the dashboard or chart they touched, without query and link noise."""
     return usage.enrich_activity(
         read_table(spark, tables_dir, "activity_log"),
         read_table(spark, tables_dir, "dashboards"),
@@ -45,6 +46,7 @@ FROM stars s JOIN charts c ON s.class_name = 'slice' AND s.obj_id = c.id WHERE s
 
 
 def favourite_objects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every star on an existing dashboard or chart, with title, star time and creator."""
     return usage.favourites(
         read_table(spark, tables_dir, "stars"),
         read_table(spark, tables_dir, "dashboards"),
@@ -69,6 +71,7 @@ WHERE p.user_id IS NOT NULL
 
 
 def owned_or_favourite_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per user, the charts they created, last changed or starred, dated by the latest star."""
     return usage.owned_or_favourite(read_table(spark, tables_dir, "charts"), read_table(spark, tables_dir, "stars"))
 
 
@@ -89,6 +92,7 @@ SELECT a.user_id, 'dashboard', d.id FROM allu a CROSS JOIN dashboards d
 
 
 def visible_objects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per user with grants, the charts and dashboards their dataset grants let them read."""
     return usage.visible_objects(
         read_table(spark, tables_dir, "access_grants"),
         read_table(spark, tables_dir, "charts"),
@@ -104,6 +108,7 @@ FROM activity_log WHERE dttm IS NOT NULL GROUP BY 1
 
 
 def activity_per_day_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Activity events per UTC day, for the calendar heat map."""
     return usage.activity_per_day(read_table(spark, tables_dir, "activity_log"))
 
 
@@ -119,6 +124,7 @@ ORDER BY start_time, id LIMIT 1000
 
 
 def search_query_log_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Query log search: user 1, database 1, successes mentioning Fan in February 2025."""
     return usage.search_log(
         read_table(spark, tables_dir, "query_log"),
         user_id=1,
@@ -139,6 +145,7 @@ WHERE changed_on >= make_timestamp(1742774400000 * 1000)::TIMESTAMPTZ
 
 
 def queries_changed_since_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Queries changed at or after 2025-03-24 00:00 UTC (incremental extract)."""
     return usage.changed_since(read_table(spark, tables_dir, "query_log"), 1742774400000, None)
 
 
@@ -154,6 +161,7 @@ WHERE user_id IS NOT NULL
 
 
 def objects_owned_by_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per user, the charts and dashboards they created or last changed."""
     return usage.owned_by(read_table(spark, tables_dir, "charts"), read_table(spark, tables_dir, "dashboards"))
 
 
@@ -168,6 +176,7 @@ WHERE rn <= 1000
 
 
 def latest_per_key_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's newest 1,000 activity events, numbered."""
     log = read_table(spark, tables_dir, "activity_log").select("id", "user_id", "action", "dttm")
     return usage.latest_per_key(log, "user_id", 1_000, ("dttm", "id"))
 
@@ -183,6 +192,7 @@ GROUP BY 1, 2
 
 
 def dashboard_usage_daily_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per dashboard and day: opens, distinct users and title."""
     return usage.dashboard_usage_daily(
         read_table(spark, tables_dir, "activity_log"), read_table(spark, tables_dir, "dashboards")
     )
@@ -199,6 +209,7 @@ FROM query_log WHERE start_time IS NOT NULL GROUP BY 1, 2
 
 
 def query_failure_rates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per database and day: queries, failures, failure rate and median run time."""
     return usage.query_failure_rates(read_table(spark, tables_dir, "query_log"))
 
 

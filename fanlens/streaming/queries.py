@@ -118,6 +118,7 @@ def start_snapshot_ingest(
 
 
 def read_readings_table(spark: SparkSession, table_path: str) -> DataFrame:
+    """The typed readings table written by the topic ingest."""
     return read_batches(spark, table_path, schemas.READINGS_TABLE_DDL).select(
         "topic", "partition", "offset", "__time", "id", "v", "agent"
     )
@@ -305,6 +306,7 @@ def start_envelope(
 
 
 def read_envelope(spark: SparkSession, log_path: str) -> DataFrame:
+    """The live chart envelope: latest highs and lows per tag and bucket."""
     return read_latest(spark, log_path, ("id", "bucket"), schemas.ENVELOPE_LOG_DDL).select(
         "id", "bucket", "max__v", "min__v"
     )
@@ -367,6 +369,7 @@ def start_alert_ingest(
 
 
 def read_alert_messages_table(spark: SparkSession, table_path: str) -> DataFrame:
+    """The typed alert table written by the alert ingest."""
     return read_batches(spark, table_path, schemas.ALERT_TABLE_DDL).select("__time", "id", "minv", "maxv", "agent")
 
 
