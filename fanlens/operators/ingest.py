@@ -25,6 +25,7 @@ from fanlens.functions.columns import (
 )
 from fanlens.schemas import ALERT_WIRE_DDL, EDGE_WIRE_DDL, READING_WIRE_DDL
 
+# Prefix the gateway puts before every tag name in its snapshots.
 SNAPSHOT_TAG_PREFIX = "Fan.Fans."
 
 _CORRUPT = {"columnNameOfCorruptRecord": "_corrupt"}
@@ -198,6 +199,8 @@ def tag_agent(df: DataFrame, agent: str) -> DataFrame:
 
 # ---------------------------------------------------------------- messages
 
+# Tests a raw reading message must pass, in the order they are applied; the
+# first failure names the reason it is quarantined.
 REJECT_REASONS = ("encoding", "json", "time", "id", "v", "agent")
 
 

@@ -322,6 +322,8 @@ def contribution(df: DataFrame, grain: str | int = "1 minute", series: str = "id
     return counts.withColumn("share", F.col("count") / total)
 
 
+# Sensor tags of a fan: the fan's name, then its speed or X or Y vibration, and
+# the wide-record column each measure goes to.
 FAN_TAG_PATTERN = r"^(Fan[0-9]+)(RPM|XAccel|YAccel)$"
 FAN_MEASURES = {"RPM": "rpm", "XAccel": "x_accel", "YAccel": "y_accel"}
 

@@ -19,7 +19,10 @@ from pyspark.sql import functions as F
 from fanlens.functions.columns import seconds_between, ts_literal
 from fanlens.operators.metrics import exact_median
 
+# Logged actions left out of the recent-activity view: SQL editor traffic and the
+# link shortener.
 NOISE_ACTIONS = ("queries", "shortner", "sql_json")
+# The permission that grants read access to every datasource.
 ALL_ACCESS = "all_datasource_access"
 
 

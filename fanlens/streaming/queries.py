@@ -373,6 +373,7 @@ def read_alert_messages_table(spark: SparkSession, table_path: str) -> DataFrame
     return read_batches(spark, table_path, schemas.ALERT_TABLE_DDL).select("__time", "id", "minv", "maxv", "agent")
 
 
+# Mailbox that receives alert notifications unless another is given.
 DEFAULT_RECIPIENT = "fan-engineers@example.invalid"
 
 
