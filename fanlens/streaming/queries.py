@@ -214,6 +214,33 @@ def start_alert_log(
 ALERT_KEYS = ("window_start", "id", "agent")
 
 
+def start_closed_window_alerts(
+    readings: DataFrame,
+    topic_path: str,
+    checkpoint: str,
+    lateness: str,
+    size: str | int = "30 seconds",
+    threshold: float | Column = 10.0,
+    key: str | Column = "0",
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Publish each alerting window once, when it closes.
+
+    With a watermark of ``lateness`` behind the newest event time, a window is
+    final once the watermark passes its end; append mode emits it then and
+    never again, which is what notifications need. Readings later than the
+    bound are dropped by Spark, so this path trades completeness for a single
+    message per window; the update-mode alert log keeps every reading.
+    """
+    ranges = window_ranges_stream(readings, size, None, lateness)
+    cond = F.col("maxv") - F.col("minv") > (threshold if isinstance(threshold, Column) else F.lit(threshold))
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        write_batch(ingest.encode_alerts(batch.where(cond), key, keep=ALERT_KEYS), topic_path, batch_id)
+
+    return _start(ranges, sink, checkpoint, trigger, output_mode="append")
+
+
 def read_alert_table(spark: SparkSession, log_path: str) -> DataFrame:
     """Current alerts: the latest logged version of each alerting window."""
     latest = read_latest(spark, log_path, ALERT_KEYS, schemas.ALERT_LOG_DDL)

@@ -267,3 +267,18 @@ def test_streams_without_output_read_back_empty(spark, tmp_path):
     box = q.merge_outbox(q.outbox_rows(alerts), str(tmp_path / "outbox"))
     assert box.count() == 0
     assert q.read_alert_messages_table(spark, str(tmp_path / "never-written")).count() == 0
+
+
+def test_closed_windows_are_published_once(spark, tmp_path):
+    topic = str(tmp_path / "topic")
+    os.makedirs(topic)
+    write_topic_file(os.path.join(topic, "a.parquet"), [_msg(1, "Fan1RPM", 100.0), _msg(5, "Fan1RPM", 130.0)])
+    write_topic_file(os.path.join(topic, "b.parquet"), [_msg(200, "Fan1RPM", 100.0), _msg(205, "Fan1RPM", 150.0)], 2)
+    write_topic_file(os.path.join(topic, "c.parquet"), [_msg(400, "Fan1RPM", 100.0), _msg(405, "Fan1RPM", 200.0)], 4)
+    out, cp = str(tmp_path / "alerts"), str(tmp_path / "cp")
+    for _ in range(2):
+        q.run_to_end(q.start_closed_window_alerts(accepted_stream(spark, topic), out, cp, "60 seconds"))
+    sent = read_batches(spark, out, "window_start timestamp, id string, agent string, key string, value string, batch_id int")
+    got = sorted((json.loads(r["value"])["minv"], json.loads(r["value"])["maxv"]) for r in sent.collect())
+    # The window starting at 390 s is still open (the watermark is at 345 s), so it is not sent.
+    assert got == [(100.0, 130.0), (100.0, 150.0)]
