@@ -359,3 +359,17 @@ def test_stamp_and_tag(spark):
     clock = F.lit(dt.datetime(2025, 3, 3, 6, 0, 1, 999000, tzinfo=UTC))
     out = ingest.tag_agent(ingest.stamp_time(df, clock), "agent-3").first()
     assert out["agent"] == "agent-3" and out["__time"].replace(tzinfo=None) == dt.datetime(2025, 3, 3, 6, 0, 1)
+
+
+def test_inferred_schema_follows_the_data(spark):
+    # Made-up messages: a number, a quoted number with an extra field, and junk.
+    values = [
+        b'{"__time":"2025-03-03T06:00:01Z","id":"a","v":1.5,"agent":"x"}',
+        b'{"__time":"2025-03-03T06:00:02Z","id":"b","v":"2.5","agent":"y","site":"h"}',
+        b"not json",
+        None,
+    ]
+    out = ingest.infer_messages(_messages(spark, values))
+    assert {"__time", "id", "v", "agent", "site"} <= set(out.columns)
+    rows = out.orderBy("offset").collect()
+    assert rows[0]["id"] == "a" and rows[1]["site"] == "h" and rows[2]["id"] is None and rows[3]["id"] is None
