@@ -27,6 +27,7 @@ from fanlens.sources.tables import table_path, use_utc
 from fanlens.streaming import queries as q
 
 ALERT_TOPIC = T.StructType([T.StructField("key", T.StringType()), T.StructField("value", T.StringType())])
+CLOSED_ALERTS_DDL = "window_start TIMESTAMP, id STRING, agent STRING, key STRING, value STRING, batch_id INT"
 
 
 def stored_table_stream(
@@ -187,3 +188,15 @@ def telemetry_monitor_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     _alert_table_from_topic(spark, run, f"{run}/alerts-topic")
     q.merge_outbox(q.outbox_rows(alerts), f"{run}/outbox")
     return alerts
+
+
+def closed_window_alerts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alert notifications as a live feed would send them: 30-second windows
+    published once when a 30-minute lateness bound closes them."""
+    run = new_run_dir(spark, "closed-alerts")
+    query = q.start_closed_window_alerts(
+        _accepted_stream(spark, tables_dir), f"{run}/alerts-topic", f"{run}/cp", "30 minutes", "30 seconds", 10.0
+    )
+    q.run_to_end(query)
+    sent = read_batches(spark, f"{run}/alerts-topic", CLOSED_ALERTS_DDL)
+    return sent.select("window_start", "id", "agent", "key", "value")
