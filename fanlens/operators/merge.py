@@ -160,19 +160,22 @@ def sync_columns(
     dependent = not listed_repeated.isEmpty()
     while dependent:
         applied = listings.join(refused_ids, ORDER, "left_anti")
-        first_delete = _next_unlisted(applied, repeated, descending=False)
+        # Reliable checkpoints per round keep each round's plan small.
+        first_delete = _next_unlisted(applied, repeated, descending=False).checkpoint()
         ambiguous = (
             listed_repeated.join(first_delete, list(KEYS), "left")
             .where(F.col("_at").isNull() | (F.col("_at") > F.col(ORDER)))
             .select(ORDER, *KEYS, F.format_string("key matches %d rows", F.col("_rows")).alias("reason"))
         )
-        new_ids = own.select(ORDER).unionByName(ambiguous.select(ORDER)).distinct()
-        # A reliable checkpoint per round keeps each round's plan small.
-        new_ids = new_ids.checkpoint()
-        difference = new_ids.exceptAll(refused_ids).unionByName(refused_ids.exceptAll(new_ids))
+        new_ids = own.select(ORDER).unionByName(ambiguous.select(ORDER)).distinct().checkpoint()
+        # The new refusals are a fixpoint when no import left the refused set
+        # and none of the imports it adds is a key's first deleter: the next
+        # round would see the same first deletions and refuse the same imports.
+        added_deleters = first_delete.join(new_ids, first_delete["_at"] == new_ids[ORDER], "left_semi")
+        witnesses = refused_ids.exceptAll(new_ids).unionByName(added_deleters.select(F.col("_at").alias(ORDER)))
         refused_ids = new_ids
         rounds += 1
-        if difference.isEmpty() or (max_rounds is not None and rounds >= max_rounds):
+        if witnesses.isEmpty() or (max_rounds is not None and rounds >= max_rounds):
             break
     refused = own.unionByName(ambiguous)
     applied = listings.join(refused_ids, ORDER, "left_anti")
