@@ -1,0 +1 @@
+"""Reading and writing: stored tables, files, streams and topic transports."""

@@ -1,0 +1 @@
+"""Checkpointed Structured Streaming queries of the monitoring flow."""
