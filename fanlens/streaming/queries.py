@@ -356,22 +356,45 @@ def _existing(spark: SparkSession, path: str) -> tuple[DataFrame | None, int]:
     return table.drop(BATCH_COL), (0 if last is None else last + 1)
 
 
+# Most window dates one publication prunes to; beyond it the check reads all.
+MAX_PRUNED_DATES = 1000
+
+
+def _same_dates(existing: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The rows of ``existing`` in the window-date partitions of ``incoming``.
+
+    The distinct dates of one publication are few (its time span in days), so
+    they are fetched as a list, checked against a bound, and used as a static
+    partition filter; past the bound every partition is read.
+    """
+    dates = [r[0] for r in incoming.select("window_date").distinct().limit(MAX_PRUNED_DATES + 1).collect()]
+    if len(dates) > MAX_PRUNED_DATES:
+        return existing
+    return existing.where(F.col("window_date").isin(dates))
+
+
 def publish_alerts(alerts: DataFrame, topic_path: str, key: str | Column = "0") -> DataFrame:
     """Publish alerts not yet on the alerts topic (file transport), each once.
 
-    The topic's files carry the alert key next to ``key`` and ``value``; a
-    left anti join on it skips alerts that were published before, so running
-    the publication again sends nothing twice.
+    The topic's files carry the alert key next to ``key`` and ``value`` and
+    are partitioned by the window's date. A left anti join on the key skips
+    alerts that were published before, so running the publication again sends
+    nothing twice. The published side is first cut to the dates being
+    published (a partition filter), so the check does not read the topic's
+    whole history.
     """
     spark = alerts.sparkSession
-    message = ingest.encode_alerts(alerts, key, keep=ALERT_KEYS)
+    message = ingest.encode_alerts(alerts, key, keep=ALERT_KEYS).withColumn(
+        "window_date", F.to_date("window_start")
+    )
     existing, next_batch = _existing(spark, topic_path)
     if existing is not None:
-        old = existing.select(*[F.col(k).alias(f"_o_{k}") for k in ALERT_KEYS])
+        recent = _same_dates(existing, message)
+        old = recent.select(*[F.col(k).alias(f"_o_{k}") for k in ALERT_KEYS])
         cond = [message[k].eqNullSafe(old[f"_o_{k}"]) for k in ALERT_KEYS]
         message = message.join(old, cond, "left_anti")
-    write_batch(message, topic_path, next_batch)
-    return read_batches(spark, topic_path, _with_batch(message.schema))
+    write_batch(message, topic_path, next_batch, ("window_date",))
+    return read_batches(spark, topic_path, _with_batch(message.schema)).drop("window_date")
 
 
 def start_alert_ingest(
@@ -437,11 +460,16 @@ def outbox_rows(alerts: DataFrame, recipient: str = DEFAULT_RECIPIENT) -> DataFr
 
 
 def merge_outbox(messages: DataFrame, outbox_path: str) -> DataFrame:
-    """Add messages whose id is not in the outbox yet; return the outbox."""
+    """Add messages whose id is not in the outbox yet; return the outbox.
+
+    The outbox is partitioned by the alert window's date, and the id check
+    reads only the dates of the messages being added.
+    """
     spark = messages.sparkSession
+    fresh = messages.dropDuplicates(["message_id"]).withColumn("window_date", F.to_date("window_start"))
     existing, next_batch = _existing(spark, outbox_path)
-    fresh = messages.dropDuplicates(["message_id"])
     if existing is not None:
-        fresh = fresh.join(existing.select("message_id"), "message_id", "left_anti")
-    write_batch(fresh, outbox_path, next_batch)
-    return read_batches(spark, outbox_path, _with_batch(messages.schema))
+        recent = _same_dates(existing, fresh)
+        fresh = fresh.join(recent.select("message_id"), "message_id", "left_anti")
+    write_batch(fresh, outbox_path, next_batch, ("window_date",))
+    return read_batches(spark, outbox_path, _with_batch(fresh.schema)).drop("window_date")

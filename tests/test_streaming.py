@@ -158,7 +158,7 @@ def test_alert_publication_and_table_ingest_bind_by_name(spark, tmp_path):
     assert published.count() == 1 and published.first()["key"] == "0"
     assert list(json.loads(published.first()["value"])) == ["__time", "id", "agent", "minv", "maxv"]
     # A made-up alert message with its fields in another order, and a broken one.
-    extra = os.path.join(topic, "batch_id=9")
+    extra = os.path.join(topic, "window_date=2025-03-03", "batch_id=9")
     os.makedirs(extra)
     pq.write_table(
         pa.table({"key": ["0", "0"], "value": [
