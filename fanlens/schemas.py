@@ -97,7 +97,8 @@ READINGS_TABLE_DDL = (
     "event_date DATE, batch_id INT"
 )
 ALERT_LOG_DDL = (
-    "window_start TIMESTAMP, __time TIMESTAMP, id STRING, agent STRING, minv DOUBLE, maxv DOUBLE, batch_id INT"
+    "window_start TIMESTAMP, __time TIMESTAMP, id STRING, agent STRING, minv DOUBLE, maxv DOUBLE, "
+    "window_date DATE, batch_id INT"
 )
 ENVELOPE_LOG_DDL = "id STRING, bucket TIMESTAMP, max__v DOUBLE, min__v DOUBLE, batch_id INT"
 DISTINCT_READINGS_DDL = "__time TIMESTAMP, id STRING, v DOUBLE, agent STRING, batch_id INT"

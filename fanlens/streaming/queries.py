@@ -17,6 +17,7 @@ readings later than that are then dropped by Spark.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
@@ -59,15 +60,27 @@ def run_to_end(query: StreamingQuery) -> None:
         raise RuntimeError(str(query.exception()))
 
 
-def read_latest(spark: SparkSession, log_path: str, keys: Sequence[str], schema: str | None = None) -> DataFrame:
-    """The latest logged version of each key (highest batch id)."""
+def read_latest(
+    spark: SparkSession,
+    log_path: str,
+    keys: Sequence[str],
+    schema: str | None = None,
+    since: str | dt.date | None = None,
+    until: str | dt.date | None = None,
+) -> DataFrame:
+    """The latest logged version of each key (highest batch id), optionally
+    only from the ``window_date`` partitions between two dates."""
     try:
         log = (spark.read.schema(schema) if schema else spark.read).parquet(log_path)
     except AnalysisException:
         if schema is None:
             raise
         log = spark.createDataFrame([], schema)
-    values = [c for c in log.columns if c not in keys and c != BATCH_COL]
+    if since is not None:
+        log = log.where(F.col("window_date") >= F.lit(since).cast("date"))
+    if until is not None:
+        log = log.where(F.col("window_date") <= F.lit(until).cast("date"))
+    values = [c for c in log.columns if c not in keys and c not in (BATCH_COL, "window_date")]
     latest = log.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("_v")
     )
@@ -206,7 +219,8 @@ def start_alert_log(
     cond = F.col("maxv") - F.col("minv") > (threshold if isinstance(threshold, Column) else F.lit(threshold))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.where(cond), log_path, batch_id)
+        dated = batch.where(cond).withColumn("window_date", F.to_date("window_start"))
+        write_batch(dated, log_path, batch_id, ("window_date",))
 
     return _start(ranges, sink, checkpoint, trigger, output_mode="update")
 
@@ -241,9 +255,18 @@ def start_closed_window_alerts(
     return _start(ranges, sink, checkpoint, trigger, output_mode="append")
 
 
-def read_alert_table(spark: SparkSession, log_path: str) -> DataFrame:
-    """Current alerts: the latest logged version of each alerting window."""
-    latest = read_latest(spark, log_path, ALERT_KEYS, schemas.ALERT_LOG_DDL)
+def read_alert_table(
+    spark: SparkSession,
+    log_path: str,
+    since: str | dt.date | None = None,
+    until: str | dt.date | None = None,
+) -> DataFrame:
+    """Current alerts: the latest logged version of each alerting window.
+
+    The log is partitioned by window date; ``since`` and ``until`` (dates,
+    both inclusive) read only those partitions.
+    """
+    latest = read_latest(spark, log_path, ALERT_KEYS, schemas.ALERT_LOG_DDL, since, until)
     return latest.select("window_start", "__time", "id", "agent", "minv", "maxv")
 
 

@@ -282,3 +282,21 @@ def test_closed_windows_are_published_once(spark, tmp_path):
     got = sorted((json.loads(r["value"])["minv"], json.loads(r["value"])["maxv"]) for r in sent.collect())
     # The window starting at 390 s is still open (the watermark is at 345 s), so it is not sent.
     assert got == [(100.0, 130.0), (100.0, 150.0)]
+
+
+def test_alert_log_reads_by_window_date(spark, tmp_path):
+    topic = str(tmp_path / "topic")
+    os.makedirs(topic)
+    write_topic_file(
+        os.path.join(topic, "a.parquet"),
+        [_msg(1, "Fan1RPM", 100.0), _msg(2, "Fan1RPM", 120.0), _msg(86_400, "Fan1RPM", 1.0), _msg(86_401, "Fan1RPM", 50.0)],
+    )
+    log = str(tmp_path / "log")
+    q.run_to_end(q.start_alert_log(q.window_ranges_stream(accepted_stream(spark, topic)), log, str(tmp_path / "cp")))
+    assert q.read_alert_table(spark, log).count() == 2
+    assert q.read_alert_table(spark, log, since="2025-03-04").count() == 1
+    assert q.read_alert_table(spark, log, until="2025-03-03").first()["maxv"] == 120.0
+    assert sorted(p for p in os.listdir(log) if p.startswith("window_date=")) == [
+        "window_date=2025-03-03",
+        "window_date=2025-03-04",
+    ]
