@@ -469,28 +469,34 @@ def exact_median(
 
     Rows are range-partitioned on (keys, value), so a hot group spreads over
     many partitions in value order. Each row's rank in its group is its
-    position inside its partition plus the counts of that group in the earlier
-    partitions (a small table of counts per group and partition). The rows at
-    the middle ranks are then averaged.
+    position inside its partition's block of the group plus the counts of that
+    group in the earlier partitions (a small table of counts per group and
+    partition). The rows at the middle ranks are then averaged. Rows with equal
+    values may swap ranks, which cannot change the median.
     """
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     v = F.col(value) if isinstance(value, str) else value
     vals = df.select(*keys, v.alias("_x")).where(F.col("_x").isNotNull())
-    ranged = vals.repartitionByRange(n_parts, *keys, "_x").withColumn("_pid", F.spark_partition_id())
-    local = ranged.withColumn("_rn", F.row_number().over(Window.partitionBy("_pid", *keys).orderBy("_x")))
-    counts = ranged.groupBy(*keys, "_pid").agg(F.count(F.lit(1)).alias("_c"))
+    # Inside a partition sorted on (keys, value) a group's rows form one block;
+    # a row's place in the block is its position minus the block's first one.
+    ranged = vals.repartitionByRange(n_parts, *keys, "_x").sortWithinPartitions(*keys, "_x")
+    placed = ranged.withColumn("_pid", F.spark_partition_id()).withColumn("_pos", F.monotonically_increasing_id())
+    counts = placed.groupBy(*keys, "_pid").agg(F.count(F.lit(1)).alias("_c"), F.min("_pos").alias("_first"))
     before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*keys)
     offsets = counts.select(
         *[F.col(k).alias(f"_o_{k}") for k in keys],
         F.col("_pid").alias("_o_pid"),
+        "_first",
         F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_offset"),
         F.sum("_c").over(whole).alias("_n"),
     )
     # Null group keys are groups too, so the keys match null-safely.
-    same = [local[k].eqNullSafe(offsets[f"_o_{k}"]) for k in keys] + [local["_pid"] == offsets["_o_pid"]]
-    ranked = local.join(offsets, same).withColumn("_rank", F.col("_offset") + F.col("_rn"))
+    same = [placed[k].eqNullSafe(offsets[f"_o_{k}"]) for k in keys] + [placed["_pid"] == offsets["_o_pid"]]
+    ranked = placed.join(offsets, same).withColumn(
+        "_rank", F.col("_offset") + F.col("_pos") - F.col("_first") + F.lit(1)
+    )
     low = F.floor((F.col("_n") + 1) / 2)
     high = F.floor(F.col("_n") / 2) + 1
     middle = ranked.where((F.col("_rank") == low) | (F.col("_rank") == high))
