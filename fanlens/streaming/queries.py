@@ -165,6 +165,18 @@ def register_archive_table(spark: SparkSession, name: str, archive_path: str) ->
     return spark.table(name).select("__time", "id", "v", "agent", "event_date")
 
 
+def read_archive(spark: SparkSession, archive_path: str, table: str | None = None) -> DataFrame:
+    """The ORC archive's rows: through a named external table when ``table``
+    is given (created or refreshed, all partitions registered), else straight
+    from the folder. Filters on ``event_date`` prune partitions either way."""
+    if table is not None:
+        return register_archive_table(spark, table, archive_path)
+    rows = spark.read.schema(
+        "`__time` STRING, id STRING, v DOUBLE, agent STRING, event_date DATE, batch_id INT"
+    ).orc(archive_path)
+    return rows.select("__time", "id", "v", "agent", "event_date")
+
+
 def start_edge_ingest(
     lines: DataFrame,
     readings_path: str,

@@ -200,6 +200,8 @@ def test_archive_table_reads_back_partitions(spark, tmp_path):
     archive = str(tmp_path / "archive")
     q.run_to_end(q.start_archive(stream_table(spark, topic, MESSAGE), archive, str(tmp_path / "cp")))
     back = q.register_archive_table(spark, "archive_check", archive).orderBy("__time").collect()
+    direct = q.read_archive(spark, archive).orderBy("__time").collect()
+    assert [tuple(r) for r in direct] == [tuple(r) for r in back]
     assert [(r["__time"], r["v"]) for r in back] == [("2025-03-03T06:00:01Z", 100.0), ("2025-03-03T06:00:02Z", None)]
     assert back[0]["event_date"] == dt.date(2025, 3, 3)
 
