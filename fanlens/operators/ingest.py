@@ -31,6 +31,16 @@ SNAPSHOT_TAG_PREFIX = "Fan.Fans."
 _CORRUPT = {"columnNameOfCorruptRecord": "_corrupt"}
 
 
+def settled(df: DataFrame) -> DataFrame:
+    """The same rows, with every column computed before any later filter.
+
+    The row goes through a one-element ``explode`` (a Generate node), so a
+    filter on a derived column such as a reject reason stays above it instead
+    of being pushed down with copies of the expressions it is made of.
+    """
+    return df.select(F.explode(F.array(F.struct(*df.columns))).alias("_row")).select("_row.*")
+
+
 def with_parsed(df: DataFrame, parsed: Column, name: str = "_p") -> DataFrame:
     """Add a parsed column that is computed once per row.
 
@@ -154,12 +164,14 @@ def classify_edge_lines(lines: DataFrame, column: str = "line") -> DataFrame:
         .when(~id_ok | id_ok.isNull(), F.lit("id"))
         .when(~v_ok | v_ok.isNull(), F.lit("v"))
     )
-    return with_p.select(
-        *lines.columns,
-        F.variant_get(p["id"], "$", "string").alias("id"),
-        v_double.alias("v"),
-        reason.alias("reason"),
-    ).drop("_p")
+    return settled(
+        with_p.select(
+            *lines.columns,
+            F.variant_get(p["id"], "$", "string").alias("id"),
+            v_double.alias("v"),
+            reason.alias("reason"),
+        )
+    )
 
 
 def edge_readings(
@@ -254,14 +266,16 @@ def classify_messages(messages: DataFrame) -> DataFrame:
         .when(~v_ok, F.lit("v"))
         .when(F.col("_agent").isNull(), F.lit("agent"))
     )
-    return fields.select(
-        *messages.columns,
-        "text",
-        F.col("_ts").alias("__time"),
-        F.col("_id").alias("id"),
-        v.alias("v"),
-        F.col("_agent").alias("agent"),
-        reason.alias("reason"),
+    return settled(
+        fields.select(
+            *messages.columns,
+            "text",
+            F.col("_ts").alias("__time"),
+            F.col("_id").alias("id"),
+            v.alias("v"),
+            F.col("_agent").alias("agent"),
+            reason.alias("reason"),
+        )
     )
 
 
@@ -353,14 +367,16 @@ def decode_alert_messages(messages: DataFrame) -> DataFrame:
         .when(ts.isNull(), F.lit("time"))
         .when(number_of("minv").isNull() | number_of("maxv").isNull(), F.lit("range"))
     )
-    return with_p.select(
-        raw.alias("value"),
-        ts.alias("__time"),
-        text_of("id").alias("id"),
-        number_of("minv").alias("minv"),
-        number_of("maxv").alias("maxv"),
-        text_of("agent").alias("agent"),
-        reason.alias("reason"),
+    return settled(
+        with_p.select(
+            raw.alias("value"),
+            ts.alias("__time"),
+            text_of("id").alias("id"),
+            number_of("minv").alias("minv"),
+            number_of("maxv").alias("maxv"),
+            text_of("agent").alias("agent"),
+            reason.alias("reason"),
+        )
     )
 
 
