@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fanlens.functions.columns import duration_micros, finite, time_bucket, timestamp_micros_of, ts_literal
+from fanlens.functions.columns import duration_micros, finite, time_bucket, ts_literal
 
 MetricFn = Callable[[], Column]
 
