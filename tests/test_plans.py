@@ -80,3 +80,12 @@ def test_alert_summary_cuts_readings_to_the_range(spark, sf0001):
 def test_aggregates_are_partial_before_the_shuffle(spark, sf0001):
     text = plan_text(detection.tumbling_alerts_job(spark, sf0001))
     assert text.count("HashAggregate") >= 2 and "partial_max" in text
+
+
+@pytest.mark.parametrize("job", [ingest.message_rejects_job, ingest.late_message_report_job])
+def test_messages_are_parsed_once(spark, sf0001, job):
+    text = plan_text(job(spark, sf0001))
+    physical = text.split("\n\n")[0]
+    assert physical.count("Generate") == 2
+    details = [line for line in text.splitlines() if "from_json(" in line]
+    assert len(details) == 1, details
