@@ -18,14 +18,17 @@ def dense_ids(
     order_cols: list[str],
     start: Column | int = 1,
     name: str = "id",
-    buckets: int = 64,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Add ``name`` numbering the rows ``start, start + 1, ...``.
 
     Rows are bucketed by a hash of ``order_cols`` (which must identify a row),
     numbered in ``order_cols`` order inside their bucket, and offset by the
-    sizes of the lower buckets.
+    sizes of the lower buckets. There is one bucket per shuffle partition by
+    default, so buckets grow with the cluster, not with the data.
     """
+    if buckets is None:
+        buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     start_col = start if isinstance(start, Column) else F.lit(start)
     keyed = df.withColumn("_bucket", F.pmod(F.xxhash64(*order_cols), F.lit(buckets)))
     numbered = keyed.withColumn(
@@ -38,7 +41,7 @@ def dense_ids(
             F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1))
         ).alias("_offset"),
     ).fillna(0, subset=["_offset"])
-    # The offsets table has at most ``buckets`` rows, so broadcasting it is safe.
+    # The offsets table has one row per bucket, so broadcasting it is safe.
     out = numbered.join(F.broadcast(offsets), "_bucket")
     return out.withColumn(name, start_col + F.col("_offset") + F.col("_rn") - 1).drop(
         "_bucket", "_rn", "_offset"
