@@ -136,11 +136,17 @@ def approx_distinct_count(
 def column_values(df: DataFrame, column: str = "id", limit: int = 10_000) -> DataFrame:
     """Distinct non-null values of a column, ascending by code point, capped.
 
-    The distinct is a partial aggregate; the sort and cap run as a top-k
-    (each partition keeps its first ``limit`` values).
+    The distinct is a partial aggregate; the cap is a top-k per hash bucket
+    followed by a final top-k over at most 64 * ``limit`` values.
     """
     values = df.select(column).where(F.col(column).isNotNull()).distinct()
-    return values.orderBy(F.col(column).asc()).limit(limit)
+    # A plain top-k gathers every partition's first ``limit`` values in one
+    # task. Keeping the first ``limit`` per hash bucket first bounds that final
+    # step to ``buckets * limit`` values, however many partitions there are.
+    buckets = 64
+    first = Window.partitionBy(F.pmod(F.xxhash64(column), F.lit(buckets))).orderBy(F.col(column).asc())
+    kept = values.withColumn("_rn", F.row_number().over(first)).where(F.col("_rn") <= limit).drop("_rn")
+    return kept.orderBy(F.col(column).asc()).limit(limit)
 
 
 def time_range(

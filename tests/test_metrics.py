@@ -159,3 +159,12 @@ def test_latest_per_key_matches_brute_force(spark, rows, n, buckets):
         mine = sorted([d for d in data if d[1] == u], key=lambda d: (d[3], d[0]), reverse=True)[:n]
         want += [(u, k + 1, d[0]) for k, d in enumerate(mine)]
     assert got == sorted(want)
+
+
+def test_column_values_cap_is_exact(spark):
+    tags = [f"Fan{i}RPM" for i in range(200)] + ["fan7rpm", "Fan7RPM ", None, "Fan1RPM"]
+    df = spark.createDataFrame([(t,) for t in tags], "id string")
+    want = sorted({t for t in tags if t is not None})
+    for limit in (1, 7, 150, 500):
+        got = [r["id"] for r in metrics.column_values(df, "id", limit).collect()]
+        assert got == want[:limit]
