@@ -33,6 +33,9 @@ _LARGE_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+#: Temporary folders of local-mode applications that name no shared folder.
+_LOCAL_DIRS: dict[str, str] = {}
+
 
 def build_session(
     master: str | None = None,
@@ -67,7 +70,7 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, from ``spark.checkpoint.dir``.
 
     On a cluster the setting is required. A local-mode session without it gets
-    a fresh temporary folder, which is then recorded in the session.
+    a fresh temporary folder, the same one for as long as its application runs.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
@@ -80,10 +83,11 @@ def shared_dir(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set; point it at shared storage so that "
             "checkpoints and written tables survive executor loss"
         )
-    path = tempfile.mkdtemp(prefix="fanlens-")
-    spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
-    return path
+    application = spark.sparkContext.applicationId
+    if application not in _LOCAL_DIRS:
+        _LOCAL_DIRS[application] = tempfile.mkdtemp(prefix="fanlens-")
+        spark.sparkContext.setCheckpointDir(_LOCAL_DIRS[application])
+    return _LOCAL_DIRS[application]
 
 
 def new_run_dir(spark: SparkSession, label: str) -> str:
