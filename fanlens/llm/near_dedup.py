@@ -9,10 +9,11 @@ the documents. A shingle stops once it can no longer be first anywhere.
 
 Registers are grouped into bands. Documents that agree on a band meet in a
 bucket, where all of them are compared with one pivot instead of with each
-other. Those unlike the pivot meet again with a new pivot, until every document
-has matched a pivot or been one. A link needs an exact Jaccard similarity at or
-above the threshold, computed from the whole texts. Linked documents form
-classes.
+other. Those unlike the pivot meet again with a new pivot, in smaller buckets
+that further registers split, until every document has matched a pivot or been
+one. Pairs whose signatures are clearly apart are dropped first. A link needs an
+exact Jaccard similarity at or above the threshold, computed from the whole
+texts. Linked documents form classes.
 """
 
 from __future__ import annotations
@@ -38,6 +39,10 @@ class Sketch(NamedTuple):
     rows: int = 5
 
 
+#: Registers that split the remaining buckets in each round.
+_SPLIT = 2
+#: Pairs go unverified if their signatures agree this many standard deviations less than the threshold.
+_APART = 5.0
 #: Words hashed at a time; a longer document is one piece of its own.
 _PIECE_WORDS = 400_000
 _CACHED_WORDS = 500_000
@@ -90,21 +95,22 @@ def signatures(
     """
     first = np.full(docs * registers, np.inf)
     holder = np.zeros(docs * registers, np.uint64)
-    time, draw = np.zeros(len(keys)), np.uint64(0)
+    time, state = np.zeros(len(keys)), keys
     while len(keys):
-        draw += np.uint64(1)
-        random = _mix(keys + draw * _GOLDEN)
+        state = state + _GOLDEN
+        random = _mix(state)
         time = time - np.log(((random >> np.uint64(11)).astype(np.float64) + 0.5) * 2.0**-53) / weights
         place = doc * registers + (_mix(random + _GOLDEN) % np.uint64(registers)).astype(np.int64)
         np.minimum.at(first, place, time)
         won = time == first[place]
         holder[place[won]] = keys[won]
         going = time < first.reshape(docs, registers).max(axis=1)[doc]
-        keys, weights, doc, time = keys[going], weights[going], doc[going], time[going]
+        keys, state, weights, doc, time = (x[going] for x in (keys, state, weights, doc, time))
     return holder.reshape(docs, registers)
 
 
-def _band_keys(texts: list[bytes], hash_of, sketch: Sketch) -> np.ndarray:
+def _band_keys(texts: list[bytes], hash_of, sketch: Sketch) -> tuple[np.ndarray, np.ndarray]:
+    """Bucket keys, one per text and band, and the lowest byte of each register."""
     parts = [
         shingles(np.fromiter(map(hash_of, text.lower().split()), np.uint64), sketch.words) for text in texts
     ]
@@ -120,7 +126,7 @@ def _band_keys(texts: list[bytes], hash_of, sketch: Sketch) -> np.ndarray:
     keys = np.tile(np.arange(sketch.bands, dtype=np.uint64), (len(texts), 1))
     for row in range(sketch.rows):
         keys = _mix(keys * np.uint64(31) + found[:, :, row] + _GOLDEN)
-    return keys.view(np.int64)
+    return keys.view(np.int64), found.reshape(len(texts), -1).astype(np.uint8)
 
 
 def _pieces(texts: list[bytes]) -> Iterator[tuple[int, int]]:
@@ -136,7 +142,10 @@ def _pieces(texts: list[bytes]) -> Iterator[tuple[int, int]]:
 
 
 def band_keys(docs: DataFrame, id_col: str, text_col: str, sketch: Sketch) -> DataFrame:
-    """id, node (MD5 of the text) and bands (one bucket key per band; none for a text without words)."""
+    """id, node (MD5 of the text), bands and signature (one byte per register).
+
+    ``bands`` holds one bucket key per band; a text without words has none.
+    """
     text = text_or_empty(text_col)
     rows = docs.select(
         F.col(id_col).alias("id"), F.unhex(F.md5(text)).alias("node"), text.cast("binary").alias("text")
@@ -147,14 +156,34 @@ def band_keys(docs: DataFrame, id_col: str, text_col: str, sketch: Sketch) -> Da
         for batch in batches:
             texts = batch.column(2).to_pylist()
             for start, end in _pieces(texts):
-                keys = _band_keys(texts[start:end], hash_of, sketch)
+                keys, registers = _band_keys(texts[start:end], hash_of, sketch)
                 full = np.array([bool(text.strip()) for text in texts[start:end]])
                 ends = np.cumsum([0, *(full * sketch.bands)], dtype=np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(keys[full].ravel()))
                 part = batch.slice(start, end - start)
-                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), lists], ["id", "node", "bands"])
+                signature = pa.array([row.tobytes() for row in registers], pa.binary())
+                columns = [part.column(0), part.column(1), lists, signature]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "node", "bands", "signature"])
+
+    kind = rows.schema["id"].dataType.simpleString()
+    return rows.mapInArrow(hashed, f"id {kind}, node binary, bands array<bigint>, signature binary")
+
+
+def _likely(pairs: DataFrame, sketch: Sketch) -> DataFrame:
+    """Pairs whose signatures don't rule out the similarity that a link needs."""
+    registers = sketch.bands * sketch.rows
+    spread = (sketch.similarity * (1 - sketch.similarity) / registers) ** 0.5
+    least = registers * (sketch.similarity - _APART * spread)
 
-    return rows.mapInArrow(hashed, f"id {rows.schema['id'].dataType.simpleString()}, node binary, bands array<bigint>")
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b = (
+                np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, registers)
+                for c in ("signature", "pivot_signature")
+            )
+            yield batch.select(["node", "pivot"]).filter(pa.array((a == b).sum(axis=1) >= least))
+
+    return pairs.select("node", "pivot", "signature", "pivot_signature").mapInArrow(near, "node binary, pivot binary")
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, sketch: Sketch) -> DataFrame:
@@ -183,7 +212,7 @@ def _similar(pairs: DataFrame, texts: DataFrame, sketch: Sketch) -> DataFrame:
     return sides.select("node", "pivot", "node_text", "pivot_text").mapInArrow(verified, "node binary, pivot binary")
 
 
-def links(docs: DataFrame, bands: DataFrame, text_col: str, sketch: Sketch, folder: str) -> DataFrame:
+def links(docs: DataFrame, sketches: DataFrame, text_col: str, sketch: Sketch, folder: str) -> DataFrame:
     """Links (node, pivot) between different texts. ``folder`` takes each round's tables."""
     spark = docs.sparkSession
 
@@ -193,12 +222,16 @@ def links(docs: DataFrame, bands: DataFrame, text_col: str, sketch: Sketch, fold
 
     def crowded(members: DataFrame) -> DataFrame:
         pivots = members.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("n"))
-        return members.join(pivots.filter("n > 1").drop("n"), "bucket")
-
-    distinct = bands.groupBy("node").agg(F.first("bands").alias("bands"))
-    members = stored(crowded(distinct.select("node", F.explode("bands").alias("bucket"))), "members-0")
+        return members.join(pivots.filter("n > 1").drop("n"), "bucket").filter("node <> pivot")
+
+    nodes = sketches.groupBy("node").agg(F.first("bands").alias("bands"))
+    members = stored(crowded(nodes.select("node", F.posexplode("bands").alias("band", "bucket"))), "members-0")
+    wanted = members.select("node").union(members.select("pivot")).distinct()
+    signatures = stored(
+        sketches.join(wanted, "node", "left_semi").groupBy("node").agg(F.first("signature").alias("signature")),
+        "signatures",
+    )
     text = text_or_empty(text_col)
-    wanted = members.select("node").distinct()
     texts = stored(
         docs.select(F.unhex(F.md5(text)).alias("node"), text.cast("binary").alias("text"))
         .join(wanted, "node", "left_semi")
@@ -207,12 +240,20 @@ def links(docs: DataFrame, bands: DataFrame, text_col: str, sketch: Sketch, fold
     )
     found, number = None, 0
     while not members.isEmpty():
-        pairs = members.filter("node <> pivot").select("node", "pivot").distinct()
-        new = stored(_similar(pairs, texts, sketch), f"links-{number}")
+        pairs = (
+            members.select("node", "pivot")
+            .distinct()
+            .join(signatures, "node")
+            .join(signatures.toDF("pivot", "pivot_signature"), "pivot")
+        )
+        likely = stored(_likely(pairs, sketch), f"likely-{number}")
+        new = stored(_similar(likely, texts, sketch), f"links-{number}")
         found = new if found is None else found.unionByName(new)
-        left = members.filter("node <> pivot").join(new, ["node", "pivot"], "left_anti").select("node", "bucket")
+        left = members.join(new, ["node", "pivot"], "left_anti").join(signatures, "node")
         number += 1
-        members = stored(crowded(left), f"members-{number}")
+        place = (F.col("band") * sketch.rows + sketch.rows + _SPLIT * number) % (sketch.bands * sketch.rows - _SPLIT)
+        split = F.xxhash64("bucket", F.substring("signature", place + 1, F.lit(_SPLIT)))
+        members = stored(crowded(left.select("node", "band", split.alias("bucket"))), f"members-{number}")
     return found if found is not None else spark.createDataFrame([], "node binary, pivot binary")
 
 

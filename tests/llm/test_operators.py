@@ -26,7 +26,7 @@ def sha(text: str) -> str:
 def folder(request, spark, tmp_path_factory):
     """A folder with documents.parquet."""
     if request.param == "stored rows":
-        return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+        return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
     path = tmp_path_factory.mktemp("tables")
     made = odd_rows() if request.param == "odd rows" else []
     spark.createDataFrame(made, COLUMNS).repartition(3).write.parquet(f"{path}/documents.parquet")
