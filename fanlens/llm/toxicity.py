@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Set
 from itertools import chain
 from typing import NamedTuple
 
@@ -31,23 +31,31 @@ LOOKALIKES = {
 }
 _SEPARATORS = " .-_*/~"
 #: Costs in nats: a look-alike, a dropped sign, a dropped separator, and a dropped repeat in a run of two or of more.
-_SWAP, _NOISE, _SPLIT, _REPEAT, _LONG_REPEAT = 1.0, 5.0, 0.5, 6.0, 1.0
+_SWAP, _NOISE, _SPLIT, _REPEAT, _LONG_REPEAT = 1.0, 9.0, 0.5, 9.0, 1.0
 _SPACED = re.compile(r"(?<!\S)\S(?: \S){2,}(?!\S)")
 _LEFT, _RIGHT = ".,;:?\"'()[]{}<>*#%&|-_=", ".,;:?\"'()[]{}<>*#%&|-_=!$@+"
 _CACHED_TOKENS = 300_000
+#: Longest words that near copies of a text are known by.
+_FAMILY = 3
+#: Log odds that a word needs, one standard error deducted.
+_DECISIVE = 1.2
 _LETTERS = 27
+#: Numbers of first letters by which inflected forms of a word are known.
+_STEMS = range(3, 8)
 
 
 class Training(NamedTuple):
     """``rows``: labelled documents to learn from at most, chosen by a hash of their id.
 
     A word counts if ``support`` documents and the share ``coverage`` of the toxic
-    ones hold it. ``words`` bounds the lexicon.
+    ones hold it, of which the share ``clean`` at most is not toxic. ``words``
+    bounds the lexicon.
     """
 
     rows: int = 20_000
     support: int = 4
     coverage: float = 0.03
+    clean: float = 0.01
     words: int = 10_000
 
 
@@ -118,10 +126,13 @@ def restore(observed: str, costs: list) -> str:
 
 
 class Readings(dict):
-    """Words that a token stands for: its plain reading and, if it looks disguised, the restored one."""
+    """Words that a token stands for, with their stems: its plain reading and, if it looks disguised, the restored one.
 
-    def __init__(self, costs: np.ndarray):
-        self._costs = costs.tolist()
+    ``wanted``: the only words to tell of, if not all.
+    """
+
+    def __init__(self, costs: np.ndarray, wanted: Set[str] | None = None):
+        self._costs, self._wanted = costs.tolist(), wanted
 
     def __missing__(self, token: str) -> tuple[str, ...]:
         core = token.lstrip(_LEFT).rstrip(_RIGHT)
@@ -129,7 +140,8 @@ class Readings(dict):
         if any("a" <= c <= "z" for c in core):
             if not core.isalpha() or re.search(r"(.)\1\1", core):
                 found.update(restore(core, self._costs).split())
-        words = tuple(sorted(found - {""}))
+        found |= {f"{word[:n]}*" for word in found for n in _STEMS if len(word) > n}
+        words = tuple(sorted(found - {""} if self._wanted is None else found & self._wanted))
         if len(self) >= _CACHED_TOKENS:
             self.clear()
         self[token] = words
@@ -150,14 +162,14 @@ def learn(labelled: DataFrame, costs: np.ndarray, training: Training = Training(
     """Word weights from columns text and toxic (0 or 1).
 
     Near copies would let one text's rare words pass for evidence. Documents
-    with the same longest word are therefore counted once.
+    with the same longest words are therefore counted once.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         readings = Readings(costs)
         for batch in batches:
             words = [sorted(document_words(text.as_py(), readings)) for text in batch.column(0)]
-            family = [max(w, key=lambda x: (len(x), x), default="") for w in words]
+            family = [" ".join(sorted(w, key=lambda x: (-len(x), x))[:_FAMILY]) for w in words]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(family, pa.string()), batch.column(1), pa.array(words, pa.list_(pa.string()))],
                 ["family", "toxic", "words"],
@@ -177,16 +189,21 @@ def learn(labelled: DataFrame, costs: np.ndarray, training: Training = Training(
         families.select("toxic", F.explode("words").alias("word"))
         .groupBy("word")
         .agg(F.sum("toxic").alias("bad"), F.count("*").alias("n"))
-        .filter(F.col("bad") >= least)
+        .filter((F.col("bad") >= least) & (F.col("n") - F.col("bad") <= training.clean * F.col("n")))
         .orderBy(F.desc(F.col("bad") / F.col("n")), F.desc("bad"), "word")
         .limit(training.words)
         .collect()
     )
     families.unpersist()
     prior = math.log((toxic + 0.5) / (documents - toxic + 0.5)) if documents else -2.0
-    weights = {word: math.log((bad + 0.5) / (n - bad + 0.5)) - prior for word, bad, n in counted}
-    # Only words that settle the matter count: weak evidence adds up in long texts.
-    return Lexicon(min(prior, -1.0), {word: w for word, w in weights.items() if w + prior > 1.5})
+    weights = {}
+    for word, bad, n in counted:
+        odds = math.log((bad + 0.5) / (n - bad + 0.5))
+        error = math.sqrt(1 / (bad + 0.5) + 1 / (n - bad + 0.5))
+        # Only words that surely settle the matter count: weak evidence adds up in long texts.
+        if odds - error > _DECISIVE:
+            weights[word] = odds - prior
+    return Lexicon(min(prior, -1.0), weights)
 
 
 def score(
@@ -196,12 +213,10 @@ def score(
 
     @F.pandas_udf("double")
     def toxicity(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        readings = Readings(costs)
+        readings = Readings(costs, lexicon.weights.keys())
         for texts in parts:
-            evidence = [
-                lexicon.prior + sum(lexicon.weights[w] for w in sorted(document_words(t, readings) & lexicon.weights.keys()))
-                for t in texts
-            ]
+            found = (sorted(document_words(text, readings)) for text in texts)
+            evidence = [lexicon.prior + sum(map(lexicon.weights.__getitem__, words)) for words in found]
             yield pd.Series(1 / (1 + np.exp(-np.clip(np.array(evidence, float), -50, 50))))
 
     return docs.select(F.col(id_col).alias("id"), toxicity(text_or_empty(text_col)).alias("score"))
