@@ -44,13 +44,6 @@ def equal_text_groups(
     )
 
 
-def _same(left: DataFrame, right: DataFrame, *names: str) -> Column:
-    condition = F.lit(True)
-    for name in names:
-        condition = condition & left[name].eqNullSafe(right[name])
-    return condition
-
-
 def duplicate_report(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", salts: int = 16
 ) -> DataFrame:
@@ -89,14 +82,15 @@ def drop_duplicates(
     """
     groups = equal_text_groups(docs, id_col, text_col, salts)
     content = ascii_lower(text_or_empty(text_col))
+
+    def key(name: str) -> Column:
+        """The id as text, never null: equal keys then need no second shuffle below."""
+        return F.coalesce(F.col(name).cast("string"), F.lit(""))
+
     packed = docs.select(
         F.struct(*[docs[c] for c in docs.columns]).alias("row"),
-        F.col(id_col).alias("id"),
+        key(id_col).alias("key"),
         F.unhex(F.sha2(content, 256)).alias("digest"),
     )
-    winners = groups.select("digest", F.col("keep_id").alias("id"))
-    return (
-        packed.join(winners, _same(packed, winners, "digest", "id"), "left_semi")
-        .dropDuplicates(["digest", "id"])
-        .select("row.*")
-    )
+    winners = groups.select("digest", key("keep_id").alias("key"))
+    return packed.join(winners, ["digest", "key"], "left_semi").dropDuplicates(["digest", "key"]).select("row.*")

@@ -24,9 +24,9 @@ from fanlens.session import new_run_dir
 
 MAX_COPIES = 2
 _NEWTON_STEPS = 25
-_TOLERANCE = 1e-3
+_TOLERANCE = 1e-2
 #: Multipliers tried per pass and number of passes of the rounding search.
-_TRIES, _PASSES = 32, 9
+_TRIES, _PASSES = 32, 6
 #: The search ends here on its scale; sinh(25) gives every document both copies.
 _LAST = 25.0
 

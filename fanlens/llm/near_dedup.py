@@ -23,7 +23,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fanlens.llm.text import text_or_empty
@@ -169,21 +169,19 @@ def band_keys(docs: DataFrame, id_col: str, text_col: str, sketch: Sketch) -> Da
     return rows.mapInArrow(hashed, f"id {kind}, node binary, bands array<bigint>, signature binary")
 
 
-def _likely(pairs: DataFrame, sketch: Sketch) -> DataFrame:
-    """Pairs whose signatures don't rule out the similarity that a link needs."""
+def _likely(members: DataFrame, sketch: Sketch) -> DataFrame:
+    """node and pivot of the members whose signatures don't rule out the similarity that a link needs."""
     registers = sketch.bands * sketch.rows
     spread = (sketch.similarity * (1 - sketch.similarity) / registers) ** 0.5
     least = registers * (sketch.similarity - _APART * spread)
 
     def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            a, b = (
-                np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, registers)
-                for c in ("signature", "pivot_signature")
-            )
+            a, b = (np.frombuffer(b"".join(c.to_pylist()), np.uint8).reshape(-1, registers) for c in batch.columns[2:])
             yield batch.select(["node", "pivot"]).filter(pa.array((a == b).sum(axis=1) >= least))
 
-    return pairs.select("node", "pivot", "signature", "pivot_signature").mapInArrow(near, "node binary, pivot binary")
+    pairs = members.select("node", "pivot.node", "signature", "pivot.signature").toDF("node", "pivot", "own", "other")
+    return pairs.mapInArrow(near, "node binary, pivot binary").distinct()
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, sketch: Sketch) -> DataFrame:
@@ -220,17 +218,15 @@ def links(docs: DataFrame, sketches: DataFrame, text_col: str, sketch: Sketch, f
         frame.write.mode("overwrite").parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    def crowded(members: DataFrame) -> DataFrame:
-        pivots = members.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("n"))
-        return members.join(pivots.filter("n > 1").drop("n"), "bucket").filter("node <> pivot")
+    def crowded(members: DataFrame, pivot: str | Column) -> DataFrame:
+        """Members of buckets with two nodes or more, each with its bucket's least node as the pivot."""
+        pivots = members.groupBy("bucket").agg(F.min(pivot).alias("pivot"), F.count("*").alias("n"))
+        return members.join(pivots.filter("n > 1").drop("n"), "bucket")
 
     nodes = sketches.groupBy("node").agg(F.first("bands").alias("bands"))
-    members = stored(crowded(nodes.select("node", F.posexplode("bands").alias("band", "bucket"))), "members-0")
-    wanted = members.select("node").union(members.select("pivot")).distinct()
-    signatures = stored(
-        sketches.join(wanted, "node", "left_semi").groupBy("node").agg(F.first("signature").alias("signature")),
-        "signatures",
-    )
+    shared = stored(crowded(nodes.select("node", F.posexplode("bands").alias("band", "bucket")), "node"), "shared")
+    wanted = shared.select("node").distinct()
+    signatures = sketches.join(wanted, "node", "left_semi").groupBy("node").agg(F.first("signature").alias("signature"))
     text = text_or_empty(text_col)
     texts = stored(
         docs.select(F.unhex(F.md5(text)).alias("node"), text.cast("binary").alias("text"))
@@ -238,22 +234,22 @@ def links(docs: DataFrame, sketches: DataFrame, text_col: str, sketch: Sketch, f
         .dropDuplicates(["node"]),
         "texts",
     )
+    # From here on, members carry their signatures, so that a round needs few shuffles.
+    own = F.struct("node", "signature")
+    left = shared.select("node", "band", "bucket").join(signatures, "node")
     found, number = None, 0
-    while not members.isEmpty():
-        pairs = (
-            members.select("node", "pivot")
-            .distinct()
-            .join(signatures, "node")
-            .join(signatures.toDF("pivot", "pivot_signature"), "pivot")
-        )
-        likely = stored(_likely(pairs, sketch), f"likely-{number}")
-        new = stored(_similar(likely, texts, sketch), f"links-{number}")
+    while True:
+        members = stored(crowded(left, own).filter("node <> pivot.node"), f"members-{number}")
+        if members.isEmpty():
+            break
+        new = stored(_similar(_likely(members, sketch), texts, sketch), f"links-{number}")
         found = new if found is None else found.unionByName(new)
-        left = members.join(new, ["node", "pivot"], "left_anti").join(signatures, "node")
         number += 1
+        linked = new.toDF("node", "linked")
+        unlike = members.join(linked, (members["node"] == linked["node"]) & (F.col("pivot.node") == F.col("linked")), "left_anti")
         place = (F.col("band") * sketch.rows + sketch.rows + _SPLIT * number) % (sketch.bands * sketch.rows - _SPLIT)
         split = F.xxhash64("bucket", F.substring("signature", place + 1, F.lit(_SPLIT)))
-        members = stored(crowded(left.select("node", "band", split.alias("bucket"))), f"members-{number}")
+        left = unlike.select("node", "band", split.alias("bucket"), "signature")
     return found if found is not None else spark.createDataFrame([], "node binary, pivot binary")
 
 
