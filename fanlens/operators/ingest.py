@@ -10,6 +10,7 @@ as not finite.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from functools import reduce
 
@@ -103,10 +104,10 @@ def _field_text(parsed: Column, field: str, raw: Column) -> Column:
     kind = variant_type(value)
     as_string = F.variant_get(value, "$", "string")
     number_re = r"(?:^|[{,])\s*\"" + field + r"\"\s*:\s*(-?[0-9][0-9.eE+\-]*)"
-    written = F.regexp_extract(raw, number_re, 1)
-    number_text = F.when(
-        (written != "") & (written.try_cast("double") == value.cast("string").cast("double")), written
-    ).otherwise(value.cast("string"))
+    # A nested object may hold the same field, so the text must have the value too.
+    found = F.regexp_extract_all(raw, F.lit(number_re), F.lit(1))
+    written = F.filter(found, lambda text: text.try_cast("double") == value.cast("string").try_cast("double"))
+    number_text = F.coalesce(F.get(written, F.size(written) - 1), value.cast("string"))
     return (
         F.when(value.isNull() | (kind == "VOID"), F.lit(""))
         .when(kind == "STRING", as_string)
@@ -119,8 +120,20 @@ def _parse_edge(line: Column) -> Column:
     return F.from_json(line, EDGE_WIRE_DDL, _CORRUPT)
 
 
-def _is_object(parsed: Column) -> Column:
-    return parsed.isNotNull() & parsed["_corrupt"].isNull()
+def _is_single(text: Column) -> Column:
+    """Whether a text is one JSON value, with nothing after it and no single quotes.
+
+    JSON readers stop after the first value. Inside an array that ends with the
+    text's length, trailing text either breaks the array or changes its elements.
+    """
+    end = F.char_length(text).cast("string")
+    listed = F.concat(F.lit("["), text, F.lit(","), end, F.lit("]"))
+    values = F.from_json(listed, "array<string>", {"allowSingleQuotes": "false"})
+    return F.coalesce((F.size(values) == 2) & (F.get(values, F.lit(1)) == end), F.lit(False))
+
+
+def _is_object(parsed: Column, text: Column) -> Column:
+    return parsed.isNotNull() & parsed["_corrupt"].isNull() & _is_single(text)
 
 
 def extract_json_fields(lines: DataFrame, fields: Sequence[str] = ("id", "v"), column: str = "line") -> DataFrame:
@@ -128,7 +141,7 @@ def extract_json_fields(lines: DataFrame, fields: Sequence[str] = ("id", "v"), c
     that is not a JSON object, a missing field or JSON null gives ''."""
     keep = [c for c in lines.columns if c != column]
     with_p = with_parsed(lines.select(*keep, F.col(column).alias("_raw")), _parse_edge(F.col("_raw")))
-    ok = _is_object(F.col("_p"))
+    ok = _is_object(F.col("_p"), F.col("_raw"))
     return with_p.select(
         *keep,
         *[F.when(ok, _field_text(F.col("_p"), f, F.col("_raw"))).otherwise(F.lit("")).alias(f) for f in fields],
@@ -160,7 +173,7 @@ def classify_edge_lines(lines: DataFrame, column: str = "line") -> DataFrame:
     id_ok = (variant_type(p["id"]) == "STRING") & (F.variant_get(p["id"], "$", "string") != "")
     v_ok, v_double = _finite_number(p["v"])
     reason = (
-        F.when(~_is_object(p) | p.isNull(), F.lit("json"))
+        F.when(~_is_object(p, text) | p.isNull(), F.lit("json"))
         .when(~id_ok | id_ok.isNull(), F.lit("id"))
         .when(~v_ok | v_ok.isNull(), F.lit("v"))
     )
@@ -237,7 +250,7 @@ def message_fields(messages: DataFrame) -> DataFrame:
         *messages.columns,
         F.make_valid_utf8(F.col("_raw")).alias("text"),
         (F.col("_raw").isNull() | F.is_valid_utf8(F.col("_raw"))).alias("_utf8"),
-        (p.isNotNull() & p["_corrupt"].isNull()).alias("_object"),
+        _is_object(p, F.col("_raw")).alias("_object"),
         text_of("__time").alias("_time_text"),
         parse_wire_time(text_of("__time")).alias("_ts"),
         text_of("id").alias("_id"),
@@ -380,18 +393,17 @@ def decode_alert_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def infer_messages(messages: DataFrame, fraction: float | None = None) -> DataFrame:
+def infer_messages(messages: DataFrame) -> DataFrame:
     """Parse message values with a schema inferred from the data (batch only).
 
     The schema is found by an aggregate (``schema_of_variant_agg``) over the
-    parsed values, optionally over a sample, and then applied to every row.
+    parsed values of all rows and then applied to every row.
     """
     text = messages.select(F.col("value").cast("string").alias("_text"))
-    sample = text.sample(fraction=fraction, seed=7) if fraction else text
-    ddl = sample.select(F.schema_of_variant_agg(F.try_parse_json("_text")).alias("s")).first()["s"]
+    ddl = text.select(F.schema_of_variant_agg(F.try_parse_json("_text")).alias("s")).first()["s"]
     if not ddl or not ddl.startswith("OBJECT<"):
         ddl = "OBJECT<>"
-    schema = "STRUCT<" + ddl[len("OBJECT<") :]
+    schema = re.sub(r"(^|[:<] ?)OBJECT<", r"\1STRUCT<", ddl)
     parsed = messages.select(*messages.columns, F.from_json(F.col("value").cast("string"), schema).alias("_m"))
     return parsed.select(*[c for c in messages.columns if c not in ("key", "value")], "_m.*")
 

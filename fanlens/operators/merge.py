@@ -140,7 +140,6 @@ def sync_columns(
     target: DataFrame,
     imports: DataFrame,
     now: Column | None = None,
-    max_rounds: int | None = None,
 ) -> MergeResult:
     """Upsert, then drop the columns of each imported datasource that the
     import does not list; refused imports delete nothing."""
@@ -155,7 +154,6 @@ def sync_columns(
 
     refused_ids = own.select(ORDER).distinct().checkpoint()
     ambiguous = listed_repeated.limit(0).select(ORDER, *KEYS, F.lit(None).cast("string").alias("reason"))
-    rounds = 0
     # Only imports listing a repeated key can depend on earlier imports.
     dependent = not listed_repeated.isEmpty()
     while dependent:
@@ -174,8 +172,7 @@ def sync_columns(
         added_deleters = first_delete.join(new_ids, first_delete["_at"] == new_ids[ORDER], "left_semi")
         witnesses = refused_ids.exceptAll(new_ids).unionByName(added_deleters.select(F.col("_at").alias(ORDER)))
         refused_ids = new_ids
-        rounds += 1
-        if witnesses.isEmpty() or (max_rounds is not None and rounds >= max_rounds):
+        if witnesses.isEmpty():
             break
     refused = own.unionByName(ambiguous)
     applied = listings.join(refused_ids, ORDER, "left_anti")

@@ -122,7 +122,7 @@ def distinct_count(df: DataFrame, by: Sequence[str] = ("agent",), column: str =
 
 
 def approx_distinct_count(
-    df: DataFrame, by: Sequence[str] = ("id",), column: str = "v", rsd: float = 0.05
+    df: DataFrame, by: Sequence[str] = ("id",), column: str = "v", rsd: float = 0.02
 ) -> DataFrame:
     """HyperLogLog++ estimate of distinct non-null, non-NaN values per group.
 
@@ -357,7 +357,7 @@ def agent_overlap(df: DataFrame) -> DataFrame:
     polls = (
         df.where(F.col("v").isNotNull())
         .groupBy("id", "__time", "v")
-        .agg(F.count_distinct("agent").alias("_agents"), F.count(F.lit(1)).alias("_rows"))
+        .agg(F.size(F.collect_set("agent")).alias("_agents"), F.count(F.lit(1)).alias("_rows"))
     )
     return polls.groupBy("id").agg(
         F.count(F.lit(1)).alias("polls"),
@@ -462,48 +462,46 @@ def last_seen(df: DataFrame, keys: Sequence[str] = ("id", "agent"), time_col: st
     return groups.withColumn("silent_s", silent)
 
 
-def exact_median(
-    df: DataFrame,
-    keys: Sequence[str],
-    value: str | Column,
-    name: str = "median",
-    partitions: int | None = None,
-) -> DataFrame:
+#: Share of a group's rows on either side of its middle that are ranked, and the error bound of the sketch.
+_NEAR_MIDDLE, _SKETCH_ACCURACY = 0.01, 1000
+
+
+def exact_median(df: DataFrame, keys: Sequence[str], value: str | Column, name: str = "median") -> DataFrame:
     """Exact median of the non-null values per group (the mean of the two
     middle values when their number is even), without holding any group in
     one task.
 
-    Rows are range-partitioned on (keys, value), so a hot group spreads over
-    many partitions in value order. Each row's rank in its group is its
-    position inside its partition's block of the group plus the counts of that
-    group in the earlier partitions (a small table of counts per group and
-    partition). The rows at the middle ranks are then averaged. Rows with equal
-    values may swap ranks, which cannot change the median.
+    A quantile sketch gives each group two values that surely enclose its
+    middle. Rows below them are only counted; the few between them are ranked,
+    as one row per distinct value.
     """
-    spark = df.sparkSession
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     v = F.col(value) if isinstance(value, str) else value
-    vals = df.select(*keys, v.alias("_x")).where(F.col("_x").isNotNull())
-    # Inside a partition sorted on (keys, value) a group's rows form one block;
-    # a row's place in the block is its position minus the block's first one.
-    ranged = vals.repartitionByRange(n_parts, *keys, "_x").sortWithinPartitions(*keys, "_x")
-    placed = ranged.withColumn("_pid", F.spark_partition_id()).withColumn("_pos", F.monotonically_increasing_id())
-    counts = placed.groupBy(*keys, "_pid").agg(F.count(F.lit(1)).alias("_c"), F.min("_pos").alias("_first"))
-    before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy(*keys)
-    offsets = counts.select(
-        *[F.col(k).alias(f"_o_{k}") for k in keys],
-        F.col("_pid").alias("_o_pid"),
-        "_first",
-        F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_offset"),
-        F.sum("_c").over(whole).alias("_n"),
+    counts = (
+        df.select(*keys, v.alias("_x")).where(F.col("_x").isNotNull()).groupBy(*keys, "_x").agg(F.count("*").alias("_c"))
+    )
+    ends = F.percentile_approx("_x", [0.5 - _NEAR_MIDDLE, 0.5 + _NEAR_MIDDLE], _SKETCH_ACCURACY)
+    bounds = (
+        df.select(*keys, v.alias("_x"))
+        .where(F.col("_x").isNotNull())
+        .groupBy(*keys)
+        .agg(ends.alias("_ends"), F.count("*").alias("_n"))
+        .select(*[F.col(k).alias(f"_b_{k}") for k in keys], "_ends", "_n")
     )
     # Null group keys are groups too, so the keys match null-safely.
-    same = [placed[k].eqNullSafe(offsets[f"_o_{k}"]) for k in keys] + [placed["_pid"] == offsets["_o_pid"]]
-    ranked = placed.join(offsets, same).withColumn(
-        "_rank", F.col("_offset") + F.col("_pos") - F.col("_first") + F.lit(1)
+    same = [counts[k].eqNullSafe(bounds[f"_b_{k}"]) for k in keys]
+    low, high = F.col("_ends")[0], F.col("_ends")[1]
+    # All rows below the range count as one value, which comes first.
+    ranged = (
+        counts.join(bounds, same)
+        .where(F.col("_x") <= high)
+        .groupBy(*keys, "_n", F.when(F.col("_x") >= low, F.col("_x")).alias("_x"))
+        .agg(F.sum("_c").alias("_c"))
     )
-    low = F.floor((F.col("_n") + 1) / 2)
-    high = F.floor(F.col("_n") / 2) + 1
-    middle = ranked.where((F.col("_rank") == low) | (F.col("_rank") == high))
-    return middle.groupBy(*keys).agg(F.avg("_x").alias(name))
+    upto = F.sum("_c").over(Window.partitionBy(*keys).orderBy(F.col("_x").asc_nulls_first()))
+    placed = ranged.withColumn("_upto", upto)
+
+    def at(rank: Column) -> Column:
+        return F.min(F.when(F.col("_upto") >= rank, F.col("_x")))
+
+    middle = (at(F.floor((F.col("_n") + 1) / 2)) + at(F.floor(F.col("_n") / 2) + 1)) / 2
+    return placed.groupBy(*keys).agg(middle.alias(name))

@@ -8,8 +8,6 @@ folders are fresh per run, under the cluster's shared checkpoint folder.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -27,18 +25,19 @@ from fanlens.sources.tables import table_path, use_utc
 from fanlens.streaming import queries as q
 
 ALERT_TOPIC = T.StructType([T.StructField("key", T.StringType()), T.StructField("value", T.StringType())])
-CLOSED_ALERTS_DDL = "window_start TIMESTAMP, id STRING, agent STRING, key STRING, value STRING, batch_id INT"
 
 
 def stored_table_stream(
     spark: SparkSession, tables_dir: str, name: str, schema: T.StructType, max_files: int | None = None
 ) -> DataFrame:
-    """A stored table's files as a stream."""
+    """A stored table's files as a stream.
+
+    A path with a pattern may name a folder or a single file, in any file
+    system; the one-letter class matches that letter alone.
+    """
     use_utc(spark)
     path = table_path(tables_dir, name)
-    if "://" not in path and os.path.isdir(path):
-        return stream_table(spark, path, schema, max_files=max_files)
-    return stream_table(spark, tables_dir, schema, glob=f"{name}.parquet", max_files=max_files)
+    return stream_table(spark, f"{path[:-1]}[{path[-1]}]", schema, max_files=max_files)
 
 
 def _accepted_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -192,11 +191,8 @@ def telemetry_monitor_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def closed_window_alerts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alert notifications as a live feed would send them: 30-second windows
-    published once when a 30-minute lateness bound closes them."""
+    published once all their readings are in, however late those came."""
     run = new_run_dir(spark, "closed-alerts")
-    query = q.start_closed_window_alerts(
-        _accepted_stream(spark, tables_dir), f"{run}/alerts-topic", f"{run}/cp", "30 minutes", "30 seconds", 10.0
-    )
-    q.run_to_end(query)
-    sent = read_batches(spark, f"{run}/alerts-topic", CLOSED_ALERTS_DDL)
+    alerts = _run_window_alerts(spark, tables_dir, run, "30 seconds", None)
+    sent = q.publish_alerts(alerts, f"{run}/alerts-topic", "0")
     return sent.select("window_start", "id", "agent", "key", "value")

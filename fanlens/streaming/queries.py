@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from fanlens.functions.columns import duration_text, finite
 from fanlens import schemas
+from fanlens.functions.columns import duration_text, finite, time_bucket
 from fanlens.operators import detect, ingest
 from fanlens.sources.files import BATCH_COL, read_batches, write_batch
 
@@ -211,13 +211,11 @@ def window_ranges_stream(
     readings: DataFrame,
     size: str | int = "30 seconds",
     slide: str | int | None = None,
-    lateness: str | None = None,
     keys: Sequence[str] = ("id", "agent"),
 ) -> DataFrame:
     """Per event-time window and key: latest time, min and max (a stateful
-    streaming aggregate; with ``lateness`` a watermark bounds its state)."""
-    src = readings.withWatermark("__time", duration_text(lateness)) if lateness else readings
-    return detect.windowed_ranges(src, size, slide, keys)
+    streaming aggregate). Readings count however late they come."""
+    return detect.windowed_ranges(readings, size, slide, keys)
 
 
 def start_alert_log(
@@ -240,33 +238,6 @@ def start_alert_log(
 ALERT_KEYS = ("window_start", "id", "agent")
 
 
-def start_closed_window_alerts(
-    readings: DataFrame,
-    topic_path: str,
-    checkpoint: str,
-    lateness: str,
-    size: str | int = "30 seconds",
-    threshold: float | Column = 10.0,
-    key: str | Column = "0",
-    trigger: dict | None = None,
-) -> StreamingQuery:
-    """Publish each alerting window once, when it closes.
-
-    With a watermark of ``lateness`` behind the newest event time, a window is
-    final once the watermark passes its end; append mode emits it then and
-    never again, which is what notifications need. Readings later than the
-    bound are dropped by Spark, so this path trades completeness for a single
-    message per window; the update-mode alert log keeps every reading.
-    """
-    ranges = window_ranges_stream(readings, size, None, lateness)
-    cond = F.col("maxv") - F.col("minv") > (threshold if isinstance(threshold, Column) else F.lit(threshold))
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(ingest.encode_alerts(batch.where(cond), key, keep=ALERT_KEYS), topic_path, batch_id)
-
-    return _start(ranges, sink, checkpoint, trigger, output_mode="append")
-
-
 def read_alert_table(
     spark: SparkSession,
     log_path: str,
@@ -330,16 +301,12 @@ def start_distinct_readings(
     out_path: str,
     checkpoint: str,
     keys: Sequence[str] = ("__time", "id", "v", "agent"),
-    lateness: str | None = None,
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Keep the first copy of each reading; copies arriving later are dropped
-    whatever their lateness (without ``lateness`` every key stays in state)."""
+    whatever their lateness, so every key stays in state."""
     cols = list(keys)
-    if lateness:
-        distinct = readings.withWatermark("__time", duration_text(lateness)).dropDuplicatesWithinWatermark(cols)
-    else:
-        distinct = readings.dropDuplicates(cols)
+    distinct = readings.dropDuplicates(cols)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch.select(*cols), out_path, batch_id)
@@ -391,30 +358,33 @@ def _existing(spark: SparkSession, path: str) -> tuple[DataFrame | None, int]:
     return table.drop(BATCH_COL), (0 if last is None else last + 1)
 
 
-# Most window dates one publication prunes to; beyond it the check reads all.
-MAX_PRUNED_DATES = 1000
-
-
 def _same_dates(existing: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The rows of ``existing`` in the window-date partitions of ``incoming``.
+    """The rows of ``existing`` between the first and last window date of ``incoming``.
 
-    The distinct dates of one publication are few (its time span in days), so
-    they are fetched as a list, checked against a bound, and used as a static
-    partition filter; past the bound every partition is read.
+    Both dates are scalar subqueries over the partition column, so only those
+    partitions are read.
     """
-    dates = [r[0] for r in incoming.select("window_date").distinct().limit(MAX_PRUNED_DATES + 1).collect()]
-    if len(dates) > MAX_PRUNED_DATES:
-        return existing
-    return existing.where(F.col("window_date").isin(dates))
+    first, last = (incoming.agg(end("window_date")).scalar() for end in (F.min, F.max))
+    return existing.where(F.col("window_date").between(first, last))
+
+
+def _latest(spark: SparkSession, path: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The newest version of each key in a batch-folder table whose rows look like ``rows``."""
+    stored = spark.read.schema(_with_batch(rows.schema)).parquet(path)
+    others = [c for c in rows.columns if c not in (*keys, "window_date")]
+    newest = stored.groupBy(*keys).agg(F.max_by(F.struct(*others), BATCH_COL).alias("_newest"))
+    return newest.select(*keys, "_newest.*").select(*[c for c in rows.columns if c != "window_date"])
 
 
 def publish_alerts(alerts: DataFrame, topic_path: str, key: str | Column = "0") -> DataFrame:
-    """Publish alerts not yet on the alerts topic (file transport), each once.
+    """Publish alerts that are new or have changed since they were last published.
+
+    Returns the newest message of every alert on the topic (file transport).
 
     The topic's files carry the alert key next to ``key`` and ``value`` and
-    are partitioned by the window's date. A left anti join on the key skips
-    alerts that were published before, so running the publication again sends
-    nothing twice. The published side is first cut to the dates being
+    are partitioned by the window's date. A left anti join on the key and the
+    message skips what was published before, so running the publication again
+    sends nothing twice, and a window that has widened since is sent anew. The published side is first cut to the dates being
     published (a partition filter), so the check does not read the topic's
     whole history.
     """
@@ -425,11 +395,12 @@ def publish_alerts(alerts: DataFrame, topic_path: str, key: str | Column = "0")
     existing, next_batch = _existing(spark, topic_path)
     if existing is not None:
         recent = _same_dates(existing, message)
-        old = recent.select(*[F.col(k).alias(f"_o_{k}") for k in ALERT_KEYS])
-        cond = [message[k].eqNullSafe(old[f"_o_{k}"]) for k in ALERT_KEYS]
+        sent = (*ALERT_KEYS, "value")
+        old = recent.select(*[F.col(k).alias(f"_o_{k}") for k in sent])
+        cond = [message[k].eqNullSafe(old[f"_o_{k}"]) for k in sent]
         message = message.join(old, cond, "left_anti")
     write_batch(message, topic_path, next_batch, ("window_date",))
-    return read_batches(spark, topic_path, _with_batch(message.schema)).drop("window_date")
+    return _latest(spark, topic_path, message, ALERT_KEYS)
 
 
 def start_alert_ingest(
@@ -453,9 +424,17 @@ def start_alert_ingest(
     return _start(parsed, sink, checkpoint, trigger)
 
 
-def read_alert_messages_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """The typed alert table written by the alert ingest."""
-    return read_batches(spark, table_path, schemas.ALERT_TABLE_DDL).select("__time", "id", "minv", "maxv", "agent")
+def read_alert_messages_table(spark: SparkSession, table_path: str, size: str | int = "30 seconds") -> DataFrame:
+    """The typed alert table written by the alert ingest, one row per window of ``size``, tag and agent.
+
+    A window that widened was published several times. Its range only grows,
+    so the widest range and latest time are those of its newest message.
+    """
+    stored = read_batches(spark, table_path, schemas.ALERT_TABLE_DDL)
+    merged = stored.groupBy(time_bucket("__time", size).alias("_window"), "id", "agent").agg(
+        F.max("__time").alias("__time"), F.min("minv").alias("minv"), F.max("maxv").alias("maxv")
+    )
+    return merged.select("__time", "id", "minv", "maxv", "agent")
 
 
 # Mailbox that receives alert notifications unless another is given.
@@ -495,7 +474,7 @@ def outbox_rows(alerts: DataFrame, recipient: str = DEFAULT_RECIPIENT) -> DataFr
 
 
 def merge_outbox(messages: DataFrame, outbox_path: str) -> DataFrame:
-    """Add messages whose id is not in the outbox yet; return the outbox.
+    """Add messages that are new or have changed; return the newest message per id.
 
     The outbox is partitioned by the alert window's date, and the id check
     reads only the dates of the messages being added.
@@ -505,6 +484,6 @@ def merge_outbox(messages: DataFrame, outbox_path: str) -> DataFrame:
     existing, next_batch = _existing(spark, outbox_path)
     if existing is not None:
         recent = _same_dates(existing, fresh)
-        fresh = fresh.join(recent.select("message_id"), "message_id", "left_anti")
+        fresh = fresh.join(recent.select("message_id", "body"), ["message_id", "body"], "left_anti").select(*fresh.columns)
     write_batch(fresh, outbox_path, next_batch, ("window_date",))
-    return read_batches(spark, outbox_path, _with_batch(fresh.schema)).drop("window_date")
+    return _latest(spark, outbox_path, fresh, ("message_id",))

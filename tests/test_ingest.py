@@ -373,3 +373,24 @@ def test_inferred_schema_follows_the_data(spark):
     assert {"__time", "id", "v", "agent", "site"} <= set(out.columns)
     rows = out.orderBy("offset").collect()
     assert rows[0]["id"] == "a" and rows[1]["site"] == "h" and rows[2]["id"] is None and rows[3]["id"] is None
+
+
+def test_only_one_json_object_is_accepted(spark):
+    """Texts made up for the test: only the first and the last three are one object."""
+    one = '{"__time":"2025-03-03T06:00:00Z","id":"a","v":1.50,"agent":"g"}'
+    bad = [one + " junk", one + one, one.replace('"', "'"), one + "] [1", one + ',{"id":"b"}', "[" + one + "]"]
+    good = [one, one + " ", '{"x":{"v":9},' + one[1:], '{"x":"},{",' + one[1:]]
+    lines = spark.createDataFrame(list(enumerate(bad + good)), "n int, line string")
+    fields = {r["n"]: (r["id"], r["v"]) for r in ingest.extract_json_fields(lines).collect()}
+    assert [fields[i] for i in range(len(bad + good))] == [("", "")] * len(bad) + [("a", "1.50")] * len(good)
+    edge = ingest.classify_edge_lines(lines)
+    assert {r["n"] for r in edge.where("reason IS NULL").collect()} == set(range(len(bad), len(bad + good)))
+    messages = lines.selectExpr("CAST(NULL AS BINARY) key", "CAST(line AS BINARY) value", "'t' topic", "0 partition", "CAST(n AS BIGINT) offset", "now() timestamp")
+    kept = ingest.classify_messages(messages).where("reason IS NULL").collect()
+    assert {r["offset"] for r in kept} == set(range(len(bad), len(bad + good)))
+
+
+def test_nested_messages_are_inferred(spark):
+    made = spark.createDataFrame([('{"a":{"b":{"c":1}},"d":[{"e":"x"}]}',)], "value string").selectExpr("CAST(value AS BINARY) value")
+    row = ingest.infer_messages(made).first()
+    assert row["a"]["b"]["c"] == 1 and row["d"][0]["e"] == "x"

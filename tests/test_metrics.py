@@ -108,11 +108,10 @@ def test_period_compare_zero_divisor(spark):
         min_size=1,
         max_size=60,
     ),
-    st.integers(1, 7),
 )
-def test_exact_median_matches_python(spark, rows, parts):
+def test_exact_median_matches_python(spark, rows):
     df = spark.createDataFrame([(k, None if x is None else float(x)) for k, x in rows], "k string, x double")
-    got = {r["k"]: r["median"] for r in metrics.exact_median(df, ("k",), "x", partitions=parts).collect()}
+    got = {r["k"]: r["median"] for r in metrics.exact_median(df, ("k",), "x").collect()}
     want = {}
     for k in {k for k, _ in rows}:
         xs = [x for kk, x in rows if kk == k and x is not None]

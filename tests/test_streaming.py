@@ -10,8 +10,10 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from fanlens.operators import detect, ingest
+from fanlens.plans.streams import stored_table_stream
 from fanlens.schemas import MESSAGE
 from fanlens.sources.files import read_batches, stream_table, write_batch
 from fanlens.streaming import queries as q
@@ -271,19 +273,36 @@ def test_streams_without_output_read_back_empty(spark, tmp_path):
     assert q.read_alert_messages_table(spark, str(tmp_path / "never-written")).count() == 0
 
 
-def test_closed_windows_are_published_once(spark, tmp_path):
-    topic = str(tmp_path / "topic")
+@pytest.mark.parametrize("scheme", ["", "file://"])
+def test_stored_tables_stream_from_any_path(spark, tmp_path, scheme):
+    """A table may be a folder or one file, named by a local path or a URL."""
+    folder = tmp_path / "folder" / "messages.parquet"
+    (tmp_path / "single").mkdir()
+    folder.mkdir(parents=True)
+    for path in (folder / "a.parquet", folder / "b.parquet", tmp_path / "single" / "messages.parquet"):
+        write_topic_file(str(path), [_msg(1, "Fan1RPM", 100.0), _msg(2, "Fan1RPM", 130.0)])
+    for kind, rows in (("folder", 4), ("single", 2)):
+        stream = stored_table_stream(spark, f"{scheme}{tmp_path}/{kind}", "messages", MESSAGE)
+        query = stream.writeStream.format("memory").queryName(f"from_{kind}").trigger(availableNow=True).start()
+        query.awaitTermination()
+        assert spark.table(f"from_{kind}").count() == rows
+
+
+def test_widened_alerts_are_published_again(spark, tmp_path):
+    """Half the topic, a publication, then the rest: all sinks end with the final range."""
+    topic, log, sent, box = (str(tmp_path / name) for name in ("topic", "log", "sent", "box"))
     os.makedirs(topic)
-    write_topic_file(os.path.join(topic, "a.parquet"), [_msg(1, "Fan1RPM", 100.0), _msg(5, "Fan1RPM", 130.0)])
-    write_topic_file(os.path.join(topic, "b.parquet"), [_msg(200, "Fan1RPM", 100.0), _msg(205, "Fan1RPM", 150.0)], 2)
-    write_topic_file(os.path.join(topic, "c.parquet"), [_msg(400, "Fan1RPM", 100.0), _msg(405, "Fan1RPM", 200.0)], 4)
-    out, cp = str(tmp_path / "alerts"), str(tmp_path / "cp")
-    for _ in range(2):
-        q.run_to_end(q.start_closed_window_alerts(accepted_stream(spark, topic), out, cp, "60 seconds"))
-    sent = read_batches(spark, out, "window_start timestamp, id string, agent string, key string, value string, batch_id int")
-    got = sorted((json.loads(r["value"])["minv"], json.loads(r["value"])["maxv"]) for r in sent.collect())
-    # The window starting at 390 s is still open (the watermark is at 345 s), so it is not sent.
-    assert got == [(100.0, 130.0), (100.0, 150.0)]
+    for n, values in enumerate(([1.0, 20.0], [90.0])):
+        write_topic_file(os.path.join(topic, f"{n}.parquet"), [_msg(i + n, "Fan1RPM", v) for i, v in enumerate(values)], 10 * n)
+        ranges = q.window_ranges_stream(accepted_stream(spark, topic))
+        q.run_to_end(q.start_alert_log(ranges, log, str(tmp_path / "cp")))
+        alerts = q.read_alert_table(spark, log)
+        published = q.publish_alerts(alerts, sent).collect()
+        outbox = q.merge_outbox(q.outbox_rows(alerts), box).collect()
+    assert [json.loads(r["value"])["maxv"] for r in published] == [90.0] == [r["maxv"] for r in outbox]
+    messages = spark.readStream.schema("key string, value string").parquet(sent)
+    q.run_to_end(q.start_alert_ingest(messages, *(str(tmp_path / x) for x in ("table", "bad", "cp2"))))
+    assert [(r["minv"], r["maxv"]) for r in q.read_alert_messages_table(spark, str(tmp_path / "table")).collect()] == [(1.0, 90.0)]
 
 
 def test_alert_log_reads_by_window_date(spark, tmp_path):
