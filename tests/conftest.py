@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 
 import pytest
 
@@ -13,8 +12,6 @@ from fanlens.session import build_session
 @pytest.fixture(scope="session")
 def spark():
     spark = build_session("local[4]", "fanlens-tests", shuffle_partitions=8)
-    if not spark.conf.get("spark.checkpoint.dir", None):
-        spark.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="fanlens-tests-"))
     spark.sparkContext.setLogLevel("ERROR")
     yield spark
 
