@@ -8,22 +8,23 @@ signatures then agree on a register with the probability Jaccard similarity of
 the documents. A shingle stops once it can no longer be first anywhere.
 
 Registers are grouped into bands. Documents that agree on a band meet in a
-bucket, where all of them are compared with one pivot instead of with each
-other. Those unlike the pivot meet again with a new pivot, in smaller buckets
-that further registers split, until every document has matched a pivot or been
-one. Pairs whose signatures are clearly apart are dropped first. A link needs an
-exact Jaccard similarity at or above the threshold, computed from the whole
+bucket, where all of them are compared with up to 16 pivots instead of with each
+other. Signatures rule out most unlike pairs. Each text is verified against its
+likeliest pivot first, then against likely pivots of other classes. Texts unlike
+all pivots meet again with new ones, in smaller buckets that further registers
+split, until every text has joined a pivot's class or been a pivot. A link needs
+an exact Jaccard similarity at or above the threshold, computed from the whole
 texts. Linked documents form classes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fanlens.llm.text import text_or_empty
@@ -39,6 +40,8 @@ class Sketch(NamedTuple):
     rows: int = 5
 
 
+#: Texts of a bucket that all its other texts are compared with in one round.
+_PIVOTS = 16
 #: Registers that split the remaining buckets in each round.
 _SPLIT = 2
 #: Pairs go unverified if their signatures agree this many standard deviations less than the threshold.
@@ -169,19 +172,48 @@ def band_keys(docs: DataFrame, id_col: str, text_col: str, sketch: Sketch) -> Da
     return rows.mapInArrow(hashed, f"id {kind}, node binary, bands array<bigint>, signature binary")
 
 
-def _likely(members: DataFrame, sketch: Sketch) -> DataFrame:
-    """node and pivot of the members whose signatures don't rule out the similarity that a link needs."""
+def _compared(members: DataFrame, sketch: Sketch) -> DataFrame:
+    """Each member with the pivots of its bucket that its signature doesn't rule out.
+
+    ``likely`` holds them with the number of registers that differ; pivots that are
+    clearly similar all get the same number. Of two pivots, only the later one lists
+    the other. ``waiting`` members are no pivots themselves,
+    and keep their signature for another round.
+    """
     registers = sketch.bands * sketch.rows
     spread = (sketch.similarity * (1 - sketch.similarity) / registers) ** 0.5
-    least = registers * (sketch.similarity - _APART * spread)
+    most = registers * (1 - sketch.similarity + _APART * spread)
+    sure = int(registers * (1 - sketch.similarity - spread))
+
+    def bytes_of(column: pa.Array, width: int) -> np.ndarray:
+        return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, width)
 
     def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            a, b = (np.frombuffer(b"".join(c.to_pylist()), np.uint8).reshape(-1, registers) for c in batch.columns[2:])
-            yield batch.select(["node", "pivot"]).filter(pa.array((a == b).sum(axis=1) >= least))
-
-    pairs = members.select("node", "pivot.node", "signature", "pivot.signature").toDF("node", "pivot", "own", "other")
-    return pairs.mapInArrow(near, "node binary, pivot binary").distinct()
+            pivots = batch.column("pivots")
+            counts = np.asarray(pivots.value_lengths())
+            row = np.repeat(np.arange(len(counts)), counts)
+            at = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+            pivot, signature = pivots.flatten().flatten()
+            apart = (bytes_of(batch.column("signature"), registers)[row] != bytes_of(signature, registers)).sum(axis=1)
+            itself = (bytes_of(batch.column("node"), 16)[row] == bytes_of(pivot, 16)).all(axis=1)
+            place = counts.copy()
+            place[row[itself]] = at[itself]
+            keep = (apart <= most) & (at < place[row])
+            ends = np.cumsum([0, *np.bincount(row[keep], minlength=len(counts))], dtype=np.int32)
+            found = pa.StructArray.from_arrays(
+                [pa.array(np.maximum(apart, sure)[keep], pa.int32()), pivot.filter(pa.array(keep))], ["apart", "pivot"]
+            )
+            columns = [batch.column(name) for name in ("node", "band", "bucket", "signature")]
+            columns += [pa.array(place == counts), pa.ListArray.from_arrays(pa.array(ends), found)]
+            yield pa.RecordBatch.from_arrays(columns, ["node", "band", "bucket", "signature", "waiting", "likely"])
+
+    rows = members.select("node", "band", "bucket", "signature", "pivots").mapInArrow(
+        near,
+        "node binary, band int, bucket bigint, signature binary, waiting boolean, "
+        "likely array<struct<apart: int, pivot: binary>>",
+    )
+    return rows.filter("waiting OR size(likely) > 0").withColumn("signature", F.when(F.col("waiting"), F.col("signature")))
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, sketch: Sketch) -> DataFrame:
@@ -210,21 +242,32 @@ def _similar(pairs: DataFrame, texts: DataFrame, sketch: Sketch) -> DataFrame:
     return sides.select("node", "pivot", "node_text", "pivot_text").mapInArrow(verified, "node binary, pivot binary")
 
 
-def links(docs: DataFrame, sketches: DataFrame, text_col: str, sketch: Sketch, folder: str) -> DataFrame:
-    """Links (node, pivot) between different texts. ``folder`` takes each round's tables."""
+def _crowded(members: DataFrame, stored: Callable[[DataFrame, str], DataFrame], name: str) -> DataFrame:
+    """Members of buckets with two nodes or more, each with its bucket's pivots.
+
+    A bucket's nodes are dealt to _PIVOTS slots, and the least of each slot is a
+    pivot. The pivots are stored before the join, so that Spark can split a hot
+    bucket's members over several tasks.
+    """
+    slots = members.groupBy("bucket", (F.xxhash64("node") % _PIVOTS).alias("slot")).agg(
+        F.min(F.struct("node", "signature")).alias("pivot"), F.count("*").alias("n")
+    )
+    pivots = slots.groupBy("bucket").agg(F.sort_array(F.collect_list("pivot")).alias("pivots"), F.sum("n").alias("n"))
+    return members.join(stored(pivots.filter("n > 1").drop("n"), name), "bucket")
+
+
+def linked_classes(docs: DataFrame, sketches: DataFrame, text_col: str, sketch: Sketch, folder: str) -> DataFrame:
+    """node and root of each text that is similar to another. ``folder`` takes each round's tables."""
     spark = docs.sparkSession
 
     def stored(frame: DataFrame, name: str) -> DataFrame:
         frame.write.mode("overwrite").parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    def crowded(members: DataFrame, pivot: str | Column) -> DataFrame:
-        """Members of buckets with two nodes or more, each with its bucket's least node as the pivot."""
-        pivots = members.groupBy("bucket").agg(F.min(pivot).alias("pivot"), F.count("*").alias("n"))
-        return members.join(pivots.filter("n > 1").drop("n"), "bucket")
-
     nodes = sketches.groupBy("node").agg(F.first("bands").alias("bands"))
-    shared = stored(crowded(nodes.select("node", F.posexplode("bands").alias("band", "bucket")), "node"), "shared")
+    placed = nodes.select("node", F.posexplode("bands").alias("band", "bucket"))
+    buckets = stored(placed.groupBy("bucket").count().filter("count > 1").select("bucket"), "buckets")
+    shared = stored(placed.join(buckets, "bucket", "left_semi"), "shared")
     wanted = shared.select("node").distinct()
     signatures = sketches.join(wanted, "node", "left_semi").groupBy("node").agg(F.first("signature").alias("signature"))
     text = text_or_empty(text_col)
@@ -234,23 +277,41 @@ def links(docs: DataFrame, sketches: DataFrame, text_col: str, sketch: Sketch, f
         .dropDuplicates(["node"]),
         "texts",
     )
-    # From here on, members carry their signatures, so that a round needs few shuffles.
-    own = F.struct("node", "signature")
-    left = shared.select("node", "band", "bucket").join(signatures, "node")
+    left = shared.join(signatures, "node")
     found, number = None, 0
     while True:
-        members = stored(crowded(left, own).filter("node <> pivot.node"), f"members-{number}")
-        if members.isEmpty():
-            break
-        new = stored(_similar(_likely(members, sketch), texts, sketch), f"links-{number}")
-        found = new if found is None else found.unionByName(new)
-        number += 1
-        linked = new.toDF("node", "linked")
-        unlike = members.join(linked, (members["node"] == linked["node"]) & (F.col("pivot.node") == F.col("linked")), "left_anti")
+        compared = stored(_compared(_crowded(left, stored, f"pivots-{number}"), sketch), f"compared-{number}")
+        pairs = compared.select("node", F.explode("likely").alias("to")).distinct()
+        if found is None:
+            # First each node's likeliest pivot, the least of those clearly similar: nodes of
+            # one class then mostly share it, and few pairs between classes are left.
+            pairs = stored(pairs, "pairs")
+            best = pairs.groupBy("node").agg(F.min("to").alias("to")).select("node", "to.pivot")
+            found = stored(_similar(best, texts, sketch), "best")
+            roots = classes(found, f"{folder}/best-roots")
+            labelled = stored(
+                pairs.select("node", "to.pivot")
+                .join(roots, "node", "left")
+                .join(roots.toDF("pivot", "pivot_root"), "pivot", "left")
+                .select("node", "pivot", F.coalesce(F.col("root") == F.col("pivot_root"), F.lit(False)).alias("joined")),
+                "labelled",
+            )
+            between = labelled.filter("NOT joined").select("node", "pivot").join(best, ["node", "pivot"], "left_anti")
+            new = stored(_similar(between, texts, sketch), "bridges")
+            settled = labelled.filter("joined").select("node", "pivot").unionByName(new)
+        else:
+            settled = new = stored(_similar(pairs.select("node", "to.pivot"), texts, sketch), f"links-{number}")
+        found = found.unionByName(new)
+        settled = settled.groupBy("node").agg(F.collect_set("pivot").alias("settled"))
+        like = F.coalesce(F.arrays_overlap("likely.pivot", "settled"), F.lit(False))
         place = (F.col("band") * sketch.rows + sketch.rows + _SPLIT * number) % (sketch.bands * sketch.rows - _SPLIT)
         split = F.xxhash64("bucket", F.substring("signature", place + 1, F.lit(_SPLIT)))
-        left = unlike.select("node", "band", split.alias("bucket"), "signature")
-    return found if found is not None else spark.createDataFrame([], "node binary, pivot binary")
+        unlike = compared.filter("waiting").join(settled, "node", "left").filter(~like)
+        placed = stored(unlike.select("node", "band", split.alias("bucket"), "signature"), f"left-{number}")
+        crowded = placed.groupBy("bucket").count().filter("count > 1")
+        if crowded.isEmpty():
+            return classes(found, f"{folder}/roots")
+        left, number = placed, number + 1
 
 
 def classes(edges: DataFrame, folder: str) -> DataFrame:
@@ -261,23 +322,27 @@ def classes(edges: DataFrame, folder: str) -> DataFrame:
     shared folder and never reach the driver.
     """
     spark = edges.sparkSession
-    both = edges.toDF("node", "other").unionByName(edges.toDF("other", "node")).persist()
-    labels = both.select("node").distinct().withColumn("root", F.col("node"))
+    both = edges.toDF("node", "other").unionByName(edges.toDF("other", "node"))
+    labels = both.groupBy("node").agg(F.min("other").alias("root")).withColumn("root", F.least("node", "root"))
     number = 0
     while True:
-        near = both.join(labels.toDF("other", "root"), "other").select("node", "root")
-        least = labels.unionByName(near).groupBy("node").agg(F.min("root").alias("root"))
-        jumped = least.join(least.toDF("root", "next"), "root", "left").select(
-            "node", F.least("root", F.coalesce("next", "root")).alias("root")
+        path = f"{folder}/{number}"
+        labels.write.mode("overwrite").parquet(path)
+        labels = spark.read.parquet(path)
+        if number and labels.filter("changed").isEmpty():
+            return labels.select("node", "root")
+        labels = labels.select("node", "root")
+        near = both.join(labels.toDF("other", "root"), "other").select("node", "root", F.lit(None).alias("before"))
+        least = (
+            labels.withColumn("before", F.col("root"))
+            .unionByName(near)
+            .groupBy("node")
+            .agg(F.min("root").alias("root"), F.min("before").alias("before"))
+        )
+        labels = least.join(labels.toDF("root", "next"), "root", "left").select(
+            "node", F.least("root", "next").alias("root"), (F.least("root", "next") != F.col("before")).alias("changed")
         )
-        path = f"{folder}/roots-{number}"
-        jumped.write.mode("overwrite").parquet(path)
-        after = spark.read.parquet(path)
-        changed = after.join(labels.toDF("node", "before"), "node").filter("root <> before")
-        labels, number = after, number + 1
-        if changed.isEmpty():
-            both.unpersist()
-            return labels
+        number += 1
 
 
 def near_duplicates(
@@ -295,7 +360,7 @@ def near_duplicates(
     folder = new_run_dir(spark, "near-dedup")
     band_keys(docs, id_col, text_col, sketch).write.mode("overwrite").parquet(f"{folder}/bands")
     bands = spark.read.parquet(f"{folder}/bands")
-    roots = classes(links(docs, bands, text_col, sketch, folder), folder)
+    roots = linked_classes(docs, bands, text_col, sketch, folder)
     rows = (
         bands.groupBy("id", "node")
         .agg(F.count("*").alias("copies"))
