@@ -16,3 +16,10 @@ def test_large_groups_stay_whole_and_shared_passages_link_nothing(spark):
         i: (0, 80) if i < 80 else (i, 1) for i in range(140)
     }
     assert {r.id for r in found if r.kept} == {0, *range(80, 140)}
+
+
+def test_a_chain_of_links_joins_texts_whose_pivots_differ(spark):
+    words = prose(3, 440).split()
+    chain = [" ".join(words[8 * i : 8 * i + 200]) for i in range(30)]
+    docs = spark.createDataFrame(list(enumerate(chain)), "doc_id int, text string")
+    assert {(r.class_id, r.class_size) for r in near_dedup.near_duplicates(docs).collect()} == {(0, 30)}
