@@ -204,6 +204,14 @@ GROUP BY id ORDER BY count DESC, id ASC NULLS LAST LIMIT 50000
 """
 
 
+def whole_windows(df: DataFrame, since_us: int, until_us: int, size: str) -> DataFrame:
+    """Readings of the epoch-aligned windows that overlap ``[since, until)``, each window complete."""
+    step = duration_micros(size)
+    first = since_us - since_us % step
+    last = (until_us - 1) - (until_us - 1) % step + step
+    return df.where((F.col("__time") >= ts_literal(first)) & (F.col("__time") < ts_literal(last)))
+
+
 def alert_summary(
     df: DataFrame,
     until: str = CHART_UNTIL,
@@ -221,11 +229,7 @@ def alert_summary(
     """
     since_us = lookback_start(until, lookback)
     until_us = timestamp_micros_of(until)
-    step = duration_micros(size)
-    first = since_us - since_us % step
-    last = (until_us - 1) - (until_us - 1) % step + step
-    around = df.where((F.col("__time") >= ts_literal(first)) & (F.col("__time") < ts_literal(last)))
-    alerts = detect.tumbling_alerts(around, size, threshold)
+    alerts = detect.tumbling_alerts(whole_windows(df, since_us, until_us, size), size, threshold)
     return metrics.alert_summary(alerts, since_us, until_us, limit)
 
 

@@ -156,9 +156,11 @@ def alert_annotations(alerts: DataFrame) -> DataFrame:
 
 def annotation_layer_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The Fan1RPM alert layer within the saved line chart's last hour."""
-    alerts = detect.tumbling_alerts(readings(spark, tables_dir), "30 seconds", 10.0)
     until = charts.CHART_UNTIL
     since_us = charts.lookback_start(until, charts.CHART_LOOKBACK)
+    tag = readings(spark, tables_dir).where(F.col("id") == "Fan1RPM")
+    around = charts.whole_windows(tag, since_us, charts.timestamp_micros_of(until), "30 seconds")
+    alerts = detect.tumbling_alerts(around, "30 seconds", 10.0)
     return usage.annotations(alert_annotations(alerts), "alerts:Fan1RPM", since_us, until)
 
 

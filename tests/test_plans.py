@@ -5,7 +5,8 @@ import io
 
 import pytest
 
-from fanlens.plans import charts, detection, ingest, usage
+from fanlens.operators.usage import annotations
+from fanlens.plans import charts, detection, exports, ingest, usage
 
 
 def plan_text(df) -> str:
@@ -77,6 +78,17 @@ def test_alert_summary_cuts_readings_to_the_range(spark, sf0001):
     assert any("GreaterThanOrEqual(__time" in p and "LessThan(__time" in p for p in pushed)
 
 
+def test_annotation_layer_reads_its_tag_and_range_only(spark, data_root):
+    tables = f"{data_root}/sf0.1"
+    layer = exports.annotation_layer_job(spark, tables)
+    pushed = [line for line in plan_text(layer).splitlines() if line.startswith("PushedFilters")]
+    assert pushed and all("EqualTo(id,Fan1RPM)" in p and "GreaterThanOrEqual(__time" in p and "LessThan(__time" in p for p in pushed)
+    every = exports.alert_annotations(detection.tumbling_alerts_job(spark, tables))
+    since = charts.lookback_start(charts.CHART_UNTIL, charts.CHART_LOOKBACK)
+    wanted = annotations(every, "alerts:Fan1RPM", since, charts.CHART_UNTIL).collect()
+    assert wanted and sorted(layer.collect()) == sorted(wanted)
+
+
 def test_aggregates_are_partial_before_the_shuffle(spark, sf0001):
     text = plan_text(detection.tumbling_alerts_job(spark, sf0001))
     assert text.count("HashAggregate") >= 2 and "partial_max" in text
