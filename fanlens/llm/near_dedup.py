@@ -8,13 +8,12 @@ signatures then agree on a register with the probability Jaccard similarity of
 the documents. A shingle stops once it can no longer be first anywhere.
 
 Registers are grouped into bands. Documents that agree on a band meet in a
-bucket, where all of them are compared with up to 16 pivots instead of with each
-other. Signatures rule out most unlike pairs. Each text is verified against its
-likeliest pivot first, then against likely pivots of other classes. Texts unlike
-all pivots meet again with new ones, in smaller buckets that further registers
-split, until every text has joined a pivot's class or been a pivot. A link needs
-an exact Jaccard similarity at or above the threshold, computed from the whole
-texts. Linked documents form classes.
+bucket. Each text is first verified against the likeliest of up to 16 pivots per
+bucket, which joins most of a large group. Then all texts that share a bucket but
+not a class are compared, so every pair that the bands bring together is either
+joined or checked. Signatures rule out most unlike pairs. A link needs an exact
+Jaccard similarity at or above the threshold, computed from the whole texts.
+Linked documents form classes.
 """
 
 from __future__ import annotations
@@ -40,15 +39,16 @@ class Sketch(NamedTuple):
     rows: int = 5
 
 
-#: Texts of a bucket that all its other texts are compared with in one round.
+#: Texts of a bucket that all its other texts are compared with first.
 _PIVOTS = 16
-#: Registers that split the remaining buckets in each round.
-_SPLIT = 2
+#: Texts of a large bucket that are compared with as many others at a time.
+_BLOCK = 256
 #: Pairs go unverified if their signatures agree this many standard deviations less than the threshold.
 _APART = 5.0
 #: Words hashed at a time; a longer document is one piece of its own.
 _PIECE_WORDS = 400_000
 _CACHED_WORDS = 500_000
+_CACHED_SHINGLES = 2_000_000
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -172,18 +172,21 @@ def band_keys(docs: DataFrame, id_col: str, text_col: str, sketch: Sketch) -> Da
     return rows.mapInArrow(hashed, f"id {kind}, node binary, bands array<bigint>, signature binary")
 
 
-def _compared(members: DataFrame, sketch: Sketch) -> DataFrame:
-    """Each member with the pivots of its bucket that its signature doesn't rule out.
+def _most_apart(sketch: Sketch) -> tuple[float, int]:
+    """Registers that may differ in a similar pair, and those up to which a pair is clearly similar."""
+    registers = sketch.bands * sketch.rows
+    spread = (sketch.similarity * (1 - sketch.similarity) / registers) ** 0.5
+    return registers * (1 - sketch.similarity + _APART * spread), int(registers * (1 - sketch.similarity - spread))
+
+
+def _likeliest_pivots(members: DataFrame, sketch: Sketch) -> DataFrame:
+    """node and to: the pivot of its bucket that is likeliest to be similar, with the registers that differ.
 
-    ``likely`` holds them with the number of registers that differ; pivots that are
-    clearly similar all get the same number. Of two pivots, only the later one lists
-    the other. ``waiting`` members are no pivots themselves,
-    and keep their signature for another round.
+    Pivots that are clearly similar all get the same number, and the first of them
+    is taken. A pivot is only compared with those before it.
     """
     registers = sketch.bands * sketch.rows
-    spread = (sketch.similarity * (1 - sketch.similarity) / registers) ** 0.5
-    most = registers * (1 - sketch.similarity + _APART * spread)
-    sure = int(registers * (1 - sketch.similarity - spread))
+    most, sure = _most_apart(sketch)
 
     def bytes_of(column: pa.Array, width: int) -> np.ndarray:
         return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, width)
@@ -199,21 +202,81 @@ def _compared(members: DataFrame, sketch: Sketch) -> DataFrame:
             itself = (bytes_of(batch.column("node"), 16)[row] == bytes_of(pivot, 16)).all(axis=1)
             place = counts.copy()
             place[row[itself]] = at[itself]
-            keep = (apart <= most) & (at < place[row])
-            ends = np.cumsum([0, *np.bincount(row[keep], minlength=len(counts))], dtype=np.int32)
-            found = pa.StructArray.from_arrays(
-                [pa.array(np.maximum(apart, sure)[keep], pa.int32()), pivot.filter(pa.array(keep))], ["apart", "pivot"]
-            )
-            columns = [batch.column(name) for name in ("node", "band", "bucket", "signature")]
-            columns += [pa.array(place == counts), pa.ListArray.from_arrays(pa.array(ends), found)]
-            yield pa.RecordBatch.from_arrays(columns, ["node", "band", "bucket", "signature", "waiting", "likely"])
-
-    rows = members.select("node", "band", "bucket", "signature", "pivots").mapInArrow(
-        near,
-        "node binary, band int, bucket bigint, signature binary, waiting boolean, "
-        "likely array<struct<apart: int, pivot: binary>>",
+            keep = np.flatnonzero((apart <= most) & (at < place[row]))
+            apart = np.maximum(apart, sure)
+            keep = keep[np.lexsort((at[keep], apart[keep], row[keep]))]
+            keep = keep[np.unique(row[keep], return_index=True)[1]]
+            to = pa.StructArray.from_arrays([pa.array(apart[keep], pa.int32()), pivot.take(pa.array(keep))], ["apart", "other"])
+            yield pa.RecordBatch.from_arrays([batch.column("node").take(pa.array(row[keep])), to], ["node", "to"])
+
+    rows = members.select("node", "signature", "pivots")
+    return rows.mapInArrow(near, "node binary, to struct<apart: int, other: binary>")
+
+
+def _between_classes(
+    shared: DataFrame, signatures: DataFrame, roots: DataFrame, sketch: Sketch, likeliest: bool
+) -> DataFrame:
+    """node and to: texts of one bucket but of different classes that signatures don't rule out.
+
+    All such pairs are compared. Members of a bucket's largest class only meet the
+    others, so a large class costs no more than its size. Blocks of texts meet
+    blocks, which spreads a large bucket over many tasks. With ``likeliest``, a text
+    gets only its likeliest partner in each block.
+    """
+    registers = sketch.bands * sketch.rows
+    most, _ = _most_apart(sketch)
+    labelled = shared.join(roots, "node", "left").select("node", "bucket", F.coalesce("root", "node").alias("root"))
+    mixed = (
+        labelled.groupBy("bucket", "root")
+        .agg(F.count("*").alias("n"))
+        .groupBy("bucket")
+        .agg(F.max(F.struct("n", "root")).alias("main"), F.sum("n").alias("n"))
+        .filter("main.n < n")
+        .select(
+            "bucket",
+            F.col("main.root").alias("main"),
+            F.ceil(F.col("n") / _BLOCK).alias("blocks"),
+            F.ceil((F.col("n") - F.col("main.n")) / _BLOCK).alias("other_blocks"),
+        )
+    )
+    members = labelled.join(mixed, "bucket").join(signatures, "node")
+    packed = F.collect_list(F.struct("node", "root", "signature"))
+    place = F.xxhash64("node")
+    blocks = members.groupBy("bucket", F.pmod(place, "blocks").alias("block")).agg(packed.alias("right"))
+    others = (
+        members.filter("root <> main")
+        .groupBy("bucket", "blocks", F.pmod(place, "other_blocks").alias("other_block"))
+        .agg(packed.alias("left"))
+        .select("bucket", "left", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).alias("block"))
+    )
+
+    def unpacked(texts: pa.StructScalar) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        node, root, signature = texts.values.flatten()
+        signs = np.frombuffer(b"".join(signature.to_pylist()), np.uint8).reshape(-1, registers)
+        return node, np.array(root.to_pylist(), object), signs
+
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for left, right in zip(batch.column("left"), batch.column("right"), strict=True):
+                (nodes, roots, signs), (other_nodes, other_roots, other_signs) = unpacked(left), unpacked(right)
+                apart = (signs[:, None] != other_signs[None]).view(np.uint8).sum(axis=2, dtype=np.int32)
+                apart[roots[:, None] == other_roots[None]] = registers + 1
+                if likeliest:
+                    i, j = np.arange(len(nodes)), apart.argmin(axis=1)
+                    fits = apart[i, j] <= most
+                    i, j = i[fits], j[fits]
+                else:
+                    i, j = np.nonzero(apart <= most)
+                if len(i):
+                    to = [pa.array(apart[i, j], pa.int32()), other_nodes.take(pa.array(j))]
+                    pairs = [nodes.take(pa.array(i)), pa.StructArray.from_arrays(to, ["apart", "other"])]
+                    yield pa.RecordBatch.from_arrays(pairs, ["node", "to"])
+
+    return (
+        others.join(blocks, ["bucket", "block"])
+        .select("left", "right")
+        .mapInArrow(near, "node binary, to struct<apart: int, other: binary>")
     )
-    return rows.filter("waiting OR size(likely) > 0").withColumn("signature", F.when(F.col("waiting"), F.col("signature")))
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, sketch: Sketch) -> DataFrame:
@@ -222,21 +285,26 @@ def _similar(pairs: DataFrame, texts: DataFrame, sketch: Sketch) -> DataFrame:
 
     def verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hash_of = WordHashes().__getitem__
+        sets: dict[bytes, np.ndarray] = {}
+        held = 0
 
         def shingle_set(text: bytes) -> np.ndarray:
-            words = np.fromiter(map(hash_of, text.lower().split()), np.uint64)
-            return np.unique(shingles(words, sketch.words)[0])
+            nonlocal held
+            if text not in sets:
+                if held > _CACHED_SHINGLES:
+                    sets.clear()
+                    held = 0
+                words = np.fromiter(map(hash_of, text.lower().split()), np.uint64)
+                sets[text] = np.unique(shingles(words, sketch.words)[0])
+                held += len(sets[text])
+            return sets[text]
 
-        last, pivot_set = None, None
         for batch in batches:
             keep = []
             for node, pivot in zip(batch.column("node_text"), batch.column("pivot_text"), strict=True):
-                pivot = pivot.as_py()
-                if pivot != last:
-                    last, pivot_set = pivot, shingle_set(pivot)
-                own = shingle_set(node.as_py())
-                shared = len(np.intersect1d(own, pivot_set, assume_unique=True))
-                keep.append(shared >= sketch.similarity * (len(own) + len(pivot_set) - shared) and shared > 0)
+                own, other = shingle_set(node.as_py()), shingle_set(pivot.as_py())
+                shared = len(np.intersect1d(own, other, assume_unique=True))
+                keep.append(shared >= sketch.similarity * (len(own) + len(other) - shared) and shared > 0)
             yield batch.select(["node", "pivot"]).filter(pa.array(keep, pa.bool_()))
 
     return sides.select("node", "pivot", "node_text", "pivot_text").mapInArrow(verified, "node binary, pivot binary")
@@ -256,6 +324,11 @@ def _crowded(members: DataFrame, stored: Callable[[DataFrame, str], DataFrame],
     return members.join(stored(pivots.filter("n > 1").drop("n"), name), "bucket")
 
 
+def _likeliest(pairs: DataFrame) -> DataFrame:
+    """Each node with the likeliest of its partners."""
+    return pairs.groupBy("node").agg(F.min("to").alias("to")).select("node", F.col("to.other").alias("pivot"))
+
+
 def linked_classes(docs: DataFrame, sketches: DataFrame, text_col: str, sketch: Sketch, folder: str) -> DataFrame:
     """node and root of each text that is similar to another. ``folder`` takes each round's tables."""
     spark = docs.sparkSession
@@ -277,41 +350,19 @@ def linked_classes(docs: DataFrame, sketches: DataFrame, text_col: str, sketch:
         .dropDuplicates(["node"]),
         "texts",
     )
-    left = shared.join(signatures, "node")
-    found, number = None, 0
-    while True:
-        compared = stored(_compared(_crowded(left, stored, f"pivots-{number}"), sketch), f"compared-{number}")
-        pairs = compared.select("node", F.explode("likely").alias("to")).distinct()
-        if found is None:
-            # First each node's likeliest pivot, the least of those clearly similar: nodes of
-            # one class then mostly share it, and few pairs between classes are left.
-            pairs = stored(pairs, "pairs")
-            best = pairs.groupBy("node").agg(F.min("to").alias("to")).select("node", "to.pivot")
-            found = stored(_similar(best, texts, sketch), "best")
-            roots = classes(found, f"{folder}/best-roots")
-            labelled = stored(
-                pairs.select("node", "to.pivot")
-                .join(roots, "node", "left")
-                .join(roots.toDF("pivot", "pivot_root"), "pivot", "left")
-                .select("node", "pivot", F.coalesce(F.col("root") == F.col("pivot_root"), F.lit(False)).alias("joined")),
-                "labelled",
-            )
-            between = labelled.filter("NOT joined").select("node", "pivot").join(best, ["node", "pivot"], "left_anti")
-            new = stored(_similar(between, texts, sketch), "bridges")
-            settled = labelled.filter("joined").select("node", "pivot").unionByName(new)
-        else:
-            settled = new = stored(_similar(pairs.select("node", "to.pivot"), texts, sketch), f"links-{number}")
-        found = found.unionByName(new)
-        settled = settled.groupBy("node").agg(F.collect_set("pivot").alias("settled"))
-        like = F.coalesce(F.arrays_overlap("likely.pivot", "settled"), F.lit(False))
-        place = (F.col("band") * sketch.rows + sketch.rows + _SPLIT * number) % (sketch.bands * sketch.rows - _SPLIT)
-        split = F.xxhash64("bucket", F.substring("signature", place + 1, F.lit(_SPLIT)))
-        unlike = compared.filter("waiting").join(settled, "node", "left").filter(~like)
-        placed = stored(unlike.select("node", "band", split.alias("bucket"), "signature"), f"left-{number}")
-        crowded = placed.groupBy("bucket").count().filter("count > 1")
-        if crowded.isEmpty():
-            return classes(found, f"{folder}/roots")
-        left, number = placed, number + 1
+    # First each text's likeliest pivot: texts of one class mostly share it.
+    pivots = _crowded(shared.join(signatures, "node"), stored, "pivots")
+    found = stored(_similar(_likeliest(_likeliest_pivots(pivots, sketch)), texts, sketch), "pivot-links")
+    # Then the likeliest text of another class, which leaves few classes that can still be linked.
+    roots = classes(found, f"{folder}/pivot-roots")
+    closest = _likeliest(_between_classes(shared, signatures, roots, sketch, likeliest=True))
+    found = found.unionByName(stored(_similar(closest, texts, sketch), "closest-links"))
+    # Last all pairs between the classes that are left.
+    roots = classes(found, f"{folder}/closest-roots")
+    pairs = _between_classes(shared, signatures, roots, sketch, likeliest=False)
+    pairs = pairs.select(F.least("node", "to.other").alias("node"), F.greatest("node", "to.other").alias("pivot"))
+    found = found.unionByName(stored(_similar(pairs.distinct(), texts, sketch), "other-links"))
+    return classes(found, f"{folder}/roots")
 
 
 def classes(edges: DataFrame, folder: str) -> DataFrame:

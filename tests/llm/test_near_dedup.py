@@ -23,3 +23,12 @@ def test_a_chain_of_links_joins_texts_whose_pivots_differ(spark):
     chain = [" ".join(words[8 * i : 8 * i + 200]) for i in range(30)]
     docs = spark.createDataFrame(list(enumerate(chain)), "doc_id int, text string")
     assert {(r.class_id, r.class_size) for r in near_dedup.near_duplicates(docs).collect()} == {(0, 30)}
+
+
+def test_an_edited_copy_of_one_copy_joins_a_group_of_thousands(spark):
+    """Each further edited text is 0.82 similar to one copy and less than 0.8 to all others."""
+    base = prose(4, 200).split()
+    copies = [[*base[: i % 160], f"edit{i}", *base[i % 160 + 1 :]] for i in range(2500)]
+    further = [[*copy[:180], *(f"more{i}x{k}" for k in range(15)), *copy[195:]] for i, copy in enumerate(copies[:150])]
+    docs = spark.createDataFrame(list(enumerate(map(" ".join, copies + further))), "doc_id int, text string")
+    assert {(r.class_id, r.class_size) for r in near_dedup.near_duplicates(docs).collect()} == {(0, 2650)}
