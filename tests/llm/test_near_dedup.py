@@ -32,3 +32,15 @@ def test_an_edited_copy_of_one_copy_joins_a_group_of_thousands(spark):
     further = [[*copy[:180], *(f"more{i}x{k}" for k in range(15)), *copy[195:]] for i, copy in enumerate(copies[:150])]
     docs = spark.createDataFrame(list(enumerate(map(" ".join, copies + further))), "doc_id int, text string")
     assert {(r.class_id, r.class_size) for r in near_dedup.near_duplicates(docs).collect()} == {(0, 2650)}
+
+
+def test_pairs_are_found_among_many_texts_with_a_long_shared_passage(spark):
+    """All texts are 0.75 alike, and each of the first 200 is 0.83 similar to the one 1,000 places on."""
+    passage = prose(5, 171).split()
+    texts = []
+    for i in range(1200):
+        own = [f"own{i % 1000}x{k}" for k in range(11)]
+        texts.append(" ".join([*passage, *own, *(f"rest{i}x{k}" for k in range(18))]))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = {r.id: (r.class_id, r.class_size) for r in near_dedup.near_duplicates(docs).collect()}
+    assert found == {i: (i % 1000, 2 if i % 1000 < 200 else 1) for i in range(1200)}
