@@ -37,8 +37,8 @@ _LEFT, _RIGHT = ".,;:?\"'()[]{}<>*#%&|-_=", ".,;:?\"'()[]{}<>*#%&|-_=!$@+"
 _CACHED_TOKENS = 300_000
 #: Longest words that near copies of a text are known by.
 _FAMILY = 3
-#: Log odds that a word needs, one standard error deducted.
-_DECISIVE = 1.2
+#: Log odds that a word needs, and those of a stem, which takes in unrelated words too.
+_DECISIVE, _DECISIVE_STEM = 1.2, 3.0
 _LETTERS = 27
 #: Numbers of first letters by which inflected forms of a word are known.
 _STEMS = range(3, 8)
@@ -47,15 +47,14 @@ _STEMS = range(3, 8)
 class Training(NamedTuple):
     """``rows``: labelled documents to learn from at most, chosen by a hash of their id.
 
-    A word counts if ``support`` documents and the share ``coverage`` of the toxic
-    ones hold it, of which the share ``clean`` at most is not toxic. ``words``
-    bounds the lexicon.
+    A word counts if ``support`` toxic documents hold it, and more of them than
+    chance explains: ``chance`` bounds the number of words expected to pass though
+    they have nothing to do with toxicity. ``words`` bounds the lexicon.
     """
 
     rows: int = 20_000
     support: int = 4
-    coverage: float = 0.03
-    clean: float = 0.01
+    chance: float = 0.05
     words: int = 10_000
 
 
@@ -184,25 +183,34 @@ def learn(labelled: DataFrame, costs: np.ndarray, training: Training = Training(
         .persist()
     )
     documents, toxic = families.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
-    least = max(training.support, training.coverage * toxic)
-    counted = (
+    rate = (toxic + 0.5) / (documents + 1)
+    held = (
         families.select("toxic", F.explode("words").alias("word"))
         .groupBy("word")
         .agg(F.sum("toxic").alias("bad"), F.count("*").alias("n"))
-        .filter((F.col("bad") >= least) & (F.col("n") - F.col("bad") <= training.clean * F.col("n")))
-        .orderBy(F.desc(F.col("bad") / F.col("n")), F.desc("bad"), "word")
+        .filter(F.col("n") >= training.support)
+        .persist()
+    )
+    # Chernoff's bound: so many toxic documents among n have at most the chance exp(-surprise).
+    bad, clean = F.col("bad"), F.col("n") - F.col("bad")
+    surprise = bad * F.log(bad / (F.col("n") * rate)) + F.when(
+        clean > 0, clean * F.log(clean / (F.col("n") * (1 - rate)))
+    ).otherwise(0.0)
+    counted = (
+        held.filter((bad >= training.support) & (bad > rate * F.col("n")))
+        .filter(surprise > math.log(max(held.count(), 1) / training.chance))
+        .filter(
+            F.log((bad + 0.5) / (clean + 0.5)) > F.when(F.endswith("word", F.lit("*")), _DECISIVE_STEM).otherwise(_DECISIVE)
+        )
+        .orderBy(F.desc(surprise), "word")
         .limit(training.words)
         .collect()
     )
+    held.unpersist()
     families.unpersist()
     prior = math.log((toxic + 0.5) / (documents - toxic + 0.5)) if documents else -2.0
-    weights = {}
-    for word, bad, n in counted:
-        odds = math.log((bad + 0.5) / (n - bad + 0.5))
-        error = math.sqrt(1 / (bad + 0.5) + 1 / (n - bad + 0.5))
-        # Only words that surely settle the matter count: weak evidence adds up in long texts.
-        if odds - error > _DECISIVE:
-            weights[word] = odds - prior
+    # Only words that settle the matter count: weak evidence adds up in long texts.
+    weights = {word: math.log((bad + 0.5) / (n - bad + 0.5)) - prior for word, bad, n in counted}
     return Lexicon(min(prior, -1.0), weights)
 
 

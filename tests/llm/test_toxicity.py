@@ -33,3 +33,17 @@ def test_unseen_disguises_are_scored_and_clean_texts_left_alone(spark, costs):
     ]
     scored = toxicity.score(spark.createDataFrame(texts, "doc_id int, text string"), costs, lexicon).collect()
     assert {r.id: r.score >= 0.7 for r in scored} == {1: True, 2: True, 3: False, 4: False, 5: False, 6: False}
+
+
+def test_rare_insults_are_learned_despite_wrong_labels(spark, costs):
+    """200 insults, each in 15 of 15,000 texts; one toxic text in 50 is labelled clean."""
+    pick = random.Random(8)
+    insults = ["".join(pick.choices("bcdfghjklmnpqrstvwxz", k=9)) for _ in range(200)]
+    rows = [(f"{prose(i, 15)} {insults[i % 200]}", int(i % 50 != i // 200)) for i in range(3000)]
+    rows += [(prose(i, 15), 0) for i in range(3000, 15_000)]
+    lexicon = toxicity.learn(spark.createDataFrame(rows, "text string, toxic int"), costs)
+    texts = [(i, f"{prose(20_000 + i, 40)} {insults[i] if i < 200 else ''}") for i in range(600)]
+    found = toxicity.score(spark.createDataFrame(texts, "doc_id int, text string"), costs, lexicon).filter("score >= 0.7")
+    flagged = {r.id for r in found.collect()}
+    assert len(flagged & set(range(200))) >= 190
+    assert len(flagged - set(range(200))) <= 4
