@@ -47,3 +47,9 @@ def test_rare_insults_are_learned_despite_wrong_labels(spark, costs):
     flagged = {r.id for r in found.collect()}
     assert len(flagged & set(range(200))) >= 190
     assert len(flagged - set(range(200))) <= 4
+
+
+@pytest.mark.parametrize("end", ["", "\n", "\nnext line"])
+def test_spaced_words_are_read_on_a_line_of_their_own_in_long_texts(end):
+    text = f"{prose(30, 60)}\nd i e{end}"
+    assert "die" in toxicity.document_words(text, {"d i e": ("die",)} | dict.fromkeys(text.split(), ()))
