@@ -39,7 +39,7 @@ class UrlRule(NamedTuple):
 SPAM_RULES = [
     UrlRule(f"||{name}", "block")
     for name in (
-        "casino-*", "*-casino^", "free-bets^", "free-bets.", "poker-*", "adult-*", "xxx-*",
+        "casino-*", "*-casino^", "*-casino.", "free-bets^", "free-bets.", "poker-*", "adult-*", "xxx-*",
         "cheap-pills^", "cheap-pills.", "ads-track^", "ads-track.", "spam-farm^", "spam-farm.",
     )
 ]
@@ -77,12 +77,15 @@ def _token_counts(urls: DataFrame, tokens: Iterable[str]) -> dict[str, int]:
     return dict(found.join(F.broadcast(wanted), "token").groupBy("token").count().collect())
 
 
-def judge(urls: DataFrame, rules: list[UrlRule], id_col: str = "page_id", url_col: str = "url") -> DataFrame:
+def judge(urls: DataFrame, rules: list[UrlRule] | DataFrame, id_col: str = "page_id", url_col: str = "url") -> DataFrame:
     """One row per URL: id, host, path, the deciding ``pattern`` and its ``verdict``.
 
-    Both are null where no rule fits. The rules are shipped to every task, as
+    Both are null where no rule fits. ``rules`` may be a table with the columns
+    pattern, verdict and rank. The rules are shipped to every task, as
     filter lists of up to some 100,000 rules can be.
     """
+    if isinstance(rules, DataFrame):
+        rules = [UrlRule(*row) for row in rules.select(*UrlRule._fields).orderBy(*UrlRule._fields).collect()]
     host, path = url_parts(F.col(url_col))
     rows = urls.select(F.col(id_col).alias("id"), host.alias("host"), path.alias("path"))
     rows = rows.withColumn("url", F.concat("host", "path"))

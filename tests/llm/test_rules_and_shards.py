@@ -38,6 +38,13 @@ def test_url_verdicts(spark, tmp_path):
     assert found[12].verdict == found[14].verdict == "block" and found[0].verdict == "allow"
 
 
+def test_rules_from_a_table_and_hosts_that_end_in_casino(spark):
+    urls = spark.createDataFrame([(1, "http://best-casino.com/"), (2, "http://plain.org/")], "page_id int, url string")
+    table = spark.createDataFrame([("||plain.org^", "block", 0)], "pattern string, verdict string, rank int")
+    assert {r.id: r.verdict for r in url_rules.judge(urls, url_rules.SPAM_RULES).collect()} == {1: "block", 2: None}
+    assert {r.id: r.verdict for r in url_rules.judge(urls, table).collect()} == {1: None, 2: "block"}
+
+
 def test_rarest_token_indexes_a_rule():
     assert url_rules.literal_tokens("||example.net/en/") == {"example", "net", "en"}
     assert url_rules.literal_tokens("banner") == set()
