@@ -8,6 +8,8 @@ folders are fresh per run, under the cluster's shared checkpoint folder.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
