@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from fanlens.llm import (
     byte_bpe,
     exact_dedup,
+    html_text,
+    lexical_search,
     line_dedup,
     mixing,
     near_dedup,
@@ -22,6 +24,7 @@ from fanlens.llm import (
     shard_table,
     toxicity,
     url_rules,
+    whitening,
 )
 from fanlens.llm.text import table, text_or_empty
 
@@ -140,3 +143,22 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many copies of each document the training mix takes to meet its source's target."""
     mixed = mixing.mix(table(spark, tables_dir, "documents"))
     return mixed.select(F.col("id").alias("doc_id"), "size", "source_size", "target", "taken", "source", "copies")
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 best documents for each benchmark item, as candidates for contamination checks."""
+    docs, items = (table(spark, tables_dir, name) for name in ("documents", "benchmark"))
+    return lexical_search.search(docs, items).withColumnRenamed("query_id", "item_id")
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article text of every page."""
+    pages = table(spark, tables_dir, "pages").withColumn("page", F.struct("page_id", "url"))
+    text = html_text.main_text(pages, "page")
+    return text.select("id.page_id", "id.url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first eight whitened components of every embedding."""
+    whitened = whitening.whiten(table(spark, tables_dir, "embeddings"))
+    return whitened.withColumnRenamed("id", "vec_id").withColumn("deviation", F.col("deviation").try_cast("bigint"))
