@@ -217,8 +217,8 @@ def describe(pages: Sequence[Sequence[Block]]) -> np.ndarray:
 
     In order: words and link density of the block, of the one before and of
     the one after (0 words at the ends of a page); where the block stands (2 in
-    the part that the page marks as its article, 0 outside it, 1 if the page
-    marks none); whether it is beside the article; whether it is in a form.
+    the part that the page marks as its article, 0 outside it or in a part
+    beside it, 1 if the page marks none); whether it is in a form.
     """
     rows = []
     for blocks in pages:
@@ -226,9 +226,9 @@ def describe(pages: Sequence[Sequence[Block]]) -> np.ndarray:
         own = [(b.words, b.linked / b.words) for b in blocks]
         around = [(0, 0.0), *own, (0, 0.0)]
         for i, b in enumerate(blocks):
-            stands = 1 if not deepest else 2 * (b.depth == deepest)
-            rows.append((*own[i], *around[i], *around[i + 2], stands, b.beside, b.form))
-    return np.array(rows, float).reshape(-1, 9)
+            stands = 0 if b.beside or b.depth < deepest else 2 if deepest else 1
+            rows.append((*own[i], *around[i], *around[i + 2], stands, b.form))
+    return np.array(rows, float).reshape(-1, 8)
 
 
 def train(labelled: str = LABELLED_BLOCKS) -> Tree:

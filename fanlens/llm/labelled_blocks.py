@@ -165,6 +165,15 @@ LABELLED_BLOCKS = """
 
 1 6 0 0 0 0
 1 22 0 0 0 0
+1 2 0 0 0 0
+1 40 0 0 0 0
+1 3 0 0 0 0
+1 75 1 0 0 0
+1 4 0 0 0 0
+1 28 0 0 0 0
+1 1 0 0 0 0
+1 90 0 0 0 0
+1 2 0 0 0 0
 1 19 0 0 0 0
 1 31 2 0 0 0
 
