@@ -9,11 +9,13 @@ the documents. A shingle stops once it can no longer be first anywhere.
 
 Registers are grouped into bands. Documents that agree on a band meet in a
 bucket. Each text is first verified against the likeliest of up to 16 pivots per
-bucket, which joins most of a large group. Then all texts that share a bucket but
-not a class are compared, so every pair that the bands bring together is either
-joined or checked. Signatures rule out most unlike pairs. A link needs an exact
-Jaccard similarity at or above the threshold, computed from the whole texts.
-Linked documents form classes.
+bucket, which joins most of a large group. Texts that still share a bucket with
+another class are then compared by their rarest shingles: two texts can only be
+similar if they share one of the shingles that remain after the commonest ones,
+up to the similarity's share of a text's weight, are left out. Passages that
+many documents quote therefore bring no pairs together. A link needs an exact
+weighted Jaccard similarity at or above the threshold, computed from the whole
+texts. Linked documents form classes.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fanlens.llm.text import text_or_empty
@@ -41,14 +43,12 @@ class Sketch(NamedTuple):
 
 #: Texts of a bucket that all its other texts are compared with first.
 _PIVOTS = 16
-#: Texts of a large bucket that are compared with as many others at a time.
-_BLOCK = 256
 #: Pairs go unverified if their signatures agree this many standard deviations less than the threshold.
 _APART = 5.0
 #: Words hashed at a time; a longer document is one piece of its own.
 _PIECE_WORDS = 400_000
-_CACHED_WORDS = 500_000
-_CACHED_SHINGLES = 2_000_000
+_CACHED_WORDS = 200_000
+_CACHED_SHINGLES = 1_000_000
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -88,6 +88,13 @@ def shingles(words: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     return hashed, weights
 
 
+def shingle_set(text: bytes, hash_of, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The text's distinct shingles in ascending order, and their weights."""
+    keys, weights = shingles(np.fromiter(map(hash_of, text.lower().split()), np.uint64), length)
+    keys, first = np.unique(keys, return_index=True)
+    return keys, weights[first]
+
+
 def signatures(
     keys: np.ndarray, weights: np.ndarray, doc: np.ndarray, docs: int, registers: int
 ) -> np.ndarray:
@@ -213,70 +220,54 @@ def _likeliest_pivots(members: DataFrame, sketch: Sketch) -> DataFrame:
     return rows.mapInArrow(near, "node binary, to struct<apart: int, other: binary>")
 
 
-def _between_classes(
-    shared: DataFrame, signatures: DataFrame, roots: DataFrame, sketch: Sketch, likeliest: bool
-) -> DataFrame:
-    """node and to: texts of one bucket but of different classes that signatures don't rule out.
+def _between_classes(texts: DataFrame, stored: Callable[[DataFrame, str], DataFrame], sketch: Sketch) -> DataFrame:
+    """node, root, other and other_root: texts of different classes that may be similar, and the shingles they share.
 
-    All such pairs are compared. Members of a bucket's largest class only meet the
-    others, so a large class costs no more than its size. Blocks of texts meet
-    blocks, which spreads a large bucket over many tasks. With ``likeliest``, a text
-    gets only its likeliest partner in each block.
+    ``texts`` has node, root and text. A similar pair's rarest common shingle
+    leaves enough weight after it in both texts, where shingles are ordered
+    from rare to common. A shingle therefore only brings texts together in which
+    that weight suffices. Members of the class that holds a shingle most often only
+    meet the others, so a large class costs no more than its size.
     """
-    registers = sketch.bands * sketch.rows
-    most, _ = _most_apart(sketch)
-    labelled = shared.join(roots, "node", "left").select("node", "bucket", F.coalesce("root", "node").alias("root"))
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hash_of = WordHashes().__getitem__
+        for batch in batches:
+            sets = [shingle_set(text.as_py(), hash_of, sketch.words) for text in batch.column(2)]
+            ends = pa.array(np.cumsum([0, *(len(keys) for keys, _ in sets)]), pa.int32())
+            keys, weights = (np.concatenate(parts) for parts in zip(*sets, strict=True))
+            lists = [pa.ListArray.from_arrays(ends, pa.array(x)) for x in (keys.view(np.int64), weights)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], *lists], ["node", "root", "keys", "weights"])
+
+    lists = stored(texts.select("node", "root", "text").mapInArrow(
+        listed, "node binary, root binary, keys array<bigint>, weights array<double>"
+    ), "shingles")
+    size = F.aggregate("weights", F.lit(0.0), lambda total, w: total + w)
+    each = lists.select("node", "root", size.alias("size"), F.explode(F.arrays_zip("keys", "weights")).alias("s")).select(
+        "node", "root", "size", F.col("s.keys").alias("key"), F.col("s.weights").alias("weight")
+    )
+    holders = each.groupBy("key").agg(F.count("*").alias("holders")).filter("holders > 1")
+    # The weight from each shingle on, towards the common ones.
+    onwards = Window.partitionBy("node").orderBy(F.desc("holders"), "key")
+    left = each.join(holders, "key").withColumn("left", F.sum("weight").over(onwards))
+    telling = stored(left.filter(F.col("left") >= sketch.similarity * F.col("size")).drop("weight", "holders"), "telling")
     mixed = (
-        labelled.groupBy("bucket", "root")
+        telling.groupBy("key", "root")
         .agg(F.count("*").alias("n"))
-        .groupBy("bucket")
+        .groupBy("key")
         .agg(F.max(F.struct("n", "root")).alias("main"), F.sum("n").alias("n"))
         .filter("main.n < n")
-        .select(
-            "bucket",
-            F.col("main.root").alias("main"),
-            F.ceil(F.col("n") / _BLOCK).alias("blocks"),
-            F.ceil((F.col("n") - F.col("main.n")) / _BLOCK).alias("other_blocks"),
-        )
-    )
-    members = labelled.join(mixed, "bucket").join(signatures, "node")
-    packed = F.collect_list(F.struct("node", "root", "signature"))
-    place = F.xxhash64("node")
-    blocks = members.groupBy("bucket", F.pmod(place, "blocks").alias("block")).agg(packed.alias("right"))
-    others = (
-        members.filter("root <> main")
-        .groupBy("bucket", "blocks", F.pmod(place, "other_blocks").alias("other_block"))
-        .agg(packed.alias("left"))
-        .select("bucket", "left", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).alias("block"))
+        .select("key", F.col("main.root").alias("main"))
     )
-
-    def unpacked(texts: pa.StructScalar) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-        node, root, signature = texts.values.flatten()
-        signs = np.frombuffer(b"".join(signature.to_pylist()), np.uint8).reshape(-1, registers)
-        return node, np.array(root.to_pylist(), object), signs
-
-    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for left, right in zip(batch.column("left"), batch.column("right"), strict=True):
-                (nodes, roots, signs), (other_nodes, other_roots, other_signs) = unpacked(left), unpacked(right)
-                apart = (signs[:, None] != other_signs[None]).view(np.uint8).sum(axis=2, dtype=np.int32)
-                apart[roots[:, None] == other_roots[None]] = registers + 1
-                if likeliest:
-                    i, j = np.arange(len(nodes)), apart.argmin(axis=1)
-                    fits = apart[i, j] <= most
-                    i, j = i[fits], j[fits]
-                else:
-                    i, j = np.nonzero(apart <= most)
-                if len(i):
-                    to = [pa.array(apart[i, j], pa.int32()), other_nodes.take(pa.array(j))]
-                    pairs = [nodes.take(pa.array(i)), pa.StructArray.from_arrays(to, ["apart", "other"])]
-                    yield pa.RecordBatch.from_arrays(pairs, ["node", "to"])
-
-    return (
-        others.join(blocks, ["bucket", "block"])
-        .select("left", "right")
-        .mapInArrow(near, "node binary, to struct<apart: int, other: binary>")
+    others = stored(telling.join(mixed, "key").filter("root <> main"), "telling-others")
+    partners = telling.select("key", *[F.col(c).alias(f"other_{c}") for c in ("node", "root", "size", "left")])
+    share = sketch.similarity / (1 + sketch.similarity)
+    pairs = others.join(partners, "key").filter(
+        ((F.col("other_root") == F.col("main")) | (F.col("root") < F.col("other_root")))
+        & (F.least("left", "other_left") >= share * (F.col("size") + F.col("other_size")))
     )
+    pairs = pairs.withColumnRenamed("other_node", "other")
+    return pairs.groupBy("node", "root", "other", "other_root").agg(F.count("*").alias("shared"))
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, sketch: Sketch) -> DataFrame:
@@ -285,26 +276,26 @@ def _similar(pairs: DataFrame, texts: DataFrame, sketch: Sketch) -> DataFrame:
 
     def verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hash_of = WordHashes().__getitem__
-        sets: dict[bytes, np.ndarray] = {}
+        sets: dict[bytes, tuple[np.ndarray, np.ndarray]] = {}
         held = 0
 
-        def shingle_set(text: bytes) -> np.ndarray:
+        def set_of(node: bytes, text: pa.BinaryScalar) -> tuple[np.ndarray, np.ndarray]:
             nonlocal held
-            if text not in sets:
+            if node not in sets:
                 if held > _CACHED_SHINGLES:
                     sets.clear()
                     held = 0
-                words = np.fromiter(map(hash_of, text.lower().split()), np.uint64)
-                sets[text] = np.unique(shingles(words, sketch.words)[0])
-                held += len(sets[text])
-            return sets[text]
+                sets[node] = shingle_set(text.as_py(), hash_of, sketch.words)
+                held += len(sets[node][0])
+            return sets[node]
 
         for batch in batches:
             keep = []
-            for node, pivot in zip(batch.column("node_text"), batch.column("pivot_text"), strict=True):
-                own, other = shingle_set(node.as_py()), shingle_set(pivot.as_py())
-                shared = len(np.intersect1d(own, other, assume_unique=True))
-                keep.append(shared >= sketch.similarity * (len(own) + len(other) - shared) and shared > 0)
+            for node, pivot, node_text, pivot_text in zip(*batch.columns, strict=True):
+                (own, weights), (other, other_weights) = set_of(node.as_py(), node_text), set_of(pivot.as_py(), pivot_text)
+                _, at, _ = np.intersect1d(own, other, assume_unique=True, return_indices=True)
+                shared = weights[at].sum()
+                keep.append(shared >= sketch.similarity * (weights.sum() + other_weights.sum() - shared) and shared > 0)
             yield batch.select(["node", "pivot"]).filter(pa.array(keep, pa.bool_()))
 
     return sides.select("node", "pivot", "node_text", "pivot_text").mapInArrow(verified, "node binary, pivot binary")
@@ -337,31 +328,34 @@ def linked_classes(docs: DataFrame, sketches: DataFrame, text_col: str, sketch:
         frame.write.mode("overwrite").parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    nodes = sketches.groupBy("node").agg(F.first("bands").alias("bands"))
-    placed = nodes.select("node", F.posexplode("bands").alias("band", "bucket"))
+    nodes = stored(sketches.groupBy("node").agg(F.first("bands").alias("bands"), F.first("signature").alias("signature")), "nodes")
+    placed = nodes.select("node", "signature", F.posexplode("bands").alias("band", "bucket"))
     buckets = stored(placed.groupBy("bucket").count().filter("count > 1").select("bucket"), "buckets")
-    shared = stored(placed.join(buckets, "bucket", "left_semi"), "shared")
-    wanted = shared.select("node").distinct()
-    signatures = sketches.join(wanted, "node", "left_semi").groupBy("node").agg(F.first("signature").alias("signature"))
+    shared = stored(placed.drop("band").join(buckets, "bucket", "left_semi"), "shared")
     text = text_or_empty(text_col)
     texts = stored(
         docs.select(F.unhex(F.md5(text)).alias("node"), text.cast("binary").alias("text"))
-        .join(wanted, "node", "left_semi")
-        .dropDuplicates(["node"]),
+        .dropDuplicates(["node"])
+        .join(shared.select("node").distinct(), "node", "left_semi"),
         "texts",
     )
     # First each text's likeliest pivot: texts of one class mostly share it.
-    pivots = _crowded(shared.join(signatures, "node"), stored, "pivots")
-    found = stored(_similar(_likeliest(_likeliest_pivots(pivots, sketch)), texts, sketch), "pivot-links")
-    # Then the likeliest text of another class, which leaves few classes that can still be linked.
+    found = stored(_similar(_likeliest(_likeliest_pivots(_crowded(shared, stored, "pivots"), sketch)), texts, sketch), "pivot-links")
     roots = classes(found, f"{folder}/pivot-roots")
-    closest = _likeliest(_between_classes(shared, signatures, roots, sketch, likeliest=True))
-    found = found.unionByName(stored(_similar(closest, texts, sketch), "closest-links"))
-    # Last all pairs between the classes that are left.
-    roots = classes(found, f"{folder}/closest-roots")
-    pairs = _between_classes(shared, signatures, roots, sketch, likeliest=False)
-    pairs = pairs.select(F.least("node", "to.other").alias("node"), F.greatest("node", "to.other").alias("pivot"))
-    found = found.unionByName(stored(_similar(pairs.distinct(), texts, sketch), "other-links"))
+    # Then texts that share a bucket with another class.
+    labelled = shared.select("node", "bucket").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    open_buckets = labelled.groupBy("bucket").agg(F.min("root").alias("a"), F.max("root").alias("b")).filter("a <> b")
+    contested = labelled.join(open_buckets, "bucket", "left_semi").select("node", "root").distinct()
+    pairs = stored(_between_classes(texts.join(stored(contested, "contested"), "node"), stored, sketch), "pairs")
+    # One verified pair joins two classes, so the likeliest pair of a text and a class goes first.
+    best = pairs.groupBy("node", "other_root").agg(F.max_by("other", "shared").alias("pivot")).select("node", "pivot")
+    found = found.unionByName(stored(_similar(best, texts, sketch), "closest-links"))
+    roots = stored(classes(found, f"{folder}/closest-roots"), "joined")
+    for side in ("node", "other"):
+        pairs = pairs.join(roots.toDF(side, f"{side}_class"), side, "left")
+    apart = pairs.filter(F.coalesce("node_class", "node") != F.coalesce("other_class", "other"))
+    rest = apart.join(best.toDF("node", "other"), ["node", "other"], "left_anti")
+    found = found.unionByName(stored(_similar(rest.select("node", F.col("other").alias("pivot")), texts, sketch), "other-links"))
     return classes(found, f"{folder}/roots")
 
 
