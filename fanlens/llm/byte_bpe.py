@@ -27,7 +27,7 @@ SPLIT_PATTERN = (
 )
 _BYTE_CHARS = {b: chr(0x100 + b) for b in range(256)}
 #: Pre-tokens longer than this are encoded each time; the cache holds so many others.
-_CACHED_CHARS, _CACHED_PIECES = 64, 500_000
+_CACHED_CHARS, _CACHED_PIECES = 64, 150_000
 _ROWS_PER_BATCH = 256
 
 

@@ -10,12 +10,11 @@ the documents. A shingle stops once it can no longer be first anywhere.
 Registers are grouped into bands. Documents that agree on a band meet in a
 bucket. Each text is first verified against the likeliest of up to 16 pivots per
 bucket, which joins most of a large group. Texts that still share a bucket with
-another class are then compared by their rarest shingles: two texts can only be
-similar if they share one of the shingles that remain after the commonest ones,
-up to the similarity's share of a text's weight, are left out. Passages that
-many documents quote therefore bring no pairs together. A link needs an exact
-weighted Jaccard similarity at or above the threshold, computed from the whole
-texts. Linked documents form classes.
+another class are then compared by their rarest shingles: a similar pair must
+share one of the few that make up a fifth of a text's weight (a ninth for the
+smaller text). Passages that many documents quote therefore bring no pairs
+together. A link needs an exact weighted Jaccard similarity at or above the
+threshold, computed from the whole texts. Linked documents form classes.
 """
 
 from __future__ import annotations
@@ -25,6 +24,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -45,10 +45,8 @@ class Sketch(NamedTuple):
 _PIVOTS = 16
 #: Pairs go unverified if their signatures agree this many standard deviations less than the threshold.
 _APART = 5.0
-#: Words hashed at a time; a longer document is one piece of its own.
-_PIECE_WORDS = 400_000
-_CACHED_WORDS = 200_000
-_CACHED_SHINGLES = 1_000_000
+#: Bytes of text hashed at a time (a longer document is one piece of its own), and words within it.
+_PIECE_BYTES, _WORDS_AT_ONCE = 2_500_000, 500_000
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -59,40 +57,58 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-class WordHashes(dict):
-    """64-bit hashes by word, computed once per word."""
-
-    def __missing__(self, word: bytes) -> int:
-        import xxhash
-
-        value = xxhash.xxh3_64_intdigest(word)
-        if len(self) >= _CACHED_WORDS:
-            self.clear()
-        self[word] = value
-        return value
-
-
-def shingles(words: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and weight of each run of ``length`` words; a shorter text is one run."""
-    length = min(length, len(words))
-    if not length:
-        return words, np.zeros(0)
-    count = len(words) - length + 1
-    columns = [words[i : i + count] for i in range(length)]
-    hashed = np.zeros(count, np.uint64)
-    for column in columns:
-        hashed = _mix(hashed * np.uint64(31) + column + _GOLDEN)
-    weights = np.ones(count)
-    for i in range(1, length):
-        weights += ~np.any([columns[i] == column for column in columns[:i]], axis=0)
-    return hashed, weights
-
-
-def shingle_set(text: bytes, hash_of, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The text's distinct shingles in ascending order, and their weights."""
-    keys, weights = shingles(np.fromiter(map(hash_of, text.lower().split()), np.uint64), length)
-    keys, first = np.unique(keys, return_index=True)
-    return keys, weights[first]
+_LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
+_WHITE = np.isin(_LOWER, np.frombuffer(b" \t\n\v\f\r", np.uint8))
+#: A number for each byte, the same for both cases of A-Z and 0 for white space.
+_BYTE_NUMBERS = np.where(_WHITE, np.uint64(0), _mix(_LOWER.astype(np.uint64) + _GOLDEN))
+
+
+def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of all words of some texts in order, and how many words each text has."""
+    texts = texts.cast(pa.large_binary())
+    ends = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[ends[0] : ends[-1]]
+    ends = ends - ends[0]
+    solid = ~_WHITE[data]
+    begins = solid.copy()
+    begins[1:] &= ~solid[:-1]
+    first = ends[:-1][ends[:-1] < len(data)]
+    begins[first] = solid[first]
+    starts = np.flatnonzero(begins)
+    hashes = np.zeros(len(starts), np.uint64)
+    stops = np.append(starts[1:], len(data))
+    for at in range(0, len(starts), _WORDS_AT_ONCE):
+        part = slice(at, at + _WORDS_AT_ONCE)
+        start, stop = starts[at], stops[part][-1]
+        lengths = stops[part] - starts[part]
+        place = np.arange(stop - start) - np.repeat(starts[part] - start, lengths)
+        powers = np.multiply.accumulate(np.full(lengths.max(), _GOLDEN))
+        hashes[part] = np.add.reduceat(_BYTE_NUMBERS[data[start:stop]] * powers[place], starts[part] - start)
+    return _mix(hashes), np.diff(np.searchsorted(starts, ends))
+
+
+def shingles(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, weight and text number of each run of ``length`` words; a shorter text is one run.
+
+    The weight is the number of distinct words in the run.
+    """
+    words, counts = hashed_words(texts)
+    runs = np.where(counts > 0, np.maximum(counts - length + 1, 1), 0)
+    text = np.repeat(np.arange(len(counts)), runs)
+    ends = np.cumsum(counts)
+    at = np.arange(len(text)) + np.repeat(ends - counts - np.cumsum(runs) + runs, runs)
+    words = np.append(words, np.zeros(length, np.uint64))
+    keys, weights = np.zeros(len(text), np.uint64), np.zeros(len(text), np.int8)
+    columns: list[np.ndarray] = []
+    for i in range(length):
+        inside = at + i < ends[text]
+        column = np.where(inside, words[at + i], np.uint64(0))
+        keys = keys * _GOLDEN + column
+        for earlier in columns:
+            inside &= column != earlier
+        weights += inside
+        columns.append(column)
+    return _mix(keys), weights, text
 
 
 def signatures(
@@ -100,54 +116,50 @@ def signatures(
 ) -> np.ndarray:
     """The first shingle to arrive at each register of each document.
 
-    All shingles of the batch draw their next arrivals together. Those whose
-    time has passed their document's last first arrival drop out.
+    All shingles of the batch draw their next arrivals together, more of them
+    each time. Those whose time has passed their document's last first arrival
+    drop out.
     """
     first = np.full(docs * registers, np.inf)
     holder = np.zeros(docs * registers, np.uint64)
-    time, state = np.zeros(len(keys)), keys
+    time, state, draws = np.zeros(len(keys)), keys, 1
     while len(keys):
-        state = state + _GOLDEN
-        random = _mix(state)
-        time = time - np.log(((random >> np.uint64(11)).astype(np.float64) + 0.5) * 2.0**-53) / weights
-        place = doc * registers + (_mix(random + _GOLDEN) % np.uint64(registers)).astype(np.int64)
-        np.minimum.at(first, place, time)
-        won = time == first[place]
-        holder[place[won]] = keys[won]
+        steps = state[:, None] + _GOLDEN * np.arange(1, draws + 1, dtype=np.uint64)
+        random = _mix(steps)
+        waits = -np.log(((random >> np.uint64(11)).astype(np.float64) + 0.5) * 2.0**-53) / weights[:, None]
+        times = time[:, None] + np.cumsum(waits, axis=1)
+        place = doc[:, None] * registers + (_mix(random + _GOLDEN) % np.uint64(registers)).astype(np.int64)
+        np.minimum.at(first, place.ravel(), times.ravel())
+        row, column = np.nonzero(times == first[place])
+        holder[place[row, column]] = keys[row]
+        time, state = times[:, -1], steps[:, -1]
         going = time < first.reshape(docs, registers).max(axis=1)[doc]
         keys, state, weights, doc, time = (x[going] for x in (keys, state, weights, doc, time))
+        draws = min(2 * draws, 64)
     return holder.reshape(docs, registers)
 
 
-def _band_keys(texts: list[bytes], hash_of, sketch: Sketch) -> tuple[np.ndarray, np.ndarray]:
-    """Bucket keys, one per text and band, and the lowest byte of each register."""
-    parts = [
-        shingles(np.fromiter(map(hash_of, text.lower().split()), np.uint64), sketch.words) for text in texts
-    ]
-    counts = [len(hashed) for hashed, _ in parts]
-    doc = np.repeat(np.arange(len(texts)), counts)
-    found = signatures(
-        np.concatenate([p[0] for p in parts]),
-        np.concatenate([p[1] for p in parts]),
-        doc,
-        len(texts),
-        sketch.bands * sketch.rows,
-    ).reshape(len(texts), sketch.bands, sketch.rows)
-    keys = np.tile(np.arange(sketch.bands, dtype=np.uint64), (len(texts), 1))
+def _band_keys(texts: pa.Array, sketch: Sketch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which texts have words, their bucket keys, one per band, and the lowest byte of each register of all texts."""
+    keys, weights, text = shingles(texts, sketch.words)
+    found = signatures(keys, weights, text, len(texts), sketch.bands * sketch.rows)
+    found = found.reshape(len(texts), sketch.bands, sketch.rows)
+    buckets = np.tile(np.arange(sketch.bands, dtype=np.uint64), (len(texts), 1))
     for row in range(sketch.rows):
-        keys = _mix(keys * np.uint64(31) + found[:, :, row] + _GOLDEN)
-    return keys.view(np.int64), found.reshape(len(texts), -1).astype(np.uint8)
+        buckets = _mix(buckets * np.uint64(31) + found[:, :, row] + _GOLDEN)
+    full = np.bincount(text, minlength=len(texts)) > 0
+    return full, buckets[full].view(np.int64), found.reshape(len(texts), -1).astype(np.uint8)
 
 
-def _pieces(texts: list[bytes]) -> Iterator[tuple[int, int]]:
-    """Ranges of texts with about _PIECE_WORDS words (of six bytes) each."""
+def _pieces(texts: pa.Array) -> Iterator[tuple[int, int]]:
+    """Ranges of texts with about _PIECE_BYTES each."""
     start = size = 0
-    for i, text in enumerate(texts):
-        if size and size + len(text) > 6 * _PIECE_WORDS:
+    for i, length in enumerate(pc.binary_length(texts).to_pylist()):
+        if size and size + length > _PIECE_BYTES:
             yield start, i
             start, size = i, 0
-        size += len(text)
-    if texts:
+        size += length
+    if len(texts):
         yield start, len(texts)
 
 
@@ -162,15 +174,12 @@ def band_keys(docs: DataFrame, id_col: str, text_col: str, sketch: Sketch) -> Da
     )
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hash_of = WordHashes().__getitem__
         for batch in batches:
-            texts = batch.column(2).to_pylist()
-            for start, end in _pieces(texts):
-                keys, registers = _band_keys(texts[start:end], hash_of, sketch)
-                full = np.array([bool(text.strip()) for text in texts[start:end]])
-                ends = np.cumsum([0, *(full * sketch.bands)], dtype=np.int32)
-                lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(keys[full].ravel()))
+            for start, end in _pieces(batch.column(2)):
                 part = batch.slice(start, end - start)
+                full, keys, registers = _band_keys(part.column(2), sketch)
+                ends = np.cumsum([0, *(full * sketch.bands)], dtype=np.int32)
+                lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(keys.ravel()))
                 signature = pa.array([row.tobytes() for row in registers], pa.binary())
                 columns = [part.column(0), part.column(1), lists, signature]
                 yield pa.RecordBatch.from_arrays(columns, ["id", "node", "bands", "signature"])
@@ -220,30 +229,41 @@ def _likeliest_pivots(members: DataFrame, sketch: Sketch) -> DataFrame:
     return rows.mapInArrow(near, "node binary, to struct<apart: int, other: binary>")
 
 
-def _between_classes(texts: DataFrame, stored: Callable[[DataFrame, str], DataFrame], sketch: Sketch) -> DataFrame:
-    """node, root, other and other_root: texts of different classes that may be similar, and the shingles they share.
-
-    ``texts`` has node, root and text. A similar pair's rarest common shingle
-    leaves enough weight after it in both texts, where shingles are ordered
-    from rare to common. A shingle therefore only brings texts together in which
-    that weight suffices. Members of the class that holds a shingle most often only
-    meet the others, so a large class costs no more than its size.
-    """
+def _shingle_sets(texts: DataFrame, sketch: Sketch) -> DataFrame:
+    """node, keys and weights (the distinct shingles, ascending) and size (the sum of the weights) of node and text."""
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hash_of = WordHashes().__getitem__
         for batch in batches:
-            sets = [shingle_set(text.as_py(), hash_of, sketch.words) for text in batch.column(2)]
-            ends = pa.array(np.cumsum([0, *(len(keys) for keys, _ in sets)]), pa.int32())
-            keys, weights = (np.concatenate(parts) for parts in zip(*sets, strict=True))
-            lists = [pa.ListArray.from_arrays(ends, pa.array(x)) for x in (keys.view(np.int64), weights)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], *lists], ["node", "root", "keys", "weights"])
-
-    lists = stored(texts.select("node", "root", "text").mapInArrow(
-        listed, "node binary, root binary, keys array<bigint>, weights array<double>"
-    ), "shingles")
-    size = F.aggregate("weights", F.lit(0.0), lambda total, w: total + w)
-    each = lists.select("node", "root", size.alias("size"), F.explode(F.arrays_zip("keys", "weights")).alias("s")).select(
+            for start, end in _pieces(batch.column(1)):
+                part = batch.slice(start, end - start)
+                keys, weights, text = shingles(part.column(1), sketch.words)
+                keys = keys.view(np.int64)
+                order = np.lexsort((keys, text))
+                keys, weights, text = keys[order], weights[order], text[order]
+                new = np.append(True, (keys[1:] != keys[:-1]) | (text[1:] != text[:-1]))[: len(keys)]
+                keys, weights, text = keys[new], weights[new], text[new]
+                ends = pa.array(np.searchsorted(text, np.arange(end - start + 1)), pa.int32())
+                lists = [pa.ListArray.from_arrays(ends, pa.array(x)) for x in (keys, weights)]
+                size = pa.array(np.bincount(text, weights, end - start).astype(np.int64))
+                yield pa.RecordBatch.from_arrays([part.column(0), *lists, size], ["node", "keys", "weights", "size"])
+
+    return texts.select("node", "text").mapInArrow(
+        listed, "node binary, keys array<bigint>, weights array<tinyint>, size bigint"
+    )
+
+
+def _between_classes(sets: DataFrame, stored: Callable[[DataFrame, str], DataFrame], sketch: Sketch) -> DataFrame:
+    """node, root, other and other_root: texts of different classes that may be similar, and the shingles they share.
+
+    ``sets`` has the shingles and the root of each text. Shingles are ordered
+    from rare to common, so a similar pair's rarest common shingle leaves the
+    weight of all that the pair shares from there on, in both texts. A shingle
+    therefore only brings texts together in which that weight suffices. For the
+    smaller text of a pair it must suffice for a partner of the same size, so
+    only its first ninth counts at a similarity of 0.8. Members of the class that
+    holds a shingle most often only meet the others.
+    """
+    each = sets.select("node", "root", "size", F.explode(F.arrays_zip("keys", "weights")).alias("s")).select(
         "node", "root", "size", F.col("s.keys").alias("key"), F.col("s.weights").alias("weight")
     )
     holders = each.groupBy("key").agg(F.count("*").alias("holders")).filter("holders > 1")
@@ -259,46 +279,42 @@ def _between_classes(texts: DataFrame, stored: Callable[[DataFrame, str], DataFr
         .filter("main.n < n")
         .select("key", F.col("main.root").alias("main"))
     )
-    others = stored(telling.join(mixed, "key").filter("root <> main"), "telling-others")
-    partners = telling.select("key", *[F.col(c).alias(f"other_{c}") for c in ("node", "root", "size", "left")])
+    open_ = stored(telling.join(mixed, "key").withColumn("in_main", F.col("root") == F.col("main")).drop("main"), "open")
     share = sketch.similarity / (1 + sketch.similarity)
-    pairs = others.join(partners, "key").filter(
-        ((F.col("other_root") == F.col("main")) | (F.col("root") < F.col("other_root")))
+    smaller = open_.filter(F.col("left") >= 2 * share * F.col("size"))
+    larger = open_.select("key", *[F.col(c).alias(f"other_{c}") for c in ("node", "root", "size", "left", "in_main")])
+    similar = (
+        (F.struct("size", "node") < F.struct("other_size", "other_node"))
+        & (F.col("root") != F.col("other_root"))
         & (F.least("left", "other_left") >= share * (F.col("size") + F.col("other_size")))
     )
+    pairs = smaller.filter("NOT in_main").join(larger, "key").filter(similar)
+    pairs = pairs.unionByName(smaller.filter("in_main").join(larger.filter("NOT other_in_main"), "key").filter(similar))
     pairs = pairs.withColumnRenamed("other_node", "other")
     return pairs.groupBy("node", "root", "other", "other_root").agg(F.count("*").alias("shared"))
 
 
-def _similar(pairs: DataFrame, texts: DataFrame, sketch: Sketch) -> DataFrame:
-    """The pairs (node, pivot) whose texts are similar enough, by exact comparison."""
-    sides = pairs.join(texts.toDF("node", "node_text"), "node").join(texts.toDF("pivot", "pivot_text"), "pivot")
+def _similar(pairs: DataFrame, sets: DataFrame, sketch: Sketch) -> DataFrame:
+    """The pairs (node, other) whose texts are similar enough, by exact comparison of all their shingles."""
+    own = sets.select("node", "keys", "weights", "size")
+    other = sets.select(F.col("node").alias("other"), F.col("keys").alias("other_keys"), F.col("size").alias("other_size"))
+    sides = pairs.join(own, "node").join(other, "other")
+    # Texts whose sizes differ too much can't be similar.
+    least, most = F.least("size", "other_size"), F.greatest("size", "other_size")
+    sides = sides.filter(least >= sketch.similarity * most)
 
     def verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hash_of = WordHashes().__getitem__
-        sets: dict[bytes, tuple[np.ndarray, np.ndarray]] = {}
-        held = 0
-
-        def set_of(node: bytes, text: pa.BinaryScalar) -> tuple[np.ndarray, np.ndarray]:
-            nonlocal held
-            if node not in sets:
-                if held > _CACHED_SHINGLES:
-                    sets.clear()
-                    held = 0
-                sets[node] = shingle_set(text.as_py(), hash_of, sketch.words)
-                held += len(sets[node][0])
-            return sets[node]
-
         for batch in batches:
             keep = []
-            for node, pivot, node_text, pivot_text in zip(*batch.columns, strict=True):
-                (own, weights), (other, other_weights) = set_of(node.as_py(), node_text), set_of(pivot.as_py(), pivot_text)
-                _, at, _ = np.intersect1d(own, other, assume_unique=True, return_indices=True)
-                shared = weights[at].sum()
-                keep.append(shared >= sketch.similarity * (weights.sum() + other_weights.sum() - shared) and shared > 0)
-            yield batch.select(["node", "pivot"]).filter(pa.array(keep, pa.bool_()))
+            for keys, weights, size, other_keys, other_size in zip(*batch.columns[2:], strict=True):
+                keys, other_keys = (np.asarray(x.values) for x in (keys, other_keys))
+                at = np.minimum(np.searchsorted(other_keys, keys), len(other_keys) - 1)
+                shared = int(np.asarray(weights.values)[other_keys[at] == keys].sum(dtype=np.int64))
+                keep.append(shared >= sketch.similarity * (size.as_py() + other_size.as_py() - shared))
+            yield batch.select(["node", "other"]).filter(pa.array(keep, pa.bool_()))
 
-    return sides.select("node", "pivot", "node_text", "pivot_text").mapInArrow(verified, "node binary, pivot binary")
+    columns = ("node", "other", "keys", "weights", "size", "other_keys", "other_size")
+    return sides.select(*columns).mapInArrow(verified, "node binary, other binary")
 
 
 def _crowded(members: DataFrame, stored: Callable[[DataFrame, str], DataFrame], name: str) -> DataFrame:
@@ -317,7 +333,7 @@ def _crowded(members: DataFrame, stored: Callable[[DataFrame, str], DataFrame],
 
 def _likeliest(pairs: DataFrame) -> DataFrame:
     """Each node with the likeliest of its partners."""
-    return pairs.groupBy("node").agg(F.min("to").alias("to")).select("node", F.col("to.other").alias("pivot"))
+    return pairs.groupBy("node").agg(F.min("to").alias("to")).select("node", F.col("to.other").alias("other"))
 
 
 def linked_classes(docs: DataFrame, sketches: DataFrame, text_col: str, sketch: Sketch, folder: str) -> DataFrame:
@@ -333,30 +349,32 @@ def linked_classes(docs: DataFrame, sketches: DataFrame, text_col: str, sketch:
     buckets = stored(placed.groupBy("bucket").count().filter("count > 1").select("bucket"), "buckets")
     shared = stored(placed.drop("band").join(buckets, "bucket", "left_semi"), "shared")
     text = text_or_empty(text_col)
-    texts = stored(
+    texts = (
         docs.select(F.unhex(F.md5(text)).alias("node"), text.cast("binary").alias("text"))
         .dropDuplicates(["node"])
-        .join(shared.select("node").distinct(), "node", "left_semi"),
-        "texts",
+        .join(shared.select("node").distinct(), "node", "left_semi")
     )
+    sets = stored(_shingle_sets(texts, sketch), "sets")
     # First each text's likeliest pivot: texts of one class mostly share it.
-    found = stored(_similar(_likeliest(_likeliest_pivots(_crowded(shared, stored, "pivots"), sketch)), texts, sketch), "pivot-links")
+    found = stored(_similar(_likeliest(_likeliest_pivots(_crowded(shared, stored, "pivots"), sketch)), sets, sketch), "pivot-links")
     roots = classes(found, f"{folder}/pivot-roots")
     # Then texts that share a bucket with another class.
     labelled = shared.select("node", "bucket").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     open_buckets = labelled.groupBy("bucket").agg(F.min("root").alias("a"), F.max("root").alias("b")).filter("a <> b")
-    contested = labelled.join(open_buckets, "bucket", "left_semi").select("node", "root").distinct()
-    pairs = stored(_between_classes(texts.join(stored(contested, "contested"), "node"), stored, sketch), "pairs")
-    # One verified pair joins two classes, so the likeliest pair of a text and a class goes first.
-    best = pairs.groupBy("node", "other_root").agg(F.max_by("other", "shared").alias("pivot")).select("node", "pivot")
-    found = found.unionByName(stored(_similar(best, texts, sketch), "closest-links"))
+    contested = stored(labelled.join(open_buckets, "bucket", "left_semi").select("node", "root").distinct(), "contested")
+    pairs = stored(_between_classes(sets.join(contested, "node"), stored, sketch), "pairs")
+    # One verified pair joins two classes, so the likeliest pair of two classes goes first.
+    ends = F.least("root", "other_root"), F.greatest("root", "other_root")
+    best = pairs.groupBy(*ends).agg(F.max(F.struct("shared", "node", "other")).alias("best")).select("best.node", "best.other")
+    found = found.unionByName(stored(_similar(best, sets, sketch), "closest-links"))
     roots = stored(classes(found, f"{folder}/closest-roots"), "joined")
     for side in ("node", "other"):
         pairs = pairs.join(roots.toDF(side, f"{side}_class"), side, "left")
     apart = pairs.filter(F.coalesce("node_class", "node") != F.coalesce("other_class", "other"))
-    rest = apart.join(best.toDF("node", "other"), ["node", "other"], "left_anti")
-    found = found.unionByName(stored(_similar(rest.select("node", F.col("other").alias("pivot")), texts, sketch), "other-links"))
-    return classes(found, f"{folder}/roots")
+    rest = stored(apart.select("node", "other").join(best, ["node", "other"], "left_anti"), "rest")
+    if rest.isEmpty():
+        return roots
+    return classes(found.unionByName(stored(_similar(rest, sets, sketch), "other-links")), f"{folder}/roots")
 
 
 def classes(edges: DataFrame, folder: str) -> DataFrame:
