@@ -13,6 +13,7 @@ The same code runs on batch tables and on streams.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,7 +24,7 @@ from fanlens.functions.columns import duration_micros, duration_text, finite
 DEFAULT_KEYS = ("id", "agent")
 
 
-def _threshold(threshold: float | Column) -> Column:
+def limit_of(threshold: float | Column) -> Column:
     return threshold if isinstance(threshold, Column) else F.lit(float(threshold))
 
 
@@ -49,7 +50,7 @@ def range_alerts(
     ``threshold`` may be a Column over the key columns for per-tag limits.
     """
     grouped = df.groupBy(*keys).agg(*_range_aggs(time_col, value_col))
-    return grouped.filter(F.col("maxv") - F.col("minv") > _threshold(threshold)).select(
+    return grouped.filter(F.col("maxv") - F.col("minv") > limit_of(threshold)).select(
         "__time", *keys, "minv", "maxv"
     )
 
@@ -67,13 +68,48 @@ def windowed_ranges(
     Windows are epoch aligned: ``[start, start + size)`` with start a multiple
     of ``slide`` (default: tumbling, slide = size).
     """
-    size_text = duration_text(size)
-    if slide is None:
-        window = F.window(time_col, size_text)
-    else:
-        window = F.window(time_col, size_text, duration_text(slide))
+    return window_panes(pane_ranges(df, size, slide, keys, time_col, value_col), size, slide, keys)
+
+
+def pane_ranges(
+    df: DataFrame,
+    size: str | int = "30 seconds",
+    slide: str | int | None = None,
+    keys: Sequence[str] = DEFAULT_KEYS,
+    time_col: str = "__time",
+    value_col: str = "v",
+) -> DataFrame:
+    """Latest time, min and max value per (pane, keys).
+
+    A pane is the longest slice of time of which all windows are made; a
+    tumbling window is one pane. Each reading lies in one pane, so overlapping
+    windows don't multiply the readings. Panes of separate inputs can be put together later.
+    """
+    pane = math.gcd(duration_micros(size), duration_micros(size if slide is None else slide))
+    window = F.window(time_col, f"{pane} microseconds")
     grouped = df.groupBy(window.alias("_w"), *keys).agg(*_range_aggs(time_col, value_col))
-    return grouped.select(F.col("_w.start").alias("window_start"), "__time", *keys, "minv", "maxv")
+    return grouped.select(F.col("_w.start").alias("pane_start"), "__time", *keys, "minv", "maxv")
+
+
+def window_panes(
+    panes: DataFrame,
+    size: str | int = "30 seconds",
+    slide: str | int | None = None,
+    keys: Sequence[str] = DEFAULT_KEYS,
+    *more: Column,
+) -> DataFrame:
+    """Put panes together into windows: latest time, min and max value, and ``more`` aggregates.
+
+    Panes from one input that are whole windows already stay as they are.
+    """
+    if slide is None and not more:
+        return panes.withColumnRenamed("pane_start", "window_start")
+    window = F.window("pane_start", duration_text(size), duration_text(size if slide is None else slide))
+    grouped = panes.groupBy(window.alias("_w"), *keys).agg(
+        F.max("__time").alias("__time"), F.min("minv").alias("minv"), F.max("maxv").alias("maxv"), *more
+    )
+    names = [c for c in grouped.columns if c not in ("_w", "__time", *keys, "minv", "maxv")]
+    return grouped.select(F.col("_w.start").alias("window_start"), "__time", *keys, "minv", "maxv", *names)
 
 
 def tumbling_alerts(
@@ -90,7 +126,7 @@ def tumbling_alerts(
     that works batch by batch would miss it; ``sliding_alerts`` catches it.
     """
     ranges = windowed_ranges(df, size, None, keys, time_col, value_col)
-    return ranges.filter(F.col("maxv") - F.col("minv") > _threshold(threshold))
+    return ranges.filter(F.col("maxv") - F.col("minv") > limit_of(threshold))
 
 
 def sliding_alerts(
@@ -102,12 +138,10 @@ def sliding_alerts(
     time_col: str = "__time",
     value_col: str = "v",
 ) -> DataFrame:
-    """The range rule over sliding windows (each reading lies in size / slide
-    windows). Spark expands each row into its windows before the partial
-    aggregate, so the shuffle carries at most one row per window and key per
-    input partition."""
+    """The range rule over sliding windows. Each reading is aggregated once, into
+    its pane of time; only the panes are spread over the windows that hold them."""
     ranges = windowed_ranges(df, size, slide, keys, time_col, value_col)
-    return ranges.filter(F.col("maxv") - F.col("minv") > _threshold(threshold))
+    return ranges.filter(F.col("maxv") - F.col("minv") > limit_of(threshold))
 
 
 def sliding_variance_alerts(
@@ -128,7 +162,7 @@ def sliding_variance_alerts(
         F.count(v).alias("n"),
         F.var_samp(v).alias("variance"),
     )
-    return grouped.filter((F.col("n") >= 2) & (F.col("variance") > _threshold(threshold))).select(
+    return grouped.filter((F.col("n") >= 2) & (F.col("variance") > limit_of(threshold))).select(
         F.col("_w.start").alias("window_start"), "__time", *keys, "n", "variance"
     )
 
@@ -148,7 +182,7 @@ def alert_rate_by_tag_hour(
     groups = groups.filter(F.col("_n") > 0).select(
         F.date_trunc("hour", F.col("_w.start")).alias("hour"),
         keys[0],
-        (F.col("maxv") - F.col("minv") > _threshold(threshold)).cast("long").alias("_alert"),
+        (F.col("maxv") - F.col("minv") > limit_of(threshold)).cast("long").alias("_alert"),
     )
     out = groups.groupBy(keys[0], "hour").agg(
         F.count(F.lit(1)).alias("windows"), F.sum("_alert").alias("alerts")

@@ -24,14 +24,10 @@ from fanlens.functions.columns import (
     variant_type,
     wire_time,
 )
-from fanlens.schemas import ALERT_WIRE_DDL, EDGE_WIRE_DDL, READING_WIRE_DDL
 
 # Prefix the gateway puts before every tag name in its snapshots.
 SNAPSHOT_TAG_PREFIX = "Fan.Fans."
 
-_CORRUPT = {"columnNameOfCorruptRecord": "_corrupt"}
-
-
 def settled(df: DataFrame) -> DataFrame:
     """The same rows, with every column computed before any later filter.
 
@@ -52,6 +48,24 @@ def with_parsed(df: DataFrame, parsed: Column, name: str = "_p") -> DataFrame:
     return df.select("*", F.explode(F.array(parsed)).alias(name))
 
 
+def with_object(df: DataFrame, text: Column, fields: Sequence[str]) -> DataFrame:
+    """Add ``_p``: the fields of the JSON object that ``text`` is, as VARIANT; null for any other text.
+
+    JSON readers stop after the first value, so the text is read inside an
+    array whose last element holds the text's digest. Whatever follows an
+    object in the text breaks the array or adds elements, and no text contains
+    its own digest. The one parse gives both the fields and this proof.
+    """
+    digest = F.md5(text)
+    listed = F.concat(F.lit("["), text, F.lit(',{"_end":"'), digest, F.lit('"}]'))
+    columns = ", ".join(f"`{field}`: VARIANT" for field in fields)
+    values = F.from_json(listed, f"ARRAY<STRUCT<{columns}, _end: STRING>>", {"allowSingleQuotes": "false"})
+    single = (F.size("_values") == 2) & (F.get("_values", F.lit(1))["_end"] == digest)
+    return with_parsed(df, values, "_values").select(
+        *df.columns, F.when(single, F.get("_values", F.lit(0))).alias("_p")
+    )
+
+
 # ---------------------------------------------------------------- snapshots
 
 
@@ -116,41 +130,17 @@ def _field_text(parsed: Column, field: str, raw: Column) -> Column:
     )
 
 
-def _parse_edge(line: Column) -> Column:
-    return F.from_json(line, EDGE_WIRE_DDL, _CORRUPT)
-
-
-def _is_single(text: Column) -> Column:
-    """Whether a text is one JSON value, with nothing after it and no single quotes.
-
-    JSON readers stop after the first value. Inside an array that ends with the
-    text's length, trailing text either breaks the array or changes its elements.
-    """
-    end = F.char_length(text).cast("string")
-    listed = F.concat(F.lit("["), text, F.lit(","), end, F.lit("]"))
-    values = F.from_json(listed, "array<string>", {"allowSingleQuotes": "false"})
-    return F.coalesce((F.size(values) == 2) & (F.get(values, F.lit(1)) == end), F.lit(False))
-
-
-def _is_object(parsed: Column, text: Column) -> Column:
-    return parsed.isNotNull() & parsed["_corrupt"].isNull() & _is_single(text)
-
-
 def extract_json_fields(lines: DataFrame, fields: Sequence[str] = ("id", "v"), column: str = "line") -> DataFrame:
     """Each line's top-level ``id`` and ``v`` as text, never failing: a line
     that is not a JSON object, a missing field or JSON null gives ''."""
     keep = [c for c in lines.columns if c != column]
-    with_p = with_parsed(lines.select(*keep, F.col(column).alias("_raw")), _parse_edge(F.col("_raw")))
-    ok = _is_object(F.col("_p"), F.col("_raw"))
-    return with_p.select(
-        *keep,
-        *[F.when(ok, _field_text(F.col("_p"), f, F.col("_raw"))).otherwise(F.lit("")).alias(f) for f in fields],
-    )
+    with_p = with_object(lines.select(*keep, F.col(column).alias("_raw")), F.col("_raw"), fields)
+    return settled(with_p.select(*keep, *[_field_text(F.col("_p"), f, F.col("_raw")).alias(f) for f in fields]))
 
 
 def _finite_number(value: Column) -> tuple[Column, Column]:
     """(is a finite JSON number, its double) for a parsed VARIANT field."""
-    as_double = value.cast("string").cast("double")
+    as_double = value.cast("string").try_cast("double")
     ok = (
         value.isNotNull()
         & is_json_number(variant_type(value))
@@ -168,12 +158,12 @@ def classify_edge_lines(lines: DataFrame, column: str = "line") -> DataFrame:
     is a finite JSON number. Adds ``id``, ``v`` and ``reason`` (null when good).
     """
     text = F.regexp_replace(F.col(column), r"\s+$", "")
-    with_p = with_parsed(lines, _parse_edge(text))
+    with_p = with_object(lines, text, ("id", "v"))
     p = F.col("_p")
     id_ok = (variant_type(p["id"]) == "STRING") & (F.variant_get(p["id"], "$", "string") != "")
     v_ok, v_double = _finite_number(p["v"])
     reason = (
-        F.when(~_is_object(p, text) | p.isNull(), F.lit("json"))
+        F.when(p.isNull(), F.lit("json"))
         .when(~id_ok | id_ok.isNull(), F.lit("id"))
         .when(~v_ok | v_ok.isNull(), F.lit("v"))
     )
@@ -239,7 +229,7 @@ def message_fields(messages: DataFrame) -> DataFrame:
     """
     raw = F.col("value").cast("string")
     with_raw = messages.withColumn("_raw", raw)
-    with_p = with_parsed(with_raw, F.from_json(F.col("_raw"), READING_WIRE_DDL, _CORRUPT))
+    with_p = with_object(with_raw, F.col("_raw"), ("__time", "id", "v", "agent"))
     p = F.col("_p")
 
     def text_of(field: str) -> Column:
@@ -250,7 +240,7 @@ def message_fields(messages: DataFrame) -> DataFrame:
         *messages.columns,
         F.make_valid_utf8(F.col("_raw")).alias("text"),
         (F.col("_raw").isNull() | F.is_valid_utf8(F.col("_raw"))).alias("_utf8"),
-        _is_object(p, F.col("_raw")).alias("_object"),
+        p.isNotNull().alias("_object"),
         text_of("__time").alias("_time_text"),
         parse_wire_time(text_of("__time")).alias("_ts"),
         text_of("id").alias("_id"),
@@ -365,7 +355,7 @@ def decode_alert_messages(messages: DataFrame) -> DataFrame:
     'range' when ``minv`` or ``maxv`` is not a number; ``id`` and ``agent``
     may be null, as alert groups may have null keys."""
     raw = F.col("value").cast("string")
-    with_p = with_parsed(messages, F.from_json(raw, ALERT_WIRE_DDL, _CORRUPT))
+    with_p = with_object(messages, raw, ("__time", "id", "agent", "minv", "maxv"))
     p = F.col("_p")
 
     def text_of(field: str) -> Column:
@@ -376,7 +366,7 @@ def decode_alert_messages(messages: DataFrame) -> DataFrame:
 
     ts = parse_wire_time(text_of("__time"))
     reason = (
-        F.when(p.isNull() | p["_corrupt"].isNotNull(), F.lit("json"))
+        F.when(p.isNull(), F.lit("json"))
         .when(ts.isNull(), F.lit("time"))
         .when(number_of("minv").isNull() | number_of("maxv").isNull(), F.lit("range"))
     )

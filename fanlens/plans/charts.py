@@ -108,8 +108,8 @@ def distinct_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Sketch estimate of distinct finite values per tag (5% target error)."""
-    return metrics.approx_distinct_count(readings(spark, tables_dir), ("id",), "v", 0.05)
+    """Sketch estimate of distinct finite values per tag (2% target error)."""
+    return metrics.approx_distinct_count(readings(spark, tables_dir), ("id",), "v", 0.02)
 
 
 # Exact distinct finite values per tag; the estimate must stay near it.

@@ -9,11 +9,13 @@ folders are fresh per run, under the cluster's shared checkpoint folder.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from fanlens.operators import detect, ingest
+from fanlens.operators import ingest
+from fanlens.operators.archive import rebuild_readings
 from fanlens.schemas import (
     DISTINCT_READINGS_DDL,
     EDGE_LINE,
@@ -25,6 +27,7 @@ from fanlens.session import new_run_dir
 from fanlens.sources.files import read_batches, stream_table
 from fanlens.sources.tables import table_path, use_utc
 from fanlens.streaming import queries as q
+from fanlens.streaming.monitor import run_monitor
 
 ALERT_TOPIC = T.StructType([T.StructField("key", T.StringType()), T.StructField("value", T.StringType())])
 
@@ -56,27 +59,30 @@ def reading_topic_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return q.read_readings_table(spark, f"{run}/readings")
 
 
-def _run_window_alerts(
-    spark: SparkSession, tables_dir: str, run: str, size: str, slide: str | None
+def _run_detector(
+    spark: SparkSession,
+    tables_dir: str,
+    run: str,
+    size: str = "30 seconds",
+    slide: str | None = None,
+    publish: Callable[[DataFrame, int], None] | None = None,
 ) -> DataFrame:
-    ranges = q.window_ranges_stream(_accepted_stream(spark, tables_dir), size, slide)
-    q.run_to_end(q.start_alert_log(ranges, f"{run}/alert-log", f"{run}/cp-detector", 10.0))
-    return q.read_alert_table(spark, f"{run}/alert-log")
+    """Run the detector over the stored topic; returns its current alerts."""
+    readings = _accepted_stream(spark, tables_dir)
+    q.run_to_end(q.start_alert_feed(readings, f"{run}/detector", f"{run}/cp-detector", size, slide, 10.0, publish))
+    return q.read_alert_table(spark, f"{run}/detector")
 
 
 def tumbling_alert_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The detector on the live topic: 30-second windows, threshold 10; alerts
-    are published once each on the alerts topic with key '0'."""
+    """The detector on the live topic: 30-second windows, threshold 10. New and
+    changed alerts are published on the alerts topic while the stream runs."""
     run = new_run_dir(spark, "tumbling-alerts")
-    alerts = _run_window_alerts(spark, tables_dir, run, "30 seconds", None)
-    q.publish_alerts(alerts, f"{run}/alerts-topic", "0")
-    return alerts
+    return _run_detector(spark, tables_dir, run, publish=q.topic_publisher(f"{run}/alerts-topic"))
 
 
 def sliding_alert_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 15-second range rule sliding by 5 seconds on the live topic."""
-    run = new_run_dir(spark, "sliding-alerts")
-    return _run_window_alerts(spark, tables_dir, run, "15 seconds", "5 seconds")
+    return _run_detector(spark, tables_dir, new_run_dir(spark, "sliding-alerts"), "15 seconds", "5 seconds")
 
 
 def distinct_reading_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -118,28 +124,22 @@ def edge_line_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _alert_table_from_topic(spark: SparkSession, run: str, topic: str) -> DataFrame:
-    messages = spark.readStream.schema(ALERT_TOPIC).parquet(topic)
-    q.run_to_end(q.start_alert_ingest(messages, f"{run}/alert-table", f"{run}/alert-quarantine", f"{run}/cp-alerts"))
-    return q.read_alert_messages_table(spark, f"{run}/alert-table")
-
-
 def alert_table_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Detector alerts published on the alerts topic, then loaded from the
     topic into the typed alert table by field name."""
     run = new_run_dir(spark, "alert-table")
-    alerts = _run_window_alerts(spark, tables_dir, run, "30 seconds", None)
-    q.publish_alerts(alerts, f"{run}/alerts-topic", "0")
-    return _alert_table_from_topic(spark, run, f"{run}/alerts-topic")
+    _run_detector(spark, tables_dir, run, publish=q.topic_publisher(f"{run}/alerts-topic"))
+    messages = spark.readStream.schema(ALERT_TOPIC).parquet(f"{run}/alerts-topic")
+    q.run_to_end(q.start_alert_ingest(messages, f"{run}/alert-table", f"{run}/alert-quarantine", f"{run}/cp-alerts"))
+    return q.read_alert_messages_table(spark, f"{run}/alert-table")
 
 
 def alert_outbox_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One notification per detector alert, kept once per message id even when
-    the alerts are merged into the outbox again."""
+    """One notification per detector alert, with its current values."""
     run = new_run_dir(spark, "outbox")
-    alerts = _run_window_alerts(spark, tables_dir, run, "30 seconds", None)
-    q.merge_outbox(q.outbox_rows(alerts), f"{run}/outbox")
-    return q.merge_outbox(q.outbox_rows(alerts), f"{run}/outbox")
+    _run_detector(spark, tables_dir, run)
+    q.run_to_end(q.start_outbox(q.stream_alerts(spark, f"{run}/detector"), f"{run}/outbox", f"{run}/cp-outbox"))
+    return q.read_outbox(spark, f"{run}/outbox")
 
 
 def microbatch_alert_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -154,47 +154,30 @@ def microbatch_alert_stream_job(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def alert_console_preview_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Print each batch's updated alerts to the console; returns the alerts of
-    the same 30-second rule over the accepted messages."""
-    run = new_run_dir(spark, "preview")
-    q.run_to_end(q.start_alert_preview(_accepted_stream(spark, tables_dir), checkpoint=f"{run}/cp"))
-    raw = spark.read.parquet(table_path(tables_dir, "messages"))
-    return detect.tumbling_alerts(ingest.accepted_messages(ingest.classify_messages(raw)), "30 seconds", 10.0)
+    """Print each batch's new and changed alerts to the console; returns all current alerts."""
+    return _run_detector(spark, tables_dir, new_run_dir(spark, "preview"), publish=q.console_publisher())
 
 
 def telemetry_monitor_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole monitoring flow from one raw stream, one checkpoint per sink:
-    ORC archive, readings table and quarantine, detector and alert log, alerts
-    topic, alert table and notification outbox. Returns the alert log's
-    current alerts."""
+    archive, readings table and quarantine, detector, alerts topic, alert
+    table and notification outbox. Returns the current alerts."""
     run = new_run_dir(spark, "monitor")
-
-    def raw() -> DataFrame:
-        return stored_table_stream(spark, tables_dir, "messages", MESSAGE)
-
-    started = [
-        q.start_archive(raw(), f"{run}/archive", f"{run}/cp-archive"),
-        q.start_reading_ingest(raw(), f"{run}/readings", f"{run}/quarantine", f"{run}/cp-readings"),
-        q.start_alert_log(
-            q.window_ranges_stream(ingest.accepted_messages(ingest.classify_messages(raw())), "30 seconds"),
-            f"{run}/alert-log",
-            f"{run}/cp-detector",
-            10.0,
-        ),
-    ]
-    for query in started:
-        q.run_to_end(query)
-    alerts = q.read_alert_table(spark, f"{run}/alert-log")
-    q.publish_alerts(alerts, f"{run}/alerts-topic", "0")
-    _alert_table_from_topic(spark, run, f"{run}/alerts-topic")
-    q.merge_outbox(q.outbox_rows(alerts), f"{run}/outbox")
-    return alerts
+    run_monitor(stored_table_stream(spark, tables_dir, "messages", MESSAGE), run)
+    return q.read_alert_table(spark, f"{run}/detector")
 
 
 def closed_window_alerts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Alert notifications as a live feed would send them: 30-second windows
-    published once all their readings are in, however late those came."""
-    run = new_run_dir(spark, "closed-alerts")
-    alerts = _run_window_alerts(spark, tables_dir, run, "30 seconds", None)
-    sent = q.publish_alerts(alerts, f"{run}/alerts-topic", "0")
-    return sent.select("window_start", "id", "agent", "key", "value")
+    """The alert messages that hold once all readings are in, one per
+    30-second window, tag and agent."""
+    alerts = _run_detector(spark, tables_dir, new_run_dir(spark, "closed-alerts"))
+    return ingest.encode_alerts(alerts, "0", keep=q.ALERT_KEYS)
+
+
+def readings_rebuild_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The readings table made anew from the ORC archive of the raw topic, for
+    when the broker no longer holds the messages."""
+    run = new_run_dir(spark, "rebuild")
+    raw = stored_table_stream(spark, tables_dir, "messages", MESSAGE)
+    q.run_to_end(q.start_archive(raw, f"{run}/archive", f"{run}/cp"))
+    return rebuild_readings(q.read_archive(spark, f"{run}/archive"), f"{run}/readings")

@@ -82,14 +82,6 @@ DATASET_COLUMN = T.StructType(
     ]
 )
 
-# Wire schema of a reading message; parsed into VARIANT fields so that each
-# field's JSON type can be checked (a quoted number is text, not a number).
-READING_WIRE_DDL = "STRUCT<__time: VARIANT, id: VARIANT, v: VARIANT, agent: VARIANT, _corrupt: STRING>"
-EDGE_WIRE_DDL = "STRUCT<id: VARIANT, v: VARIANT, _corrupt: STRING>"
-ALERT_WIRE_DDL = (
-    "STRUCT<__time: VARIANT, id: VARIANT, agent: VARIANT, minv: VARIANT, maxv: VARIANT, _corrupt: STRING>"
-)
-
 # Tables written by the streaming sinks, batch folder column included, so that
 # a table with no rows yet reads back as empty with the right columns.
 READINGS_TABLE_DDL = (
@@ -100,8 +92,15 @@ ALERT_LOG_DDL = (
     "window_start TIMESTAMP, __time TIMESTAMP, id STRING, agent STRING, minv DOUBLE, maxv DOUBLE, "
     "window_date DATE, batch_id INT"
 )
+PANES_DDL = (
+    "pane_start TIMESTAMP, __time TIMESTAMP, id STRING, agent STRING, minv DOUBLE, maxv DOUBLE, hour INT, batch_id INT"
+)
+OUTBOX_DDL = (
+    "message_id STRING, window_start TIMESTAMP, id STRING, agent STRING, __time TIMESTAMP, minv DOUBLE, maxv DOUBLE, "
+    "recipient STRING, subject STRING, body STRING, window_date DATE, batch_id INT"
+)
 ENVELOPE_LOG_DDL = "id STRING, bucket TIMESTAMP, max__v DOUBLE, min__v DOUBLE, batch_id INT"
-DISTINCT_READINGS_DDL = "__time TIMESTAMP, id STRING, v DOUBLE, agent STRING, batch_id INT"
+DISTINCT_READINGS_DDL = "__time TIMESTAMP, id STRING, v DOUBLE, agent STRING, hour INT, batch_id INT"
 EDGE_READINGS_DDL = (
     "log_file STRING, line_no BIGINT, __time TIMESTAMP, id STRING, v DOUBLE, agent STRING, batch_id INT"
 )

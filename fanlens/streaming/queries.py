@@ -7,27 +7,27 @@ the alerts topic, loaded into the alert table and turned into notifications.
 
 Sinks write through ``foreachBatch`` into ``batch_id=<n>`` folders that a
 re-run of the same batch overwrites, so a restart from the checkpoint neither
-loses nor repeats rows. Aggregating queries run in update mode without a
-watermark by default, so no reading is ever dropped for lateness: each update
-of a window is logged and the table keeps the latest one per window, which
-is final because a window's range, latest time, max and min only grow. Pass
-``lateness`` to bound the state (RocksDB state store recommended at scale);
-readings later than that are then dropped by Spark.
+loses nor repeats rows.
+
+No query keeps stream state. Aggregates are stored per batch and put together
+when they are read, and what a batch must know of earlier ones it reads from
+the stored hours that its own readings fall in. So no reading is too late, and
+memory doesn't grow with the time that a stream has run.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from fanlens import schemas
-from fanlens.functions.columns import duration_text, finite, time_bucket
+from fanlens.functions.columns import duration_micros, finite, time_bucket
 from fanlens.operators import detect, ingest
 from fanlens.sources.files import BATCH_COL, read_batches, write_batch
 
@@ -39,18 +39,9 @@ def _start(
     sink: Callable[[DataFrame, int], None],
     checkpoint: str,
     trigger: dict | None = None,
-    output_mode: str = "append",
-    name: str | None = None,
 ) -> StreamingQuery:
-    writer = (
-        df.writeStream.foreachBatch(sink)
-        .outputMode(output_mode)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or DEFAULT_TRIGGER))
-    )
-    if name:
-        writer = writer.queryName(name)
-    return writer.start()
+    writer = df.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or DEFAULT_TRIGGER)).start()
 
 
 def run_to_end(query: StreamingQuery) -> None:
@@ -60,31 +51,23 @@ def run_to_end(query: StreamingQuery) -> None:
         raise RuntimeError(str(query.exception()))
 
 
-def read_latest(
-    spark: SparkSession,
-    log_path: str,
-    keys: Sequence[str],
-    schema: str | None = None,
-    since: str | dt.date | None = None,
-    until: str | dt.date | None = None,
-) -> DataFrame:
-    """The latest logged version of each key (highest batch id), optionally
-    only from the ``window_date`` partitions between two dates."""
+def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A batch-folder table with its batch ids; empty if nothing was written yet."""
     try:
-        log = (spark.read.schema(schema) if schema else spark.read).parquet(log_path)
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException:
-        if schema is None:
-            raise
-        log = spark.createDataFrame([], schema)
-    if since is not None:
-        log = log.where(F.col("window_date") >= F.lit(since).cast("date"))
-    if until is not None:
-        log = log.where(F.col("window_date") <= F.lit(until).cast("date"))
-    values = [c for c in log.columns if c not in keys and c not in (BATCH_COL, "window_date")]
-    latest = log.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("_v")
-    )
-    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+        return spark.createDataFrame([], schema)
+
+
+def _hour(ts: str) -> Column:
+    """Hours since the epoch, by which tables that later batches look into are partitioned."""
+    return F.floor(F.unix_seconds(ts) / F.lit(3600)).cast("int")
+
+
+def _hours_of(rows: DataFrame, around: int = 0) -> list[int]:
+    """The hours that some rows fall in, and so many before and after. One number per hour reaches the driver."""
+    hours = [row.hour for row in rows.select("hour").distinct().collect()]
+    return sorted({hour + i for hour in hours for i in range(-around, around + 1)})
 
 
 # ---------------------------------------------------------------- ingest
@@ -108,7 +91,7 @@ def start_reading_ingest(
         write_batch(ingest.rejected_messages(batch), quarantine_path, batch_id)
         batch.unpersist()
 
-    return _start(classified, sink, checkpoint, trigger, name=None)
+    return _start(classified, sink, checkpoint, trigger)
 
 
 def start_snapshot_ingest(
@@ -207,50 +190,101 @@ def start_edge_ingest(
 # ---------------------------------------------------------------- detectors
 
 
-def window_ranges_stream(
-    readings: DataFrame,
-    size: str | int = "30 seconds",
-    slide: str | int | None = None,
-    keys: Sequence[str] = ("id", "agent"),
-) -> DataFrame:
-    """Per event-time window and key: latest time, min and max (a stateful
-    streaming aggregate). Readings count however late they come."""
-    return detect.windowed_ranges(readings, size, slide, keys)
+ALERT_KEYS = ("window_start", "id", "agent")
 
 
-def start_alert_log(
-    ranges: DataFrame,
-    log_path: str,
+def start_alert_feed(
+    readings: DataFrame,
+    folder: str,
     checkpoint: str,
+    size: str | int = "30 seconds",
+    slide: str | int | None = None,
     threshold: float | Column = 10.0,
+    publish: Callable[[DataFrame, int], None] | None = None,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Log every update of an alerting window (update mode)."""
-    cond = F.col("maxv") - F.col("minv") > (threshold if isinstance(threshold, Column) else F.lit(threshold))
+    """The detector: after each batch, log and publish every alert that is new or has changed.
+
+    Readings count however late they come. Each batch stores the ranges of its
+    own readings under ``folder/panes``. Windows are put together from all
+    batches up to this one, and those whose range differs from the range
+    without this batch go to ``folder/alerts`` and to ``publish(alerts,
+    batch_id)``. A re-run of a batch finds the same alerts again, so a
+    publisher that replaces a batch's messages sends none twice.
+    """
+    around = 0 if slide is None else math.ceil(duration_micros(size) / duration_micros("1 hour"))
+    spark = readings.sparkSession
+    spark.createDataFrame([], schemas.ALERT_LOG_DDL).write.mode("append").partitionBy("window_date", BATCH_COL).parquet(
+        f"{folder}/alerts"
+    )
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        dated = batch.where(cond).withColumn("window_date", F.to_date("window_start"))
-        write_batch(dated, log_path, batch_id, ("window_date",))
+        panes = detect.pane_ranges(batch, size, slide).withColumn("hour", _hour("pane_start"))
+        write_batch(panes, f"{folder}/panes", batch_id, ("hour",))
+        stored = _stored(spark, f"{folder}/panes", schemas.PANES_DDL)
+        hours = _hours_of(stored.where(F.col(BATCH_COL) == batch_id), around)
+        known = stored.where(F.col("hour").isin(hours) & (F.col(BATCH_COL) <= batch_id))
+        earlier = [F.when(F.col(BATCH_COL) < batch_id, F.col(c)) for c in ("__time", "minv", "maxv")]
+        before = F.struct(F.max(earlier[0]), F.min(earlier[1]), F.max(earlier[2])).alias("_before")
+        ranges = detect.window_panes(known, size, slide, detect.DEFAULT_KEYS, before)
+        same = F.struct("__time", "minv", "maxv").eqNullSafe(F.col("_before"))
+        alerts = ranges.where((F.col("maxv") - F.col("minv") > detect.limit_of(threshold)) & ~same).drop("_before")
+        write_batch(alerts.withColumn("window_date", F.to_date("window_start")), f"{folder}/alerts", batch_id, ("window_date",))
+        if publish:
+            log = _stored(spark, f"{folder}/alerts", schemas.ALERT_LOG_DDL)
+            publish(log.where(F.col(BATCH_COL) == batch_id).drop("window_date", BATCH_COL), batch_id)
 
-    return _start(ranges, sink, checkpoint, trigger, output_mode="update")
+    return _start(readings, sink, checkpoint, trigger)
 
 
-ALERT_KEYS = ("window_start", "id", "agent")
+def topic_publisher(topic_path: str, key: str | Column = "0") -> Callable[[DataFrame, int], None]:
+    """Publishes alerts as messages on a topic kept in files; a re-run batch replaces its messages."""
+
+    def publish(alerts: DataFrame, batch_id: int) -> None:
+        write_batch(ingest.encode_alerts(alerts, key), topic_path, batch_id)
+
+    return publish
+
+
+def console_publisher(rows: int = 20) -> Callable[[DataFrame, int], None]:
+    """Prints each batch's new and changed alerts for an operator."""
+
+    def publish(alerts: DataFrame, batch_id: int) -> None:
+        print(f"Alerts of batch {batch_id}")
+        alerts.show(rows, truncate=False)
+
+    return publish
+
+
+def stream_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """The alerts that a detector logs in ``folder``, as a stream of new and changed ones."""
+    return spark.readStream.schema(schemas.ALERT_LOG_DDL).parquet(f"{folder}/alerts").drop("window_date", BATCH_COL)
+
+
+def _widest(alerts: DataFrame) -> DataFrame:
+    """One row per alert. A window's range and latest time only grow, so the widest is the newest."""
+    return alerts.groupBy(*ALERT_KEYS).agg(
+        F.max("__time").alias("__time"), F.min("minv").alias("minv"), F.max("maxv").alias("maxv")
+    )
 
 
 def read_alert_table(
     spark: SparkSession,
-    log_path: str,
+    folder: str,
     since: str | dt.date | None = None,
     until: str | dt.date | None = None,
 ) -> DataFrame:
-    """Current alerts: the latest logged version of each alerting window.
+    """Current alerts of the detector that works in ``folder``.
 
     The log is partitioned by window date; ``since`` and ``until`` (dates,
     both inclusive) read only those partitions.
     """
-    latest = read_latest(spark, log_path, ALERT_KEYS, schemas.ALERT_LOG_DDL, since, until)
-    return latest.select("window_start", "__time", "id", "agent", "minv", "maxv")
+    log = _stored(spark, f"{folder}/alerts", schemas.ALERT_LOG_DDL)
+    if since is not None:
+        log = log.where(F.col("window_date") >= F.lit(since).cast("date"))
+    if until is not None:
+        log = log.where(F.col("window_date") <= F.lit(until).cast("date"))
+    return _widest(log).select("window_start", "__time", "id", "agent", "minv", "maxv")
 
 
 def start_microbatch_alerts(
@@ -270,29 +304,6 @@ def start_microbatch_alerts(
     return _start(readings, sink, checkpoint, trigger or {"processingTime": every})
 
 
-def start_alert_preview(
-    readings: DataFrame,
-    size: str = "30 seconds",
-    threshold: float = 10.0,
-    rows: int = 20,
-    trigger: dict | None = None,
-    checkpoint: str | None = None,
-) -> StreamingQuery:
-    """Print each batch's updated tumbling-window alerts to the console."""
-    ranges = window_ranges_stream(readings, size)
-    alerts = ranges.where(F.col("maxv") - F.col("minv") > F.lit(threshold))
-    writer = (
-        alerts.writeStream.format("console")
-        .outputMode("update")
-        .option("numRows", str(rows))
-        .option("truncate", "false")
-        .trigger(**(trigger or DEFAULT_TRIGGER))
-    )
-    if checkpoint:
-        writer = writer.option("checkpointLocation", checkpoint)
-    return writer.start()
-
-
 # ---------------------------------------------------------------- readings views
 
 
@@ -303,15 +314,20 @@ def start_distinct_readings(
     keys: Sequence[str] = ("__time", "id", "v", "agent"),
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Keep the first copy of each reading; copies arriving later are dropped
-    whatever their lateness, so every key stays in state."""
+    """Keep the first copy of each reading, however late the others come.
+
+    A batch is compared with the stored readings of its own hours only.
+    """
     cols = list(keys)
-    distinct = readings.dropDuplicates(cols)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.select(*cols), out_path, batch_id)
+        stored = _stored(batch.sparkSession, out_path, schemas.DISTINCT_READINGS_DDL)
+        fresh = batch.select(*cols).dropDuplicates().withColumn("hour", _hour("__time"))
+        earlier = stored.where(F.col("hour").isin(_hours_of(fresh)) & (F.col(BATCH_COL) < batch_id)).alias("earlier")
+        same = [F.col(f"fresh.{c}").eqNullSafe(F.col(f"earlier.{c}")) for c in cols]
+        write_batch(fresh.alias("fresh").join(earlier, same, "left_anti"), out_path, batch_id, ("hour",))
 
-    return _start(distinct, sink, checkpoint, trigger)
+    return _start(readings, sink, checkpoint, trigger)
 
 
 def start_envelope(
@@ -321,88 +337,28 @@ def start_envelope(
     grain: str = "5 seconds",
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Per tag and bucket, the highest and lowest reading, kept current."""
+    """Per tag and bucket, the highest and lowest reading of each batch."""
     v = finite("v")
-    agg = readings.where(F.col("id").isNotNull()).groupBy(
-        "id", F.window("__time", duration_text(grain)).alias("_w")
-    ).agg(F.max(v).alias("max__v"), F.min(v).alias("min__v"))
-    out = agg.select("id", F.col("_w.start").alias("bucket"), "max__v", "min__v")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, log_path, batch_id)
+        named = batch.where(F.col("id").isNotNull())
+        ends = named.groupBy("id", time_bucket("__time", grain).alias("bucket")).agg(
+            F.max(v).alias("max__v"), F.min(v).alias("min__v")
+        )
+        write_batch(ends, log_path, batch_id)
 
-    return _start(out, sink, checkpoint, trigger, output_mode="update")
+    return _start(readings, sink, checkpoint, trigger)
 
 
 def read_envelope(spark: SparkSession, log_path: str) -> DataFrame:
-    """The live chart envelope: latest highs and lows per tag and bucket."""
-    return read_latest(spark, log_path, ("id", "bucket"), schemas.ENVELOPE_LOG_DDL).select(
-        "id", "bucket", "max__v", "min__v"
-    )
+    """The live chart envelope: highs and lows per tag and bucket over all batches so far."""
+    log = _stored(spark, log_path, schemas.ENVELOPE_LOG_DDL)
+    return log.groupBy("id", "bucket").agg(F.max("max__v").alias("max__v"), F.min("min__v").alias("min__v"))
 
 
 # ---------------------------------------------------------------- alerts out
 
 
-def _with_batch(schema: T.StructType) -> T.StructType:
-    return T.StructType(list(schema.fields) + [T.StructField(BATCH_COL, T.IntegerType())])
-
-
-def _existing(spark: SparkSession, path: str) -> tuple[DataFrame | None, int]:
-    """Rows of a batch-folder table and its next batch id; (None, 0) if absent."""
-    try:
-        table = spark.read.parquet(path)
-    except AnalysisException:
-        return None, 0
-    last = table.agg(F.max(BATCH_COL)).first()[0]
-    return table.drop(BATCH_COL), (0 if last is None else last + 1)
-
-
-def _same_dates(existing: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The rows of ``existing`` between the first and last window date of ``incoming``.
-
-    Both dates are scalar subqueries over the partition column, so only those
-    partitions are read.
-    """
-    first, last = (incoming.agg(end("window_date")).scalar() for end in (F.min, F.max))
-    return existing.where(F.col("window_date").between(first, last))
-
-
-def _latest(spark: SparkSession, path: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The newest version of each key in a batch-folder table whose rows look like ``rows``."""
-    stored = spark.read.schema(_with_batch(rows.schema)).parquet(path)
-    others = [c for c in rows.columns if c not in (*keys, "window_date")]
-    newest = stored.groupBy(*keys).agg(F.max_by(F.struct(*others), BATCH_COL).alias("_newest"))
-    return newest.select(*keys, "_newest.*").select(*[c for c in rows.columns if c != "window_date"])
-
-
-def publish_alerts(alerts: DataFrame, topic_path: str, key: str | Column = "0") -> DataFrame:
-    """Publish alerts that are new or have changed since they were last published.
-
-    Returns the newest message of every alert on the topic (file transport).
-
-    The topic's files carry the alert key next to ``key`` and ``value`` and
-    are partitioned by the window's date. A left anti join on the key and the
-    message skips what was published before, so running the publication again
-    sends nothing twice, and a window that has widened since is sent anew. The published side is first cut to the dates being
-    published (a partition filter), so the check does not read the topic's
-    whole history.
-    """
-    spark = alerts.sparkSession
-    message = ingest.encode_alerts(alerts, key, keep=ALERT_KEYS).withColumn(
-        "window_date", F.to_date("window_start")
-    )
-    existing, next_batch = _existing(spark, topic_path)
-    if existing is not None:
-        recent = _same_dates(existing, message)
-        sent = (*ALERT_KEYS, "value")
-        old = recent.select(*[F.col(k).alias(f"_o_{k}") for k in sent])
-        cond = [message[k].eqNullSafe(old[f"_o_{k}"]) for k in sent]
-        message = message.join(old, cond, "left_anti")
-    write_batch(message, topic_path, next_batch, ("window_date",))
-    return _latest(spark, topic_path, message, ALERT_KEYS)
-
-
 def start_alert_ingest(
     messages: DataFrame,
     table_path: str,
@@ -473,17 +429,25 @@ def outbox_rows(alerts: DataFrame, recipient: str = DEFAULT_RECIPIENT) -> DataFr
     )
 
 
-def merge_outbox(messages: DataFrame, outbox_path: str) -> DataFrame:
-    """Add messages that are new or have changed; return the newest message per id.
+def start_outbox(
+    alerts: DataFrame,
+    outbox_path: str,
+    checkpoint: str,
+    recipient: str = DEFAULT_RECIPIENT,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Write a notification for every new or changed alert of a stream of alerts."""
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        messages = outbox_rows(_widest(batch), recipient).withColumn("window_date", F.to_date("window_start"))
+        write_batch(messages, outbox_path, batch_id, ("window_date",))
+
+    return _start(alerts, sink, checkpoint, trigger)
 
-    The outbox is partitioned by the alert window's date, and the id check
-    reads only the dates of the messages being added.
-    """
-    spark = messages.sparkSession
-    fresh = messages.dropDuplicates(["message_id"]).withColumn("window_date", F.to_date("window_start"))
-    existing, next_batch = _existing(spark, outbox_path)
-    if existing is not None:
-        recent = _same_dates(existing, fresh)
-        fresh = fresh.join(recent.select("message_id", "body"), ["message_id", "body"], "left_anti").select(*fresh.columns)
-    write_batch(fresh, outbox_path, next_batch, ("window_date",))
-    return _latest(spark, outbox_path, fresh, ("message_id",))
+
+def read_outbox(spark: SparkSession, outbox_path: str) -> DataFrame:
+    """The newest notification of every alert, one row per message id."""
+    stored = _stored(spark, outbox_path, schemas.OUTBOX_DDL)
+    others = [c for c in stored.columns if c not in ("message_id", "window_date", BATCH_COL)]
+    newest = stored.groupBy("message_id").agg(F.max_by(F.struct(*others), BATCH_COL).alias("_newest"))
+    return newest.select("message_id", "_newest.*")

@@ -394,3 +394,23 @@ def test_nested_messages_are_inferred(spark):
     made = spark.createDataFrame([('{"a":{"b":{"c":1}},"d":[{"e":"x"}]}',)], "value string").selectExpr("CAST(value AS BINARY) value")
     row = ingest.infer_messages(made).first()
     assert row["a"]["b"]["c"] == 1 and row["d"][0]["e"] == "x"
+
+
+GOOD = '{"__time":"2025-03-03T06:00:01Z","id":"F","v":1.5,"agent":"a","minv":1,"maxv":20}'
+
+
+def test_only_a_text_that_is_one_object_is_accepted(spark):
+    """The texts are made up; all but the first hold more or less than one JSON object."""
+    texts = [GOOD, f"{GOOD} junk", f"{GOOD},64]", f"{GOOD}]", f"[{GOOD}]", f"{GOOD},{GOOD}", f'{GOOD},{{"_end":"x"}}', "null", "1"]
+    texts += ['"a"', GOOD[:-1], GOOD.replace('"', "'")]
+    values = spark.createDataFrame([(text,) for text in texts], "line string").withColumn("value", F.encode("line", "UTF-8"))
+    for classify in (ingest.classify_edge_lines, ingest.classify_messages, ingest.decode_alert_messages):
+        reasons = [r["reason"] for r in classify(values).collect()]
+        assert reasons.count(None) == 1 and reasons.count("json") == len(texts) - 1
+    fields = [tuple(r) for r in ingest.extract_json_fields(values.select("line")).collect()]
+    assert fields.count(("F", "1.5")) == 1 and fields.count(("", "")) == len(texts) - 1
+
+
+def test_an_object_as_value_is_rejected_as_value(spark):
+    lines = spark.createDataFrame([('{"id": "F", "v": {"v": 3}}',)], "line string")
+    assert [r["reason"] for r in ingest.classify_edge_lines(lines).collect()] == ["v"]

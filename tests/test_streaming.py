@@ -13,10 +13,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from fanlens.operators import detect, ingest
+from fanlens.operators.archive import compact_archive, rebuild_readings
 from fanlens.plans.streams import stored_table_stream
 from fanlens.schemas import MESSAGE
 from fanlens.sources.files import read_batches, stream_table, write_batch
 from fanlens.streaming import queries as q
+from fanlens.streaming.monitor import run_monitor, sink_counts
 
 UTC = dt.timezone.utc
 
@@ -44,6 +46,11 @@ def accepted_stream(spark, folder):
     return ingest.accepted_messages(ingest.classify_messages(raw))
 
 
+def detect_all(spark, topic, folder, checkpoint, **options):
+    """Run the detector over what the topic holds beyond the checkpoint, one file at a time."""
+    q.run_to_end(q.start_alert_feed(accepted_stream(spark, topic), folder, checkpoint, **options))
+
+
 def rows(df):
     return sorted(tuple(str(x) for x in r) for r in df.collect())
 
@@ -53,13 +60,11 @@ def test_detector_restart_equals_batch(spark, sf001, tmp_path):
     topic = str(tmp_path / "topic")
     log, cp = str(tmp_path / "log"), str(tmp_path / "cp")
     move_in(staged[:3], topic)
-    ranges = q.window_ranges_stream(accepted_stream(spark, topic), "30 seconds")
-    q.run_to_end(q.start_alert_log(ranges, log, cp))
+    detect_all(spark, topic, log, cp)
     first = q.read_alert_table(spark, log).count()
     move_in(staged[3:], topic)
-    ranges = q.window_ranges_stream(accepted_stream(spark, topic), "30 seconds")
-    q.run_to_end(q.start_alert_log(ranges, log, cp))
-    q.run_to_end(q.start_alert_log(q.window_ranges_stream(accepted_stream(spark, topic)), log, cp))
+    for _ in range(2):
+        detect_all(spark, topic, log, cp)
     batch = detect.tumbling_alerts(
         ingest.accepted_messages(ingest.classify_messages(spark.read.parquet(os.path.join(sf001, "messages.parquet"))))
     )
@@ -129,7 +134,7 @@ def test_jump_split_over_two_batches(spark, tmp_path):
     micro_schema = "__time timestamp, id string, agent string, minv double, maxv double, batch_id int"
     assert spark.read.schema(micro_schema).parquet(micro).count() == 0
     log = str(tmp_path / "log")
-    q.run_to_end(q.start_alert_log(q.window_ranges_stream(accepted_stream(spark, topic)), log, str(tmp_path / "cp2")))
+    detect_all(spark, topic, log, str(tmp_path / "cp2"))
     out = q.read_alert_table(spark, log).collect()
     assert [(r["minv"], r["maxv"]) for r in out] == [(100.0, 130.0)]
 
@@ -140,7 +145,7 @@ def test_late_row_updates_its_window_and_is_not_dropped(spark, tmp_path):
     write_topic_file(os.path.join(topic, "a.parquet"), [_msg(1, "Fan2RPM", 100.0), _msg(3600, "Fan2RPM", 50.0)])
     write_topic_file(os.path.join(topic, "b.parquet"), [_msg(2, "Fan2RPM", 125.0)], 2)
     log = str(tmp_path / "log")
-    q.run_to_end(q.start_alert_log(q.window_ranges_stream(accepted_stream(spark, topic)), log, str(tmp_path / "cp")))
+    detect_all(spark, topic, log, str(tmp_path / "cp"))
     out = q.read_alert_table(spark, log).collect()
     assert [(r["minv"], r["maxv"]) for r in out] == [(100.0, 125.0)]
     dedup = str(tmp_path / "dedup")
@@ -149,50 +154,35 @@ def test_late_row_updates_its_window_and_is_not_dropped(spark, tmp_path):
     assert read_batches(spark, dedup).count() == 3
 
 
-def test_alert_publication_and_table_ingest_bind_by_name(spark, tmp_path):
-    alerts = spark.createDataFrame(
-        [(dt.datetime(2025, 3, 3, 6, 0, 0, tzinfo=UTC), dt.datetime(2025, 3, 3, 6, 0, 9, tzinfo=UTC), "Fan1RPM", None, 1.5, 20.0)],
-        "window_start timestamp, __time timestamp, id string, agent string, minv double, maxv double",
-    )
+def test_alert_messages_bind_by_name(spark, tmp_path):
+    # Made-up alert messages: fields in another order, a null agent, and two that are no alert objects.
     topic = str(tmp_path / "alerts")
-    q.publish_alerts(alerts, topic)
-    published = q.publish_alerts(alerts, topic)
-    assert published.count() == 1 and published.first()["key"] == "0"
-    assert list(json.loads(published.first()["value"])) == ["__time", "id", "agent", "minv", "maxv"]
-    # A made-up alert message with its fields in another order, and a broken one.
-    extra = os.path.join(topic, "window_date=2025-03-03", "batch_id=9")
-    os.makedirs(extra)
-    pq.write_table(
-        pa.table({"key": ["0", "0"], "value": [
-            '{"maxv": 30.0, "agent": "agent-2", "minv": 2.0, "id": "Fan2RPM", "__time": "2025-03-03T06:00:31Z"}',
-            "not json",
-        ]}),
-        os.path.join(extra, "part-0.parquet"),
-    )
+    os.makedirs(topic)
+    texts = [
+        '{"__time": "2025-03-03T06:00:09Z", "id": "Fan1RPM", "agent": null, "minv": 1.5, "maxv": 20.0}',
+        '{"maxv": 30.0, "agent": "agent-2", "minv": 2.0, "id": "Fan2RPM", "__time": "2025-03-03T06:00:31Z"}',
+        "not json",
+        '{"__time": "2025-03-03T06:00:09Z", "id": "Fan1RPM", "agent": null, "minv": 1.5, "maxv": 99.0} junk',
+    ]
+    pq.write_table(pa.table({"key": ["0"] * 4, "value": texts}), os.path.join(topic, "part-0.parquet"))
     stream = spark.readStream.schema("key string, value string").parquet(topic)
     table = str(tmp_path / "alert-table")
     for _ in range(2):
         q.run_to_end(q.start_alert_ingest(stream, table, str(tmp_path / "aq"), str(tmp_path / "cp")))
     got = sorted((r["id"], r["agent"], r["minv"], r["maxv"]) for r in q.read_alert_messages_table(spark, table).collect())
     assert got == [("Fan1RPM", None, 1.5, 20.0), ("Fan2RPM", "agent-2", 2.0, 30.0)]
-    assert read_batches(spark, str(tmp_path / "aq")).count() == 1
+    assert read_batches(spark, str(tmp_path / "aq")).count() == 2
 
 
-def test_outbox_holds_each_message_once(spark, tmp_path):
+def test_notifications_have_one_stable_id_per_alert(spark):
+    start, last = (dt.datetime(2025, 3, 3, 6, 0, s, tzinfo=UTC) for s in (0, 9))
     alerts = spark.createDataFrame(
-        [
-            (dt.datetime(2025, 3, 3, 6, 0, 0, tzinfo=UTC), dt.datetime(2025, 3, 3, 6, 0, 9, tzinfo=UTC), "F", "a", 1.0, 20.0),
-            (dt.datetime(2025, 3, 3, 6, 0, 0, tzinfo=UTC), dt.datetime(2025, 3, 3, 6, 0, 9, tzinfo=UTC), "F", None, 1.0, 20.0),
-        ],
+        [(start, last, "F", "a", 1.0, 20.0), (start, last, "F", None, 1.0, 20.0)],
         "window_start timestamp, __time timestamp, id string, agent string, minv double, maxv double",
     )
-    out = str(tmp_path / "outbox")
-    q.merge_outbox(q.outbox_rows(alerts), out)
-    box = q.merge_outbox(q.outbox_rows(alerts), out).collect()
-    assert len(box) == 2 and len({r["message_id"] for r in box}) == 2
+    box, again = (q.outbox_rows(alerts).collect() for _ in range(2))
+    assert len({r["message_id"] for r in box}) == 2 and sorted(box) == sorted(again)
     assert all("F" in r["body"] and "20.0" in r["body"] for r in box)
-    again = q.outbox_rows(alerts).select("message_id").collect()
-    assert sorted(r[0] for r in again) == sorted(r["message_id"] for r in box)
 
 
 def test_archive_table_reads_back_partitions(spark, tmp_path):
@@ -259,18 +249,15 @@ def test_log_files_stream_into_readings_and_quarantine(spark, tmp_path):
 
 
 def test_streams_without_output_read_back_empty(spark, tmp_path):
-    topic = str(tmp_path / "topic")
+    topic, run = str(tmp_path / "topic"), str(tmp_path / "run")
     os.makedirs(topic)
     write_topic_file(os.path.join(topic, "a.parquet"), [_msg(1, "Fan1RPM", 100.0)])
-    log = str(tmp_path / "log")
-    q.run_to_end(q.start_alert_log(q.window_ranges_stream(accepted_stream(spark, topic)), log, str(tmp_path / "cp")))
-    alerts = q.read_alert_table(spark, log)
+    run_monitor(stream_table(spark, topic, MESSAGE), run)
+    alerts = q.read_alert_table(spark, f"{run}/detector")
     assert alerts.count() == 0 and alerts.columns == ["window_start", "__time", "id", "agent", "minv", "maxv"]
-    published = q.publish_alerts(alerts, str(tmp_path / "alerts"))
-    assert published.count() == 0
-    box = q.merge_outbox(q.outbox_rows(alerts), str(tmp_path / "outbox"))
-    assert box.count() == 0
+    assert q.read_outbox(spark, f"{run}/outbox").count() == 0
     assert q.read_alert_messages_table(spark, str(tmp_path / "never-written")).count() == 0
+    assert [tuple(r) for r in sink_counts(spark, run).collect()] == [("Fan1RPM", "agent-1", 1, 1, 0, 0)]
 
 
 @pytest.mark.parametrize("scheme", ["", "file://"])
@@ -288,21 +275,88 @@ def test_stored_tables_stream_from_any_path(spark, tmp_path, scheme):
         assert spark.table(f"from_{kind}").count() == rows
 
 
-def test_widened_alerts_are_published_again(spark, tmp_path):
-    """Half the topic, a publication, then the rest: all sinks end with the final range."""
-    topic, log, sent, box = (str(tmp_path / name) for name in ("topic", "log", "sent", "box"))
+def test_each_version_of_an_alert_is_published_once_while_the_stream_runs(spark, tmp_path):
+    """The third file repeats a reading, the fourth widens the window hours later, the last runs after a restart."""
+    topic, folder, cp = (str(tmp_path / name) for name in ("topic", "detector", "cp"))
     os.makedirs(topic)
-    for n, values in enumerate(([1.0, 20.0], [90.0])):
-        write_topic_file(os.path.join(topic, f"{n}.parquet"), [_msg(i + n, "Fan1RPM", v) for i, v in enumerate(values)], 10 * n)
-        ranges = q.window_ranges_stream(accepted_stream(spark, topic))
-        q.run_to_end(q.start_alert_log(ranges, log, str(tmp_path / "cp")))
-        alerts = q.read_alert_table(spark, log)
-        published = q.publish_alerts(alerts, sent).collect()
-        outbox = q.merge_outbox(q.outbox_rows(alerts), box).collect()
-    assert [json.loads(r["value"])["maxv"] for r in published] == [90.0] == [r["maxv"] for r in outbox]
-    messages = spark.readStream.schema("key string, value string").parquet(sent)
-    q.run_to_end(q.start_alert_ingest(messages, *(str(tmp_path / x) for x in ("table", "bad", "cp2"))))
-    assert [(r["minv"], r["maxv"]) for r in q.read_alert_messages_table(spark, str(tmp_path / "table")).collect()] == [(1.0, 90.0)]
+    files = [[(1, 1.0)], [(2, 20.0)], [(2, 20.0)], [(9_000, 5.0), (3, 90.0)], [(4, 0.5), (1, 1.0)]]
+    sent = []
+
+    def publish(alerts, batch_id):
+        sent.extend((batch_id, r["minv"], r["maxv"]) for r in alerts.collect())
+
+    for n, readings in enumerate(files):
+        write_topic_file(os.path.join(topic, f"{n}.parquet"), [_msg(at, "Fan1RPM", v) for at, v in readings], 10 * n)
+        os.utime(os.path.join(topic, f"{n}.parquet"), (1_000 + n, 1_000 + n))
+        if n in (3, 4):
+            detect_all(spark, topic, folder, cp, publish=publish)
+    assert sent == [(1, 1.0, 20.0), (3, 1.0, 90.0), (4, 0.5, 90.0)]
+    assert [(r["minv"], r["maxv"]) for r in q.read_alert_table(spark, folder).collect()] == [(0.5, 90.0)]
+
+
+def test_a_batch_that_runs_again_publishes_the_same_alerts(spark, tmp_path):
+    """The last batch's commit is lost, as when the driver stops right after publishing."""
+    topic, folder, cp, sent = (str(tmp_path / name) for name in ("topic", "detector", "cp", "sent"))
+    os.makedirs(topic)
+    for n, v in enumerate((1.0, 20.0, 90.0)):
+        write_topic_file(os.path.join(topic, f"{n}.parquet"), [_msg(n, "Fan1RPM", v)], n)
+        os.utime(os.path.join(topic, f"{n}.parquet"), (1_000 + n, 1_000 + n))
+    detect_all(spark, topic, folder, cp, publish=q.topic_publisher(sent))
+    messages = rows(read_batches(spark, sent))
+    for name in ("2", ".2.crc"):
+        os.remove(os.path.join(cp, "commits", name))
+    detect_all(spark, topic, folder, cp, publish=q.topic_publisher(sent))
+    assert len(messages) == 2 and rows(read_batches(spark, sent)) == messages
+
+
+def test_sliding_windows_come_from_panes_across_batches_and_hours(spark, tmp_path):
+    topic, folder = str(tmp_path / "topic"), str(tmp_path / "detector")
+    os.makedirs(topic)
+    readings = [_msg(3_590 + 3 * i, f"Fan{1 + i % 2}RPM", 7.0 * i) for i in range(12)]
+    for n in range(4):
+        write_topic_file(os.path.join(topic, f"{n}.parquet"), readings[n::4], 10 * n)
+    detect_all(spark, topic, folder, str(tmp_path / "cp"), size="15 seconds", slide="5 seconds")
+    stored = ingest.accepted_messages(ingest.classify_messages(spark.read.schema(MESSAGE).parquet(topic)))
+    expected = rows(detect.sliding_alerts(stored))
+    assert len(expected) > 5 and rows(q.read_alert_table(spark, folder)) == expected
+
+
+def test_a_resumed_monitor_equals_one_full_run(spark, sf0001, tmp_path):
+    """Half the topic, a stop, the rest, and a run without new messages."""
+    source = os.path.join(sf0001, "messages.parquet")
+    staged = split_messages(source, str(tmp_path / "staged"), 2)
+    topic, run, whole = (str(tmp_path / name) for name in ("topic", "run", "whole"))
+    for names in (staged[:1], staged[1:], []):
+        move_in(names, topic)
+        run_monitor(stream_table(spark, topic, MESSAGE), run)
+    run_monitor(stream_table(spark, topic, MESSAGE), whole)
+    expected = rows(sink_counts(spark, whole))
+    assert expected and rows(sink_counts(spark, run)) == expected
+    for folder in (run, whole):
+        alerts = rows(q.read_alert_table(spark, f"{folder}/detector").select("__time", "id", "minv", "maxv", "agent"))
+        assert alerts == rows(q.read_alert_messages_table(spark, f"{folder}/alert-table"))
+        assert alerts == rows(q.read_outbox(spark, f"{folder}/outbox").select("__time", "id", "minv", "maxv", "agent"))
+    rejected = [read_batches(spark, f"{folder}/quarantine").count() for folder in (run, whole)]
+    assert rejected[0] == rejected[1]
+
+
+def test_archive_upkeep(spark, tmp_path):
+    """Many small files become few, and a readings table gets back exactly the archive's dates."""
+    topic, archive, table = (str(tmp_path / name) for name in ("topic", "archive", "readings"))
+    os.makedirs(topic)
+    for n in range(6):
+        write_topic_file(os.path.join(topic, f"{n}.parquet"), [_msg(n, "Fan1RPM", 1.0 * n), _msg(86_400 + n, "Fan2RPM", "x")], 10 * n)
+    q.run_to_end(q.start_archive(stream_table(spark, topic, MESSAGE, max_files=1), archive, str(tmp_path / "cp")))
+    before = q.read_archive(spark, archive)
+    after = compact_archive(before, str(tmp_path / "compact"))
+    assert rows(after) == rows(before) and len(before.inputFiles()) == 12 and len(after.inputFiles()) == 2
+    old = [(dt.datetime(2025, 3, day, 6, tzinfo=UTC), "wrong", 1.0, "a", dt.date(2025, 3, day)) for day in (2, 3, 4)]
+    columns = "__time timestamp, id string, v double, agent string, event_date date"
+    spark.createDataFrame(old, columns).write.partitionBy("event_date").parquet(table)
+    for _ in range(2):
+        rebuilt = rebuild_readings(before, table)
+        assert sorted((r["id"], r["v"]) for r in rebuilt.collect()) == [("Fan1RPM", 1.0 * n) for n in range(6)]
+    assert spark.read.parquet(table).where("id = 'wrong'").select("event_date").collect() == [(dt.date(2025, 3, 2),)]
 
 
 def test_alert_log_reads_by_window_date(spark, tmp_path):
@@ -313,11 +367,11 @@ def test_alert_log_reads_by_window_date(spark, tmp_path):
         [_msg(1, "Fan1RPM", 100.0), _msg(2, "Fan1RPM", 120.0), _msg(86_400, "Fan1RPM", 1.0), _msg(86_401, "Fan1RPM", 50.0)],
     )
     log = str(tmp_path / "log")
-    q.run_to_end(q.start_alert_log(q.window_ranges_stream(accepted_stream(spark, topic)), log, str(tmp_path / "cp")))
+    detect_all(spark, topic, log, str(tmp_path / "cp"))
     assert q.read_alert_table(spark, log).count() == 2
     assert q.read_alert_table(spark, log, since="2025-03-04").count() == 1
     assert q.read_alert_table(spark, log, until="2025-03-03").first()["maxv"] == 120.0
-    assert sorted(p for p in os.listdir(log) if p.startswith("window_date=")) == [
+    assert sorted(p for p in os.listdir(f"{log}/alerts") if p.startswith("window_date=")) == [
         "window_date=2025-03-03",
         "window_date=2025-03-04",
     ]
