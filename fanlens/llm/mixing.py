@@ -149,29 +149,37 @@ def _fit_rounding(docs: DataFrame, target: dict, start: dict, mean: dict) -> dic
     return {s: v for s, (_, v) in best.items()}
 
 
-def _sized(docs: DataFrame, id_col: str, text_col: str, source_col: str, *others: str) -> DataFrame:
-    """id, source, size (words) and u (the document's fixed number between 0 and 1)."""
-    low_bits = F.xxhash64(F.col(id_col), F.xxhash64(text_col)).bitwiseAND(F.lit((1 << 52) - 1))
-    return docs.select(
-        F.col(id_col).alias("id"),
-        F.col(source_col).cast("string").alias("source"),
-        word_count(F.col(text_col)).alias("size"),
-        ((low_bits + 0.5) / float(1 << 52)).alias("u"),
-        *others,
-    )
+#: The fractional part of the golden ratio, whose multiples spread evenly between whole numbers.
+_GOLDEN = 0.6180339887498949
+
+
+def _spread(row: Column, number: Column) -> Column:
+    """A document's fixed number between 0 and 1. Rows equal in full are numbered, and theirs are spread evenly."""
+    first = (row.bitwiseAND(F.lit((1 << 52) - 1)) + 0.5) / float(1 << 52)
+    return F.pmod(first + number * _GOLDEN, F.lit(1.0))
 
 
 def fit(
     docs: DataFrame, id_col: str, text_col: str, source_col: str, weights: tuple[float, ...], share: float
-) -> dict[str | None, list[float]]:
-    """Per source: multiplier, mean size, total size and target.
+) -> tuple[DataFrame, dict[str | None, list[float]]]:
+    """The documents' sizes, and per source: multiplier, mean size, total size and target.
 
-    The texts are read once: sizes go to the shared folder, and every pass reads those.
+    The texts are read once. Sizes go to the shared folder as one row per
+    document (id, source, size, row (a hash of the whole row), number (among
+    equal rows) and u), and every pass reads those.
     """
     spark = docs.sparkSession
-    path = new_run_dir(spark, "mixing")
-    _sized(docs, id_col, text_col, source_col).drop("id").write.mode("overwrite").parquet(path)
-    sized = spark.read.parquet(path)
+    folder = new_run_dir(spark, "mixing")
+    rows = docs.select(
+        F.col(id_col).alias("id"),
+        F.col(source_col).cast("string").alias("source"),
+        word_count(F.col(text_col)).alias("size"),
+        F.xxhash64(*docs.columns).alias("row"),
+    )
+    rows.groupBy("id", "source", "size", "row").agg(F.count("*").alias("equal")).select(
+        "*", F.explode(F.sequence(F.lit(0), F.col("equal") - 1)).alias("number")
+    ).withColumn("u", _spread(F.col("row"), F.col("number"))).write.parquet(folder + "/sizes")
+    sized = spark.read.parquet(folder + "/sizes")
     histogram = sized.groupBy("source", "size").agg(F.count("*").alias("n")).persist()
     totals = histogram.groupBy("source").agg(F.sum(F.col("n") * F.col("size")), F.sum("n")).collect()
     sizes = {source: total for source, total, _ in totals}
@@ -179,7 +187,13 @@ def fit(
     target = share_targets(sizes, weights, share)
     fitted = _fit_rounding(sized, target, _solve_dual(histogram, target, mean), mean) if target else {}
     histogram.unpersist()
-    return {s: [fitted[s], mean[s], float(sizes[s]), target[s]] for s in target}
+    return sized, {s: [fitted[s], mean[s], float(sizes[s]), target[s]] for s in target}
+
+
+def _with_copies(sized: DataFrame, numbers: dict[str | None, list[float]]) -> DataFrame:
+    """Add source_size, target and copies (0, 1 or 2) to rows with source, size and u."""
+    rows = _multipliers(sized, numbers, ["l", "mean", "source_size", "target"])
+    return rows.withColumn("x", F.col("size") / F.col("mean")).withColumn("copies", _copies(F.col("l")).cast("int"))
 
 
 def mix(
@@ -194,21 +208,18 @@ def mix(
 
     ``size`` counts words; a null text has none. ``copies`` is 0, 1 or 2. One
     row per *source* reaches Spark's driver; the documents stay distributed.
-    Equal runs give equal copies.
+    Equal runs give equal copies. Rows that are equal in full share the copies
+    that are due to them evenly.
     """
-    numbers = fit(docs, id_col, text_col, source_col, weights, share)
-    return (
-        _multipliers(_sized(docs, id_col, text_col, source_col), numbers, ["l", "mean", "source_size", "target"])
-        .withColumn("x", F.col("size") / F.col("mean"))
-        .select(
-            "id",
-            "source",
-            "size",
-            F.col("source_size").cast("long").alias("source_size"),
-            "target",
-            _copies(F.col("l")).cast("int").alias("copies"),
-            (F.col("size") * _copies(F.col("l"))).cast("long").alias("taken"),
-        )
+    sized, numbers = fit(docs, id_col, text_col, source_col, weights, share)
+    return _with_copies(sized, numbers).select(
+        "id",
+        "source",
+        "size",
+        F.col("source_size").cast("long").alias("source_size"),
+        "target",
+        "copies",
+        (F.col("size") * F.col("copies")).cast("long").alias("taken"),
     )
 
 
@@ -221,19 +232,21 @@ def repeat_documents(
     share: float = 1.5,
 ) -> DataFrame:
     """The rows of ``docs`` with all their columns, each as often as the mix takes it."""
+    sized, numbers = fit(docs, id_col, text_col, source_col, weights, share)
     packed = docs.select(
-        F.struct(*[docs[c] for c in docs.columns]).alias("row"),
-        F.col(id_col).alias("id"),
+        F.struct(*[docs[c] for c in docs.columns]).alias("packed"),
+        F.xxhash64(*docs.columns).alias("row"),
         F.col(source_col).cast("string").alias("source"),
-        F.col(text_col).alias("text"),
-    )
-    numbers = fit(packed, "id", "text", "source", weights, share)
-    sized = _sized(packed, "id", "text", "source", "row")
-    copies = F.sequence(F.lit(1), _copies(F.col("l")).cast("int"))
-    return (
-        _multipliers(sized, numbers, ["l", "mean", "source_size", "target"])
-        .withColumn("x", F.col("size") / F.col("mean"))
-        .filter(_copies(F.col("l")) >= 1)
-        .select("row", F.explode(copies))
-        .select("row.*")
+        word_count(F.col(text_col)).alias("size"),
     )
+    equal = sized.filter("equal > 1")
+    if equal.isEmpty():
+        taken = _with_copies(packed.withColumn("u", _spread(F.col("row"), F.lit(0))), numbers)
+    else:
+        # One of the equal rows stands for all and gets the copies of all.
+        single = packed.join(equal.select("row").distinct(), "row", "left_anti")
+        total = _with_copies(equal, numbers).groupBy("row").agg(F.sum("copies").cast("int").alias("copies"))
+        several = packed.dropDuplicates(["row"]).join(total, "row")
+        taken = _with_copies(single.withColumn("u", _spread(F.col("row"), F.lit(0))), numbers)
+        taken = taken.select("packed", "copies").unionByName(several.select("packed", "copies"))
+    return taken.filter("copies >= 1").select("packed", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("packed.*")
