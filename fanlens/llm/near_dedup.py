@@ -25,7 +25,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fanlens.llm.text import text_or_empty
@@ -43,6 +43,8 @@ class Sketch(NamedTuple):
 
 #: Texts of a bucket that all its other texts are compared with first.
 _PIVOTS = 16
+#: Times that texts are compared with some of the larger classes before all that may be similar are.
+_CLASS_ROUNDS = 2
 #: Pairs go unverified if their signatures agree this many standard deviations less than the threshold.
 _APART = 5.0
 #: Bytes of text hashed at a time (a longer document is one piece of its own), and words within it.
@@ -252,25 +254,57 @@ def _shingle_sets(texts: DataFrame, sketch: Sketch) -> DataFrame:
     )
 
 
-def _between_classes(sets: DataFrame, stored: Callable[[DataFrame, str], DataFrame], sketch: Sketch) -> DataFrame:
-    """node, root, other and other_root: texts of different classes that may be similar, and the shingles they share.
+def _telling_shingles(sets: DataFrame, sketch: Sketch) -> DataFrame:
+    """node, size, key and left: the shingles by which each text of ``sets`` can be similar to another.
 
-    ``sets`` has the shingles and the root of each text. Shingles are ordered
-    from rare to common, so a similar pair's rarest common shingle leaves the
-    weight of all that the pair shares from there on, in both texts. A shingle
-    therefore only brings texts together in which that weight suffices. For the
-    smaller text of a pair it must suffice for a partner of the same size, so
-    only its first ninth counts at a similarity of 0.8. Members of the class that
-    holds a shingle most often only meet the others.
+    Shingles are ordered from rare to common, and ``left`` is the text's weight
+    from a shingle on. A similar pair's rarest common shingle has all that the
+    pair shares at or after it, in both texts. So it lies where enough weight is left.
     """
-    each = sets.select("node", "root", "size", F.explode(F.arrays_zip("keys", "weights")).alias("s")).select(
-        "node", "root", "size", F.col("s.keys").alias("key"), F.col("s.weights").alias("weight")
+    each = sets.select("node", "size", F.explode(F.arrays_zip("keys", "weights")).alias("s")).select(
+        "node", "size", F.col("s.keys").alias("key"), F.col("s.weights").alias("weight")
     )
     holders = each.groupBy("key").agg(F.count("*").alias("holders")).filter("holders > 1")
-    # The weight from each shingle on, towards the common ones.
     onwards = Window.partitionBy("node").orderBy(F.desc("holders"), "key")
     left = each.join(holders, "key").withColumn("left", F.sum("weight").over(onwards))
-    telling = stored(left.filter(F.col("left") >= sketch.similarity * F.col("size")).drop("weight", "holders"), "telling")
+    return left.filter(F.col("left") >= sketch.similarity * F.col("size")).drop("weight", "holders")
+
+
+def _may_be_similar(sketch: Sketch) -> Column:
+    """Whether two texts have enough weight left from a common shingle on."""
+    share = sketch.similarity / (1 + sketch.similarity)
+    return F.least("left", "other_left") >= share * (F.col("size") + F.col("other_size"))
+
+
+def _other(rows: DataFrame) -> DataFrame:
+    return rows.select("key", *[F.col(c).alias(f"other_{c}") for c in rows.columns if c != "key"])
+
+
+def _with_largest_class(telling: DataFrame, sketch: Sketch, number: int) -> DataFrame:
+    """node and other: texts that may be similar to one of up to _PIVOTS texts of the class that holds a shingle most often.
+
+    Another ``number`` deals a class's texts anew. A text meets at most
+    _PIVOTS others for each of its shingles, however large their class is.
+    """
+    dealt = F.xxhash64("node", "key", F.lit(number))
+    slots = telling.groupBy("key", "root", F.pmod(dealt, F.lit(_PIVOTS)).alias("slot")).agg(
+        F.min(F.struct(dealt, "node", "size", "left")).alias("text"), F.count("*").alias("n")
+    )
+    held = slots.groupBy("key", "root").agg(F.sum("n").alias("n"), F.collect_list("text").alias("texts"))
+    largest = held.groupBy("key").agg(F.max(F.struct("n", "root", "texts")).alias("one"), F.count("*").alias("classes"))
+    texts = largest.filter("classes > 1").select("key", F.col("one.root").alias("other_root"), F.explode("one.texts").alias("text"))
+    others = texts.select("key", "other_root", *[F.col(f"text.{c}").alias(f"other_{c}") for c in ("node", "size", "left")])
+    pairs = telling.join(others, "key").filter((F.col("root") != F.col("other_root")) & _may_be_similar(sketch))
+    return pairs.select("node", F.col("other_node").alias("other")).distinct()
+
+
+def _between_classes(telling: DataFrame, stored: Callable[[DataFrame, str], DataFrame], sketch: Sketch) -> DataFrame:
+    """node and other: all texts of different classes that may be similar.
+
+    A shingle must leave the smaller text of a pair enough weight for a partner
+    of the same size, so only that text's first ninth counts at a similarity of
+    0.8. Members of the class that holds a shingle most often only meet the others.
+    """
     mixed = (
         telling.groupBy("key", "root")
         .agg(F.count("*").alias("n"))
@@ -281,17 +315,15 @@ def _between_classes(sets: DataFrame, stored: Callable[[DataFrame, str], DataFra
     )
     open_ = stored(telling.join(mixed, "key").withColumn("in_main", F.col("root") == F.col("main")).drop("main"), "open")
     share = sketch.similarity / (1 + sketch.similarity)
-    smaller = open_.filter(F.col("left") >= 2 * share * F.col("size"))
-    larger = open_.select("key", *[F.col(c).alias(f"other_{c}") for c in ("node", "root", "size", "left", "in_main")])
+    smaller, larger = open_.filter(F.col("left") >= 2 * share * F.col("size")), _other(open_)
     similar = (
         (F.struct("size", "node") < F.struct("other_size", "other_node"))
         & (F.col("root") != F.col("other_root"))
-        & (F.least("left", "other_left") >= share * (F.col("size") + F.col("other_size")))
+        & _may_be_similar(sketch)
     )
     pairs = smaller.filter("NOT in_main").join(larger, "key").filter(similar)
     pairs = pairs.unionByName(smaller.filter("in_main").join(larger.filter("NOT other_in_main"), "key").filter(similar))
-    pairs = pairs.withColumnRenamed("other_node", "other")
-    return pairs.groupBy("node", "root", "other", "other_root").agg(F.count("*").alias("shared"))
+    return pairs.select("node", F.col("other_node").alias("other")).distinct()
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, sketch: Sketch) -> DataFrame:
@@ -359,22 +391,27 @@ def linked_classes(docs: DataFrame, sketches: DataFrame, text_col: str, sketch:
     found = stored(_similar(_likeliest(_likeliest_pivots(_crowded(shared, stored, "pivots"), sketch)), sets, sketch), "pivot-links")
     roots = classes(found, f"{folder}/pivot-roots")
     # Then texts that share a bucket with another class.
-    labelled = shared.select("node", "bucket").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    labelled = _with_roots(shared.select("node", "bucket"), roots)
     open_buckets = labelled.groupBy("bucket").agg(F.min("root").alias("a"), F.max("root").alias("b")).filter("a <> b")
-    contested = stored(labelled.join(open_buckets, "bucket", "left_semi").select("node", "root").distinct(), "contested")
-    pairs = stored(_between_classes(sets.join(contested, "node"), stored, sketch), "pairs")
-    # One verified pair joins two classes, so the likeliest pair of two classes goes first.
-    ends = F.least("root", "other_root"), F.greatest("root", "other_root")
-    best = pairs.groupBy(*ends).agg(F.max(F.struct("shared", "node", "other")).alias("best")).select("best.node", "best.other")
-    found = found.unionByName(stored(_similar(best, sets, sketch), "closest-links"))
-    roots = stored(classes(found, f"{folder}/closest-roots"), "joined")
-    for side in ("node", "other"):
-        pairs = pairs.join(roots.toDF(side, f"{side}_class"), side, "left")
-    apart = pairs.filter(F.coalesce("node_class", "node") != F.coalesce("other_class", "other"))
-    rest = stored(apart.select("node", "other").join(best, ["node", "other"], "left_anti"), "rest")
-    if rest.isEmpty():
+    contested = labelled.join(open_buckets, "bucket", "left_semi").select("node").distinct()
+    telling = stored(_telling_shingles(sets.join(contested, "node", "left_semi"), sketch), "telling")
+    # One link joins two classes. Most classes of a large group join it before all their texts need comparing.
+    for number in range(_CLASS_ROUNDS):
+        closest = _with_largest_class(_with_roots(telling, roots), sketch, number)
+        links = stored(_similar(closest, sets, sketch), f"class-links-{number}")
+        if links.isEmpty():
+            break
+        found = found.unionByName(links)
+        roots = classes(found, f"{folder}/class-roots-{number}")
+    pairs = stored(_between_classes(_with_roots(telling, roots), stored, sketch), "pairs")
+    if pairs.isEmpty():
         return roots
-    return classes(found.unionByName(stored(_similar(rest, sets, sketch), "other-links")), f"{folder}/roots")
+    return classes(found.unionByName(stored(_similar(pairs, sets, sketch), "other-links")), f"{folder}/roots")
+
+
+def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    """Add the class of each node; a node without links is its own class."""
+    return rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
 def classes(edges: DataFrame, folder: str) -> DataFrame:
