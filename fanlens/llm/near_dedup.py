@@ -48,7 +48,7 @@ _CLASS_ROUNDS = 2
 #: Pairs go unverified if their signatures agree this many standard deviations less than the threshold.
 _APART = 5.0
 #: Bytes of text hashed at a time (a longer document is one piece of its own), and words within it.
-_PIECE_BYTES, _WORDS_AT_ONCE = 2_500_000, 500_000
+_PIECE_BYTES, _WORDS_AT_ONCE = 500_000, 100_000
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
+import pyarrow as pa
+
 from fanlens.llm import near_dedup
 from tests.llm.cases import prose
 
@@ -44,3 +48,13 @@ def test_pairs_are_found_among_many_texts_with_a_long_shared_passage(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
     found = {r.id: (r.class_id, r.class_size) for r in near_dedup.near_duplicates(docs).collect()}
     assert found == {i: (i % 1000, 2 if i % 1000 < 200 else 1) for i in range(1200)}
+
+
+def test_hashing_many_texts_takes_little_memory():
+    texts = pa.array([prose(i, 400).encode() for i in range(2000)], pa.binary())
+    tracemalloc.start()
+    for start, end in near_dedup._pieces(texts):
+        near_dedup._band_keys(texts.slice(start, end - start), near_dedup.Sketch())
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 40_000_000
