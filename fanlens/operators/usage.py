@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fanlens.functions.columns import seconds_between, ts_literal
@@ -24,6 +24,8 @@ from fanlens.operators.metrics import exact_median
 NOISE_ACTIONS = ("queries", "shortner", "sql_json")
 # The permission that grants read access to every datasource.
 ALL_ACCESS = "all_datasource_access"
+# Users, and objects, of one permission that are paired at a time.
+_SLOT_ROWS = 1_000
 
 
 def enrich_activity(
@@ -115,30 +117,64 @@ def owned_or_favourite(charts: DataFrame, stars: DataFrame) -> DataFrame:
     )
 
 
+def _permitted(held: DataFrame, keys: DataFrame) -> DataFrame:
+    """user_id, kind and obj_id for each holder and each object of a permission.
+
+    Holders and objects of a permission are dealt to slots of about
+    ``_SLOT_ROWS``, and each pair of slots is joined by itself. So the many pairs
+    of a permission that everybody holds spread over all tasks.
+    """
+    slots = F.ceil(F.count(F.lit(1)) / F.lit(_SLOT_ROWS))
+    grid = held.groupBy("perm").agg(slots.alias("_users")).join(keys.groupBy("perm").agg(slots.alias("_objects")), "perm")
+    cell = ["perm", "_user_slot", "_object_slot"]
+
+    def every(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+
+    users = held.join(grid, "perm").select(
+        "perm", "user_id", F.pmod(F.xxhash64("user_id"), "_users").alias("_user_slot"), every("_objects").alias("_object_slot")
+    )
+    objects = keys.join(grid, "perm").select(
+        "perm", "kind", "obj_id", F.pmod(F.xxhash64("kind", "obj_id"), "_objects").alias("_object_slot"), every("_users").alias("_user_slot")
+    )
+    # A fixed number of partitions: by their few bytes, Spark would put the slots together again.
+    tasks = int(held.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    joined = users.repartition(tasks, *cell).join(objects.repartition(tasks, *cell), cell)
+    return joined.select("user_id", "kind", "obj_id")
+
+
 def visible_objects(grants: DataFrame, charts: DataFrame, dashboards: DataFrame) -> DataFrame:
     """Per user with grants: the charts whose dataset permission they hold and
     the dashboards holding at least one such chart. The all-datasource grant
     sees every chart and every dashboard.
 
-    Each object is listed under the permission that unlocks it and, once more,
-    under the all-datasource grant; one equi-join on the permission then
-    serves both cases, so no product of users and objects is formed.
+    Each object is listed under the permissions that unlock it and, once more,
+    under the all-datasource grant, whose holders need no other. Only objects
+    with several permissions can reach a user twice, so only their rows are
+    made distinct after the join.
     """
-    held = grants.select("user_id", "perm").where(F.col("perm").isNotNull()).distinct()
-    chart_keys = charts.select(F.col("id").alias("obj_id"), "perm").where(F.col("perm").isNotNull())
-    chart_keys = chart_keys.unionByName(charts.select(F.col("id").alias("obj_id"), F.lit(ALL_ACCESS).alias("perm")))
+    granted = grants.select("user_id", "perm").where(F.col("perm").isNotNull()).distinct()
+    everything = granted.where(F.col("perm") == ALL_ACCESS)
+    unlimited = everything.select(F.col("user_id").alias("_unlimited"))
+    limited = granted.join(unlimited, F.col("user_id").eqNullSafe(F.col("_unlimited")), "left_anti")
+    held = limited.unionByName(everything)
+
+    chart_keys = charts.select(F.lit("chart").alias("kind"), F.col("id").alias("obj_id"), "perm")
     placed = dashboards.select(F.col("id").alias("obj_id"), F.explode("chart_ids").alias("_chart_id"))
-    placed_perm = (
-        placed.join(charts.select(F.col("id").alias("_chart_id"), "perm"), "_chart_id", "inner")
-        .where(F.col("perm").isNotNull())
-        .select("obj_id", "perm")
-        .distinct()
+    dashboard_keys = placed.join(charts.select(F.col("id").alias("_chart_id"), "perm"), "_chart_id").select(
+        F.lit("dashboard").alias("kind"), "obj_id", "perm"
+    )
+    keys = chart_keys.unionByName(dashboard_keys).where(F.col("perm").isNotNull() & (F.col("perm") != ALL_ACCESS)).distinct()
+    of_object = Window.partitionBy("kind", "obj_id")
+    keys = keys.withColumn("_perms", F.count(F.lit(1)).over(of_object))
+    objects = charts.select(F.lit("chart").alias("kind"), F.col("id").alias("obj_id")).unionByName(
+        dashboards.select(F.lit("dashboard").alias("kind"), F.col("id").alias("obj_id"))
     )
-    dash_keys = placed_perm.unionByName(
-        dashboards.select(F.col("id").alias("obj_id"), F.lit(ALL_ACCESS).alias("perm"))
+    once = keys.where(F.col("_perms") == 1).drop("_perms").unionByName(
+        objects.distinct().withColumn("perm", F.lit(ALL_ACCESS))
     )
-    keys = chart_keys.withColumn("kind", F.lit("chart")).unionByName(dash_keys.withColumn("kind", F.lit("dashboard")))
-    return held.join(keys, "perm", "inner").select("user_id", "kind", "obj_id").distinct()
+    several = keys.where(F.col("_perms") > 1).drop("_perms")
+    return _permitted(held, once).unionByName(_permitted(limited, several).distinct())
 
 
 def activity_per_day(log: DataFrame) -> DataFrame:
