@@ -144,9 +144,13 @@ def alert_outbox_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def microbatch_alert_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Faithful detector: the range rule on whatever each trigger brought in;
-    with the stored topic every file is one batch. Rows keep their batch id."""
+    with the stored topic every file is one batch. Rows keep their batch id.
+
+    A file is read by few tasks, so its messages are dealt to all cores before
+    they are parsed, which takes most of the time."""
     run = new_run_dir(spark, "microbatch-alerts")
     raw = stored_table_stream(spark, tables_dir, "messages", MESSAGE, max_files=1)
+    raw = raw.repartition(spark.sparkContext.defaultParallelism, "partition", "offset")
     accepted = ingest.accepted_messages(ingest.classify_messages(raw))
     q.run_to_end(q.start_microbatch_alerts(accepted, f"{run}/out", f"{run}/cp", 10.0, trigger={"availableNow": True}))
     out = spark.read.schema(MICROBATCH_ALERTS_DDL).parquet(f"{run}/out")

@@ -11,9 +11,11 @@ import os
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from fanlens.operators import detect, ingest
 from fanlens.operators.archive import compact_archive, rebuild_readings
+from fanlens.plans import streams
 from fanlens.plans.streams import stored_table_stream
 from fanlens.schemas import MESSAGE
 from fanlens.sources.files import read_batches, stream_table, write_batch
@@ -121,6 +123,16 @@ def write_topic_file(path, messages, start_offset=0):
     pq.write_table(table, path)
 
 
+def test_messages_of_one_file_are_parsed_by_several_tasks(spark, sf0001, monkeypatch):
+    start = q.start_microbatch_alerts
+
+    def by_task(readings, *args, **kwargs):
+        return start(readings.withColumn("id", F.spark_partition_id().cast("string")), *args, **kwargs)
+
+    monkeypatch.setattr(q, "start_microbatch_alerts", by_task)
+    assert streams.microbatch_alert_stream_job(spark, sf0001).select("id").distinct().count() > 1
+
+
 def test_jump_split_over_two_batches(spark, tmp_path):
     topic = str(tmp_path / "topic")
     os.makedirs(topic)
