@@ -101,11 +101,13 @@ def window_panes(
     """Put panes together into windows: latest time, min and max value, and ``more`` aggregates.
 
     Panes from one input that are whole windows already stay as they are.
+    Others are dealt by window before they are put together, so that no task
+    holds the windows of all panes it has made.
     """
     if slide is None and not more:
         return panes.withColumnRenamed("pane_start", "window_start")
     window = F.window("pane_start", duration_text(size), duration_text(size if slide is None else slide))
-    grouped = panes.groupBy(window.alias("_w"), *keys).agg(
+    grouped = panes.withColumn("_w", window).repartition("_w", *keys).groupBy("_w", *keys).agg(
         F.max("__time").alias("__time"), F.min("minv").alias("minv"), F.max("maxv").alias("maxv"), *more
     )
     names = [c for c in grouped.columns if c not in ("_w", "__time", *keys, "minv", "maxv")]

@@ -94,6 +94,12 @@ def test_aggregates_are_partial_before_the_shuffle(spark, sf0001):
     assert text.count("HashAggregate") >= 2 and "partial_max" in text
 
 
+def test_panes_are_dealt_by_window_before_they_are_put_together(spark, sf0001):
+    physical = plan_text(detection.sliding_alerts_job(spark, sf0001)).split("\n\n")[0]
+    windows = physical[: physical.index("Expand")]
+    assert windows.rindex("Exchange") > windows.rindex("HashAggregate")
+
+
 @pytest.mark.parametrize("job", [ingest.message_rejects_job, ingest.late_message_report_job])
 def test_messages_are_parsed_once(spark, sf0001, job):
     text = plan_text(job(spark, sf0001))
