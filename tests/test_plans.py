@@ -100,6 +100,11 @@ def test_panes_are_dealt_by_window_before_they_are_put_together(spark, sf0001):
     assert windows.rindex("Exchange") > windows.rindex("HashAggregate")
 
 
+def test_readings_are_dealt_by_their_keys_before_they_are_compared(spark, sf0001):
+    physical = plan_text(charts.distinct_readings_job(spark, sf0001)).split("\n\n")[0]
+    assert physical.rindex("Exchange") > physical.rindex("HashAggregate")
+
+
 @pytest.mark.parametrize("job", [ingest.message_rejects_job, ingest.late_message_report_job])
 def test_messages_are_parsed_once(spark, sf0001, job):
     text = plan_text(job(spark, sf0001))
