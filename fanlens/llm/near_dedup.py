@@ -8,13 +8,17 @@ signatures then agree on a register with the probability Jaccard similarity of
 the documents. A shingle stops once it can no longer be first anywhere.
 
 Registers are grouped into bands. Documents that agree on a band meet in a
-bucket. Each text is first verified against the likeliest of up to 16 pivots per
-bucket, which joins most of a large group. Texts that still share a bucket with
-another class are then compared by their rarest shingles: a similar pair must
-share one of the few that make up a fifth of a text's weight (a ninth for the
-smaller text). Passages that many documents quote therefore bring no pairs
-together. A link needs an exact weighted Jaccard similarity at or above the
-threshold, computed from the whole texts. Linked documents form classes.
+bucket. Each text is first verified against the likeliest of its buckets' pivots,
+which joins most of a large group. In a small bucket, texts that are still in
+different classes are then verified pair by pair, unless their signatures are too
+far apart. Those of larger buckets are compared by their rarest shingles: a
+similar pair must share one of the few that make up a fifth of a text's weight (a
+ninth for the smaller text). Passages that many documents quote therefore bring
+no pairs together. A link needs an exact weighted Jaccard similarity at or above
+the threshold, computed from the whole texts. Linked documents form classes.
+
+Most texts share no bucket. They leave before their signatures or words are
+shuffled.
 """
 
 from __future__ import annotations
@@ -43,6 +47,10 @@ class Sketch(NamedTuple):
 
 #: Texts of a bucket that all its other texts are compared with first.
 _PIVOTS = 16
+#: Texts of a bucket up to which all its pairs are looked at, and such buckets at a time.
+_SMALL_BUCKET, _BUCKETS_AT_ONCE = 16, 500
+#: Bits of the filters before joins, and bits in one part of a filter, as powers of two.
+_FILTER_BITS, _PART_BITS = 26, 15
 #: Times that texts are compared with some of the larger classes before all that may be similar are.
 _CLASS_ROUNDS = 2
 #: Pairs go unverified if their signatures agree this many standard deviations less than the threshold.
@@ -197,6 +205,11 @@ def _most_apart(sketch: Sketch) -> tuple[float, int]:
     return registers * (1 - sketch.similarity + _APART * spread), int(registers * (1 - sketch.similarity - spread))
 
 
+def _bytes_of(column: pa.Array, width: int) -> np.ndarray:
+    """One row of bytes for each value; all values have the same width."""
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, width)
+
+
 def _likeliest_pivots(members: DataFrame, sketch: Sketch) -> DataFrame:
     """node and to: the pivot of its bucket that is likeliest to be similar, with the registers that differ.
 
@@ -206,9 +219,6 @@ def _likeliest_pivots(members: DataFrame, sketch: Sketch) -> DataFrame:
     registers = sketch.bands * sketch.rows
     most, sure = _most_apart(sketch)
 
-    def bytes_of(column: pa.Array, width: int) -> np.ndarray:
-        return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, width)
-
     def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             pivots = batch.column("pivots")
@@ -216,8 +226,8 @@ def _likeliest_pivots(members: DataFrame, sketch: Sketch) -> DataFrame:
             row = np.repeat(np.arange(len(counts)), counts)
             at = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
             pivot, signature = pivots.flatten().flatten()
-            apart = (bytes_of(batch.column("signature"), registers)[row] != bytes_of(signature, registers)).sum(axis=1)
-            itself = (bytes_of(batch.column("node"), 16)[row] == bytes_of(pivot, 16)).all(axis=1)
+            apart = (_bytes_of(batch.column("signature"), registers)[row] != _bytes_of(signature, registers)).sum(axis=1)
+            itself = (_bytes_of(batch.column("node"), 16)[row] == _bytes_of(pivot, 16)).all(axis=1)
             place = counts.copy()
             place[row[itself]] = at[itself]
             keep = np.flatnonzero((apart <= most) & (at < place[row]))
@@ -231,6 +241,58 @@ def _likeliest_pivots(members: DataFrame, sketch: Sketch) -> DataFrame:
     return rows.mapInArrow(near, "node binary, to struct<apart: int, other: binary>")
 
 
+def _pairs_of_small_buckets(members: DataFrame, sketch: Sketch) -> DataFrame:
+    """node and other: texts of one bucket but different classes whose signatures don't rule out that they are similar."""
+    registers = sketch.bands * sketch.rows
+    most, _ = _most_apart(sketch)
+
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (batch.slice(at, _BUCKETS_AT_ONCE) for batch in batches for at in range(0, len(batch), _BUCKETS_AT_ONCE))
+        for part in parts:
+            texts = part.column("texts")
+            counts = np.asarray(texts.value_lengths())
+            node, root, signature = texts.flatten().flatten()
+            # Each text is paired with those after it in its bucket.
+            after = np.repeat(np.cumsum(counts), counts) - np.arange(len(node)) - 1
+            one = np.repeat(np.arange(len(node)), after)
+            two = one + 1 + np.arange(len(one)) - np.repeat(np.cumsum(after) - after, after)
+            roots, signatures = _bytes_of(root, 16), _bytes_of(signature, registers)
+            apart = (signatures[one] != signatures[two]).sum(axis=1)
+            keep = (apart <= most) & (roots[one] != roots[two]).any(axis=1)
+            pair = [node.take(pa.array(x[keep])) for x in (one, two)]
+            yield pa.RecordBatch.from_arrays(pair, ["node", "other"])
+
+    buckets = members.groupBy("bucket").agg(F.sort_array(F.collect_list(F.struct("node", "root", "signature"))).alias("texts"))
+    return buckets.select("texts").mapInArrow(near, "node binary, other binary").distinct()
+
+
+def _likely_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose value is in the one column of ``keys``, and few others.
+
+    A bitmap of fixed size drops most other rows before a join shuffles them.
+    """
+    key = keys.columns[0]
+    place = F.pmod(F.xxhash64(key), F.lit(1 << _FILTER_BITS))
+    parts = (
+        keys.select(F.shiftright(place, _PART_BITS).alias("part"), place.bitwiseAND((1 << _PART_BITS) - 1).alias("bit"))
+        .groupBy("part")
+        .agg(F.bitmap_construct_agg("bit").alias("bits"))
+        .collect()
+    )
+    bitmap = np.zeros((1 << (_FILTER_BITS - _PART_BITS), (1 << _PART_BITS) // 8), np.uint8)
+    for part, bits in parts:
+        bitmap[part] = np.frombuffer(bits, np.uint8)
+    held = rows.sparkSession.sparkContext.broadcast(bitmap.ravel())
+
+    def among(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = np.asarray(batch.column("place"))
+            found = (held.value[at >> 3] >> (at & 7).astype(np.uint8)) & 1
+            yield batch.select(batch.schema.names[:-1]).filter(pa.array(found.astype(bool)))
+
+    return rows.withColumn("place", place).mapInArrow(among, rows.schema)
+
+
 def _shingle_sets(texts: DataFrame, sketch: Sketch) -> DataFrame:
     """node, keys and weights (the distinct shingles, ascending) and size (the sum of the weights) of node and text."""
 
@@ -328,25 +390,27 @@ def _between_classes(telling: DataFrame, stored: Callable[[DataFrame, str], Data
 
 def _similar(pairs: DataFrame, sets: DataFrame, sketch: Sketch) -> DataFrame:
     """The pairs (node, other) whose texts are similar enough, by exact comparison of all their shingles."""
-    own = sets.select("node", "keys", "weights", "size")
-    other = sets.select(F.col("node").alias("other"), F.col("keys").alias("other_keys"), F.col("size").alias("other_size"))
-    sides = pairs.join(own, "node").join(other, "other")
+    # Both sides take the same columns, so that Spark shuffles the sets once.
+    columns = ("node", "keys", "weights", "size")
+    own = sets.select(*[F.col(c).alias(f"own_{c}") for c in columns])
+    other = sets.select(*[F.col(c).alias(f"other_{c}") for c in columns])
+    sides = pairs.join(own, F.col("node") == F.col("own_node")).join(other, F.col("other") == F.col("other_node"))
     # Texts whose sizes differ too much can't be similar.
-    least, most = F.least("size", "other_size"), F.greatest("size", "other_size")
+    least, most = F.least("own_size", "other_size"), F.greatest("own_size", "other_size")
     sides = sides.filter(least >= sketch.similarity * most)
 
     def verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
-            for keys, weights, size, other_keys, other_size in zip(*batch.columns[2:], strict=True):
+            for keys, weights, size, other_keys, _, other_size in zip(*batch.columns[2:], strict=True):
                 keys, other_keys = (np.asarray(x.values) for x in (keys, other_keys))
                 at = np.minimum(np.searchsorted(other_keys, keys), len(other_keys) - 1)
                 shared = int(np.asarray(weights.values)[other_keys[at] == keys].sum(dtype=np.int64))
                 keep.append(shared >= sketch.similarity * (size.as_py() + other_size.as_py() - shared))
             yield batch.select(["node", "other"]).filter(pa.array(keep, pa.bool_()))
 
-    columns = ("node", "other", "keys", "weights", "size", "other_keys", "other_size")
-    return sides.select(*columns).mapInArrow(verified, "node binary, other binary")
+    compared = ("node", "other", "own_keys", "own_weights", "own_size", "other_keys", "other_weights", "other_size")
+    return sides.select(*compared).mapInArrow(verified, "node binary, other binary")
 
 
 def _crowded(members: DataFrame, stored: Callable[[DataFrame, str], DataFrame], name: str) -> DataFrame:
@@ -377,33 +441,37 @@ def linked_classes(docs: DataFrame, sketches: DataFrame, text_col: str, sketch:
         return spark.read.parquet(f"{folder}/{name}")
 
     nodes = stored(sketches.groupBy("node").agg(F.first("bands").alias("bands"), F.first("signature").alias("signature")), "nodes")
-    placed = nodes.select("node", "signature", F.posexplode("bands").alias("band", "bucket"))
+    placed = nodes.select("node", F.explode("bands").alias("bucket"))
     buckets = stored(placed.groupBy("bucket").count().filter("count > 1").select("bucket"), "buckets")
-    shared = stored(placed.drop("band").join(buckets, "bucket", "left_semi"), "shared")
+    # Signatures are as long as many bucket keys, so they only join the texts that share a bucket.
+    meeting = stored(_likely_among(placed, buckets).join(buckets, "bucket", "left_semi"), "meeting")
+    shared = stored(meeting.join(nodes.select("node", "signature"), "node"), "shared")
     text = text_or_empty(text_col)
-    texts = (
-        docs.select(F.unhex(F.md5(text)).alias("node"), text.cast("binary").alias("text"))
-        .dropDuplicates(["node"])
-        .join(shared.select("node").distinct(), "node", "left_semi")
-    )
+    wanted = meeting.select("node").distinct()
+    texts = docs.select(F.unhex(F.md5(text)).alias("node"), text.cast("binary").alias("text"))
+    texts = _likely_among(texts, wanted).dropDuplicates(["node"]).join(wanted, "node", "left_semi")
     sets = stored(_shingle_sets(texts, sketch), "sets")
     # First each text's likeliest pivot: texts of one class mostly share it.
     found = stored(_similar(_likeliest(_likeliest_pivots(_crowded(shared, stored, "pivots"), sketch)), sets, sketch), "pivot-links")
     roots = classes(found, f"{folder}/pivot-roots")
     # Then texts that share a bucket with another class.
-    labelled = _with_roots(shared.select("node", "bucket"), roots)
-    open_buckets = labelled.groupBy("bucket").agg(F.min("root").alias("a"), F.max("root").alias("b")).filter("a <> b")
-    contested = labelled.join(open_buckets, "bucket", "left_semi").select("node").distinct()
-    telling = stored(_telling_shingles(sets.join(contested, "node", "left_semi"), sketch), "telling")
+    labelled = _with_roots(meeting, roots)
+    mixed = labelled.groupBy("bucket").agg(F.min("root").alias("a"), F.max("root").alias("b"), F.count("*").alias("n"))
+    mixed = stored(mixed.filter("a <> b").select("bucket", "n"), "mixed")
+    small, large = mixed.filter(F.col("n") <= _SMALL_BUCKET), mixed.filter(F.col("n") > _SMALL_BUCKET)
+    pairs = _pairs_of_small_buckets(_with_roots(shared.join(small, "bucket", "left_semi"), roots), sketch)
+    contested = meeting.join(large, "bucket", "left_semi").select("node").distinct()
+    open_sets = stored(sets.join(contested, "node", "left_semi"), "open-sets")
+    telling = stored(_telling_shingles(open_sets, sketch), "telling")
     # One link joins two classes. Most classes of a large group join it before all their texts need comparing.
     for number in range(_CLASS_ROUNDS):
         closest = _with_largest_class(_with_roots(telling, roots), sketch, number)
-        links = stored(_similar(closest, sets, sketch), f"class-links-{number}")
+        links = stored(_similar(closest, open_sets, sketch), f"class-links-{number}")
         if links.isEmpty():
             break
         found = found.unionByName(links)
         roots = classes(found, f"{folder}/class-roots-{number}")
-    pairs = stored(_between_classes(_with_roots(telling, roots), stored, sketch), "pairs")
+    pairs = stored(pairs.unionByName(_between_classes(_with_roots(telling, roots), stored, sketch)), "pairs")
     if pairs.isEmpty():
         return roots
     return classes(found.unionByName(stored(_similar(pairs, sets, sketch), "other-links")), f"{folder}/roots")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import tracemalloc
 
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from fanlens.llm import near_dedup
 from tests.llm.cases import prose
@@ -50,6 +51,28 @@ def test_pairs_are_found_among_many_texts_with_a_long_shared_passage(spark):
     assert found == {i: (i % 1000, 2 if i % 1000 < 200 else 1) for i in range(1200)}
 
 
+def test_texts_that_meet_by_chance_need_no_shuffled_shingles(spark, tmp_path):
+    """80 texts are quoted whole in a longer one, and some share a bucket with it; 80 have near copies."""
+    texts = []
+    for i in range(160):
+        words = prose(1000 + i, 200).split()
+        texts += [words, [*words[: 200 if i < 80 else 190], *prose(2000 + i, 300 if i < 80 else 10).split()]]
+    docs = spark.createDataFrame(list(enumerate(map(" ".join, texts))), "doc_id int, text string")
+    sketch = near_dedup.Sketch()
+    bands = near_dedup.band_keys(docs, "doc_id", "text", sketch)
+    roots = near_dedup.linked_classes(docs, bands, "text", sketch, str(tmp_path))
+    linked = bands.join(roots, "node").groupBy("root").agg(F.sort_array(F.collect_list("id")).alias("ids")).collect()
+    assert sorted(r.ids for r in linked) == [[2 * i, 2 * i + 1] for i in range(80, 160)]
+    assert spark.read.parquet(f"{tmp_path}/telling").isEmpty()
+
+
+def test_a_filter_keeps_all_wanted_rows_and_few_others(spark):
+    rows = spark.range(20_000).select(F.unhex(F.md5(F.col("id").cast("string"))).alias("node"), "id")
+    found = {r.id for r in near_dedup._likely_among(rows, rows.filter("id % 10 = 0").select("node")).collect()}
+    assert found >= set(range(0, 20_000, 10))
+    assert len(found) < 2_050
+
+
 def test_hashing_many_texts_takes_little_memory():
     texts = pa.array([prose(i, 400).encode() for i in range(2000)], pa.binary())
     tracemalloc.start()
