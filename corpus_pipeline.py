@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fanlens.llm import byte_bpe, exact_dedup, mixing, near_dedup, quality_ledger
 from fanlens.llm.jobs import VOCABULARY
-from fanlens.session import new_run_dir
+from fanlens.session import new_run_dir, small_batches
 
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,12 +37,20 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of each document, beside its id and source."""
+    """Token ids of each document, beside its id and source.
+
+    The ids are stored before they are decoded. In one go, each core would need
+    two Python workers, which keep their memory long after.
+    """
     vocabulary = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
     keyed = docs.select(F.struct("doc_id", "source").alias("key"), "text")
-    encoded = byte_bpe.encode(keyed, vocabulary, "key")
-    decoded = byte_bpe.decode(encoded, vocabulary)
-    return decoded.select("id.*", "ids", F.sha2("decoded", 256).alias("decoded_sha256"))
+    folder = new_run_dir(spark, "token-ids")
+    with small_batches(spark):
+        byte_bpe.encode(keyed, vocabulary, "key").write.parquet(f"{folder}/encoded")
+        decoded = byte_bpe.decode(spark.read.parquet(f"{folder}/encoded"), vocabulary)
+        checked = decoded.select("id.*", "ids", F.sha2("decoded", 256).alias("decoded_sha256"))
+        checked.write.parquet(f"{folder}/checked")
+    return spark.read.parquet(f"{folder}/checked")
 
 
 STAGES = [

@@ -33,7 +33,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fanlens.llm.text import text_or_empty
-from fanlens.session import new_run_dir
+from fanlens.session import new_run_dir, small_batches
 
 
 class Sketch(NamedTuple):
@@ -469,12 +469,11 @@ def linked_classes(docs: DataFrame, sketches: DataFrame, text_col: str, sketch:
         links = stored(_similar(closest, open_sets, sketch), f"class-links-{number}")
         if links.isEmpty():
             break
-        found = found.unionByName(links)
-        roots = classes(found, f"{folder}/class-roots-{number}")
+        roots = joined_classes(roots, links, f"{folder}/class-roots-{number}")
     pairs = stored(pairs.unionByName(_between_classes(_with_roots(telling, roots), stored, sketch)), "pairs")
     if pairs.isEmpty():
         return roots
-    return classes(found.unionByName(stored(_similar(pairs, sets, sketch), "other-links")), f"{folder}/roots")
+    return joined_classes(roots, stored(_similar(pairs, sets, sketch), "other-links"), f"{folder}/roots")
 
 
 def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
@@ -513,6 +512,23 @@ def classes(edges: DataFrame, folder: str) -> DataFrame:
         number += 1
 
 
+def joined_classes(roots: DataFrame, links: DataFrame, folder: str) -> DataFrame:
+    """node and root after ``links`` have joined some of the classes in ``roots``.
+
+    Only the roots are linked anew, so the cost depends on the new links and not
+    on those that made the classes.
+    """
+    spark = roots.sparkSession
+    one = _with_roots(links, roots).select(F.col("other").alias("node"), F.col("root").alias("one"))
+    between = _with_roots(one, roots).filter("one <> root").select(F.col("one").alias("node"), F.col("root").alias("other"))
+    between.distinct().write.mode("overwrite").parquet(f"{folder}/between")
+    above = classes(spark.read.parquet(f"{folder}/between"), f"{folder}/above")
+    known = roots.unionByName(above.select("node", F.col("node").alias("root"))).distinct()
+    joined = known.join(above.toDF("root", "top"), "root", "left").select("node", F.coalesce("top", "root").alias("root"))
+    joined.write.mode("overwrite").parquet(f"{folder}/joined")
+    return spark.read.parquet(f"{folder}/joined")
+
+
 def near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sketch: Sketch = Sketch()
 ) -> DataFrame:
@@ -526,9 +542,10 @@ def near_duplicates(
     """
     spark = docs.sparkSession
     folder = new_run_dir(spark, "near-dedup")
-    band_keys(docs, id_col, text_col, sketch).write.mode("overwrite").parquet(f"{folder}/bands")
-    bands = spark.read.parquet(f"{folder}/bands")
-    roots = linked_classes(docs, bands, text_col, sketch, folder)
+    with small_batches(spark):
+        band_keys(docs, id_col, text_col, sketch).write.mode("overwrite").parquet(f"{folder}/bands")
+        bands = spark.read.parquet(f"{folder}/bands")
+        roots = linked_classes(docs, bands, text_col, sketch, folder)
     rows = (
         bands.groupBy("id", "node")
         .agg(F.count("*").alias("copies"))

@@ -81,3 +81,10 @@ def test_hashing_many_texts_takes_little_memory():
     most = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert most < 40_000_000
+
+
+def test_new_links_join_known_classes(spark, tmp_path):
+    roots = spark.createDataFrame([("a", "a"), ("b", "a"), ("d", "d"), ("e", "d"), ("x", "x"), ("y", "x")], "node string, root string")
+    links = spark.createDataFrame([("e", "b"), ("y", "k"), ("n", "m"), ("a", "b")], "node string, other string")
+    joined = near_dedup.joined_classes(roots, links, str(tmp_path))
+    assert sorted(map(tuple, joined.collect())) == sorted([*zip("abde", "aaaa"), *zip("kxy", "kkk"), *zip("mn", "mm")])
