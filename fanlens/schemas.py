@@ -88,6 +88,7 @@ READINGS_TABLE_DDL = (
     "topic STRING, partition INT, offset BIGINT, __time TIMESTAMP, id STRING, v DOUBLE, agent STRING, "
     "event_date DATE, batch_id INT"
 )
+QUARANTINE_DDL = "topic STRING, partition INT, offset BIGINT, reason STRING, value STRING, batch_id INT"
 ALERT_LOG_DDL = (
     "window_start TIMESTAMP, __time TIMESTAMP, id STRING, agent STRING, minv DOUBLE, maxv DOUBLE, "
     "window_date DATE, batch_id INT"

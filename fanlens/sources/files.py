@@ -123,6 +123,12 @@ def write_batch(
     )
 
 
+def write_own_batches(df: DataFrame, path: str, partition_by: tuple[str, ...] = (), fmt: str = "parquet") -> None:
+    """Like ``write_batch``, for rows that name the batch they come from in ``batch_id``."""
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*partition_by, BATCH_COL).format(fmt).save(path)
+
+
 def export_csv(df: DataFrame, path: str, **options: str) -> None:
     """Write a result as CSV files with a header and no index column; null is
     an empty field. Extra writer options pass through."""

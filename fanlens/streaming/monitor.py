@@ -18,17 +18,14 @@ def run_monitor(raw: DataFrame, run: str, trigger: dict | None = None) -> None:
     ``quarantine``, the ``detector``'s log, the ``alerts-topic``, the
     ``alert-table`` and the ``outbox``, each with a checkpoint of its own. A
     later call with the same folder goes on where each sink stopped, even in
-    the middle of a run. Messages are parsed for the archive and for the
-    readings table; the detector reads the latter.
+    the middle of a run. Messages are parsed once, for the readings table and
+    its quarantine; the archive and the detector read those.
     """
     spark = raw.sparkSession
-    landed = [
-        q.start_archive(raw, f"{run}/archive", f"{run}/cp-archive", trigger),
-        q.start_reading_ingest(raw, f"{run}/readings", f"{run}/quarantine", f"{run}/cp-readings", trigger),
-    ]
-    for query in landed:
-        q.run_to_end(query)
+    q.run_to_end(q.start_reading_ingest(raw, f"{run}/readings", f"{run}/quarantine", f"{run}/cp-readings", trigger))
     readings = spark.readStream.schema(schemas.READINGS_TABLE_DDL).parquet(f"{run}/readings")
+    rejects = spark.readStream.schema(schemas.QUARANTINE_DDL).parquet(f"{run}/quarantine")
+    q.run_to_end(q.start_archive(rejects, f"{run}/archive", f"{run}/cp-archive", trigger, accepted=readings))
     publish = q.topic_publisher(f"{run}/alerts-topic")
     q.run_to_end(q.start_alert_feed(readings, f"{run}/detector", f"{run}/cp-detector", publish=publish, trigger=trigger))
     messages = spark.readStream.schema(_ALERT_MESSAGE_DDL).parquet(f"{run}/alerts-topic")

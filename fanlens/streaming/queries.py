@@ -29,7 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fanlens import schemas
 from fanlens.functions.columns import duration_micros, finite, time_bucket
 from fanlens.operators import detect, ingest
-from fanlens.sources.files import BATCH_COL, read_batches, write_batch
+from fanlens.sources.files import BATCH_COL, read_batches, write_batch, write_own_batches
 
 DEFAULT_TRIGGER = {"availableNow": True}
 
@@ -125,12 +125,22 @@ def start_archive(
     archive_path: str,
     checkpoint: str,
     trigger: dict | None = None,
+    accepted: DataFrame | None = None,
 ) -> StreamingQuery:
-    """Land the raw topic as ORC partitioned by event date, time kept as text."""
-    rows = ingest.archive_rows(raw)
+    """Land the raw topic as ORC partitioned by event date, time kept as text.
+
+    A topic that the readings ingest has already decoded is landed from its
+    tables: ``accepted`` is then the stream of the readings table and ``raw``
+    that of the quarantine. Rows keep the ingest's batch ids, so a batch that
+    the ingest runs again replaces its rows here too.
+    """
+    rows = ingest.archive_rows(raw) if accepted is None else ingest.archive_rows_of_decoded(accepted, raw, (BATCH_COL,))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, archive_path, batch_id, ("event_date",), fmt="orc")
+        if accepted is None:
+            write_batch(batch, archive_path, batch_id, ("event_date",), fmt="orc")
+        else:
+            write_own_batches(batch, archive_path, ("event_date",), fmt="orc")
 
     return _start(rows, sink, checkpoint, trigger)
 

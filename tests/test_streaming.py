@@ -352,6 +352,49 @@ def test_a_resumed_monitor_equals_one_full_run(spark, sf0001, tmp_path):
     assert rejected[0] == rejected[1]
 
 
+def write_odd_topic_file(path):
+    """Made-up messages for the test: good ones, one of them twice, and one for each way to fail."""
+    good = {"__time": "2025-03-03T06:00:01Z", "id": "Fan1RPM", "v": -0.0, "agent": ""}
+    changes = [{}, {}, {"__time": "0000-02-29T23:59:59Z"}, {"__time": "2025-03-03 06:00"}, {"__time": 5}, {"id": ""}]
+    changes += [{"id": None}, {"v": "12"}, {"v": float("nan")}, {"v": float("inf")}, {"agent": None}, {"agent": 7}]
+    bodies = [json.dumps(good | change).encode() for change in changes]
+    bodies += [b"{}", b"[1]", b"not json", b"", None, bodies[0] + b" junk", bodies[0].replace(b"Fan1", b"Fan\xff"), b'{"v": 1e999}']
+    n = len(bodies)
+    table = pa.table(
+        {
+            "key": pa.array([None] * n, pa.binary()),
+            "value": pa.array(bodies, pa.binary()),
+            "topic": ["fan_readings_raw"] * n,
+            "partition": pa.array([0] * n, pa.int32()),
+            "offset": pa.array(range(n), pa.int64()),
+            "timestamp": pa.array([dt.datetime(2025, 3, 3, 6, tzinfo=UTC)] * n, pa.timestamp("us", tz="UTC")),
+        }
+    )
+    pq.write_table(table, path)
+
+
+def test_monitor_parses_accepted_messages_once_and_archives_all(spark, tmp_path, monkeypatch):
+    """The archive equals that of the raw topic, also after the ingest runs its last batch again."""
+    topic, run, alone = (str(tmp_path / name) for name in ("topic", "run", "alone"))
+    os.makedirs(topic)
+    write_odd_topic_file(os.path.join(topic, "a.parquet"))
+
+    def archived(folder):
+        return rows(q.read_archive(spark, folder).withColumn("event_date", F.col("event_date").cast("string")))
+
+    q.run_to_end(q.start_archive(stream_table(spark, topic, MESSAGE), alone, str(tmp_path / "cp")))
+    expected = archived(alone)
+    parsed, parse = [], ingest.message_fields
+    monkeypatch.setattr(ingest, "message_fields", lambda messages: parsed.append(messages.columns) or parse(messages))
+    run_monitor(stream_table(spark, topic, MESSAGE), run)
+    assert sorted("reason" in columns for columns in parsed) == [False, True]
+    assert len(expected) == 14 and archived(f"{run}/archive") == expected
+    for name in ("0", ".0.crc"):
+        os.remove(os.path.join(run, "cp-readings", "commits", name))
+    run_monitor(stream_table(spark, topic, MESSAGE), run)
+    assert archived(f"{run}/archive") == expected
+
+
 def test_archive_upkeep(spark, tmp_path):
     """Many small files become few, and a readings table gets back exactly the archive's dates."""
     topic, archive, table = (str(tmp_path / name) for name in ("topic", "archive", "readings"))
