@@ -350,6 +350,7 @@ def test_a_resumed_monitor_equals_one_full_run(spark, sf0001, tmp_path):
         assert alerts == rows(q.read_outbox(spark, f"{folder}/outbox").select("__time", "id", "minv", "maxv", "agent"))
     rejected = [read_batches(spark, f"{folder}/quarantine").count() for folder in (run, whole)]
     assert rejected[0] == rejected[1]
+    assert rows(q.read_archive(spark, f"{run}/archive")) == rows(q.read_archive(spark, f"{whole}/archive"))
 
 
 def write_odd_topic_file(path):
